@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -44,6 +46,11 @@ def whole_number(text: ColumnOrName) -> Column:
     return F.nullif(integer, F.lit("")).try_cast("bigint")
 
 
+def any_of(conditions: Iterable[Column]) -> Column:
+    """Whether at least one of the conditions is true."""
+    return reduce(operator.or_, conditions)
+
+
 def names_that_hold(conditions: Mapping[str, Column]) -> Column:
     """An array of the names whose condition is true, in ascending order."""
     return F.array_compact(F.array(*(F.when(conditions[n], n) for n in sorted(conditions))))

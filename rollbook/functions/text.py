@@ -30,6 +30,11 @@ def matches_whole(text: ColumnOrName, pattern: str) -> Column:
     return as_column(text).rlike(rf"\A(?:{pattern})\z")
 
 
+def is_real_number(number: ColumnOrName, length: int) -> Column:
+    """Whether the text is that many digits, and not a filler that repeats one digit."""
+    return matches_whole(number, rf"([0-9])(?!\1*\z)[0-9]{{{length - 1}}}")
+
+
 def join_text(*parts: ColumnOrName) -> Column:
     """The parts without a separator, skipping nulls; null if nothing is left."""
     return F.nullif(F.concat_ws("", *parts), F.lit(""))

@@ -8,14 +8,13 @@ the same facts serve batch jobs, incremental loads and streams.
 
 from __future__ import annotations
 
-import operator
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rollbook.functions.codes import any_of
 from rollbook.operators.joins import union_all
 
 # Gives the rows of the named table that meet a condition.
@@ -76,7 +75,7 @@ def gather(read: Reader, key: str, facts: Sequence[Fact]) -> DataFrame:
 
 def _offers_of(read: Reader, key: str, facts: Sequence[Fact]) -> DataFrame:
     conditions = [fact.where for fact in facts if fact.where is not None]
-    wanted = reduce(operator.or_, conditions) if len(conditions) == len(facts) else None
+    wanted = any_of(conditions) if len(conditions) == len(facts) else None
 
     def offer(fact: Fact) -> Column:
         always = fact.where is None or len(facts) == 1

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.functions.codes import or_default
+from rollbook.functions.columns import quoted
 
 # At most this many keys are broadcast: about 100 MB as a hash table of longs.
 MAX_BROADCAST_KEYS = 3_000_000
@@ -38,9 +39,10 @@ def attach(rows: DataFrame, side: DataFrame, on: Sequence[str], how: str = "left
     neighbouring step is partitioned that way.
     """
     _refuse_clashes(rows, side, on)
-    spread = F.hash(*on).alias("_spread")
-    joined = rows.select("*", spread).join(side.select("*", spread), [*on, "_spread"], how)
-    return joined.drop("_spread")
+    spread = ["*", f"hash({', '.join(map(quoted, on))}) AS _spread"]
+    joined = rows.selectExpr(*spread).join(side.selectExpr(*spread), [*on, "_spread"], how)
+    columns = dict.fromkeys([*rows.columns, *joined.columns])
+    return joined.selectExpr(*(quoted(column) for column in columns if column != "_spread"))
 
 
 def enrich(spine: DataFrame, sides: Iterable[DataFrame], key: str) -> DataFrame:

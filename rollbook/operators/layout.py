@@ -34,11 +34,10 @@ def blank(name: str) -> Field:
     return Field(name, StringType(), "NULL")
 
 
-def apply_layout(rows: DataFrame, fields: Sequence[Field]) -> DataFrame:
-    """The rows with exactly the layout's fields, in its order and of its types."""
-    return rows.selectExpr(
-        *(f"CAST({f.expression} AS {f.kind.simpleString()}) AS {quoted(f.name)}" for f in fields)
-    )
+def apply_layout(rows: DataFrame, fields: Sequence[Field], *extra: str) -> DataFrame:
+    """The layout's fields, in its order and of its types, followed by any extra columns."""
+    typed = (f"CAST({f.expression} AS {f.kind.simpleString()}) AS {quoted(f.name)}" for f in fields)
+    return rows.selectExpr(*typed, *map(quoted, extra))
 
 
 def schema_of(fields: Sequence[Field]) -> StructType:

@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rollbook.functions.codes import CodeSet, classify, recode, whole_number
+from rollbook.functions.codes import CodeSet, classify, or_default, recode, whole_number
 from rollbook.functions.columns import ColumnOrName, as_column
 from rollbook.functions.dates import valid_after
 from rollbook.operators.facts import Fact
@@ -38,11 +38,26 @@ RACE_CATEGORIES = {
 RACE, VETERAN, ATTRIBUTE, SCHOOL = "RACE", "VETERAN", "ATTRIBUTE", "SCHOOL"
 
 
+def sex_status(sex: ColumnOrName, rules: Rules) -> Column:
+    """0 for male, 1 for female, otherwise missing."""
+    return or_default(recode(sex, {rules.male: 0, rules.female: 1}), MISSING)
+
+
+def marital_status(marital_code: ColumnOrName, rules: Rules) -> Column:
+    """0 for single, 1 for married, otherwise missing."""
+    return or_default(recode(marital_code, {rules.single: 0, rules.married: 1}), MISSING)
+
+
 def gender(sex: ColumnOrName, rules: Rules) -> Column:
     """``Male``, ``Female`` or null."""
     return recode(sex, {rules.male: "Male", rules.female: "Female"})
 
 
+def birthday(birth_date: ColumnOrName, rules: Rules) -> Column:
+    """The calendar day of birth; null for the filler that stands for an unknown one."""
+    return F.nullif(F.to_date(birth_date), F.lit(rules.unknown_birth_date))
+
+
 def hispanic_flag(ethnicity_code: ColumnOrName, rules: Rules) -> Column:
     """1, 0 or null. The code is read as a number, so ``02`` and ``2.0`` count as 2."""
     return recode(whole_number(ethnicity_code), {rules.hispanic: 1, rules.not_hispanic: 0})
@@ -112,6 +127,19 @@ def with_school_name(rows: DataFrame, tables: Tables, school_code: str) -> DataF
     return attach(rows.withColumn("_school", F.col(school_code)), names, ["_school"]).drop("_school")
 
 
+def race_names(rules: Rules) -> dict[str, str]:
+    """The column name of each of the seven race codes."""
+    return {
+        rules.unknown_race: "unknown_race",
+        rules.american_indian: "americanindian",
+        rules.asian: "asian",
+        rules.black: "black",
+        rules.native_hawaiian: "nativehaw",
+        rules.white: "white",
+        rules.international: "international",
+    }
+
+
 class Races:
     """The fact ``races``, which is the set of a person's race codes, and what follows from it."""
 

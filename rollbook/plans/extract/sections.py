@@ -12,7 +12,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rollbook.functions.codes import classify, or_default, presence, recode
+from rollbook.functions.codes import classify, or_default, presence
 from rollbook.functions.dates import date_parts
 from rollbook.functions.text import join_text
 from rollbook.operators.facts import Fact, any_row
@@ -23,6 +23,8 @@ from rollbook.sources.tables import Tables
 # The recipient's type code for both phone numbers. It is sent even if there is no number.
 PHONE_TYPE = 1
 
+RACE_FLAGS = ("white", "black", "asian", "americanindian", "nativehaw")
+
 
 @dataclass(frozen=True, eq=False)
 class Section:
@@ -63,14 +65,12 @@ def study_id() -> Section:
 def biography(rules: Rules) -> Section:
     """Name suffix, tax number, birth date, sex and marital status."""
     bio = F.struct("name_suffix", "ssn", "birth_date", "sex", "marital_code")
-    sex = recode("bio.sex", {rules.male: 0, rules.female: 1})
-    married = recode("bio.marital_code", {rules.single: 0, rules.married: 1})
     fields = {
         "Suffix_": F.col("bio.name_suffix"),
         "SSN": F.col("bio.ssn"),
         **date_parts("bio.birth_date", "DOB"),
-        "Sex": or_default(sex, coding.MISSING),
-        "MaritialStatus": or_default(married, coding.MISSING),
+        "Sex": coding.sex_status("bio.sex", rules),
+        "MaritialStatus": coding.marital_status("bio.marital_code", rules),
     }
     return Section([Fact("bio", "person_bio", bio)], fields)
 
@@ -110,23 +110,13 @@ def high_school(rules: Rules) -> Section:
     return Section([picks.school().fact()], fields, [lookup])
 
 
-def race_flag_codes(rules: Rules) -> dict[str, str]:
-    """The race code behind each of the record's five race flags."""
-    return {
-        "white": rules.white,
-        "black": rules.black,
-        "asian": rules.asian,
-        "americanindian": rules.american_indian,
-        "nativehaw": rules.native_hawaiian,
-    }
-
-
 def race_and_ethnicity(rules: Rules) -> Section:
     """The Hispanic indicator and the race flags; all null without a biographical record."""
     races = coding.Races(rules)
     fields = {"Ethnicity": coding.hispanic_flag("ethnicity_code", rules)}
-    for name, code in race_flag_codes(rules).items():
-        fields[name] = F.when(F.col("has_bio"), presence(races.description(code)))
+    codes = {name: code for code, name in coding.race_names(rules).items()}
+    for name in RACE_FLAGS:
+        fields[name] = F.when(F.col("has_bio"), presence(races.description(codes[name])))
     facts = [students.has_bio(), *students.from_bio("ethnicity_code"), races.fact()]
     return Section(facts, fields, [races.with_labels])
 

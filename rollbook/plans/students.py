@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.functions.text import is_blank
-from rollbook.operators.facts import Fact, any_row, merge_offers, offers, row_count
+from rollbook.operators.facts import Fact, any_row, gather, merge_offers, offers, row_count
 from rollbook.operators.joins import narrow
 from rollbook.sources.schemas import PERSON
 from rollbook.sources.tables import Tables
@@ -54,3 +54,11 @@ def cohort_facts(tables: Tables, facts: Sequence[Fact]) -> DataFrame:
 def student_facts(tables: Tables, facts: Sequence[Fact] = ()) -> DataFrame:
     """One row per student, with the given facts and ``current_names``."""
     return cohort_facts(tables, [current_names(), *facts]).where("current_names > 0")
+
+
+def population(tables: Tables, traits: Mapping[str, Column]) -> DataFrame:
+    """One row per biographical record, with traits derived from it and ``is_student``."""
+    facts = [Fact(name, "person_bio", trait) for name, trait in traits.items()]
+    persons = gather(tables.read, PERSON, [sampled(), current_names(), has_bio(), *facts])
+    is_student = F.isnotnull("sampled") & F.isnotnull("current_names")
+    return persons.where("has_bio").select(PERSON, *traits, is_student.alias("is_student"))

@@ -31,6 +31,7 @@ class Rules:
     citizenship_unknown: str = "U"
     not_hispanic: int = 1
     hispanic: int = 2
+    unknown_birth_date: date = date(1901, 1, 1)
 
     # The visa type of a permanent resident.
     resident_visa: str = "PR"
@@ -71,6 +72,9 @@ class Rules:
     active_email: str = "A"
     preferred_email: str = "Y"
 
+    # A tax number, mailbox, home or phone of more persons than this is a filler or a shared place.
+    max_holders: int = 10
+
     def __post_init__(self) -> None:
         for setting in fields(self):
             value, kind = getattr(self, setting.name), type(setting.default)

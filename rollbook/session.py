@@ -16,12 +16,13 @@ _SETTINGS = {
 
 
 def build_session(
-    cores: int | None = None, settings: Mapping[str, str] | None = None
+    cores: int | None = None, settings: Mapping[str, str] | None = None, memory: str = "8g"
 ) -> SparkSession:
-    """Start a session: on ``cores`` local cores, or else wherever ``spark-submit`` says."""
+    """Start a session wherever ``spark-submit`` says, or else on local ``cores`` and ``memory``."""
     chosen = dict(_SETTINGS)
     if cores is not None:
         chosen["spark.master"] = f"local[{cores}]"
+        chosen["spark.driver.memory"] = memory
         chosen["spark.sql.shuffle.partitions"] = str(cores)
         chosen["spark.ui.showConsoleProgress"] = "false"
     chosen.update(settings or {})

@@ -8,90 +8,87 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from rollbook import storage
-from rollbook.operators.joins import attach
+from rollbook.operators.joins import attach, union_all
 
-_BATCH = "batch"
-_CHANGES, _WHOLE = "_APPLIED_CHANGES", "_APPLIED_WHOLE"
+_BATCH, _SNAPSHOT, _MARKER = "batch", "snapshot", "_APPLIED"
 
 
 @dataclass(frozen=True)
 class StoredTable:
     """The target of upserts and appends that may be stopped and repeated at any point.
 
-    A batch is written to ``<path>/batch=<n>`` and counts once a marker file lies beside its
-    rows. So a batch costs as much as the rows it changes, one that was cut short is invisible
-    until it is written again, and one that is offered twice is ignored. Now and then a batch is
-    stored together with all that came before it, so that a read never spans many folders.
+    A batch is written to ``<path>/batch-<n>`` and counts once a marker file lies beside its rows.
+    So a batch costs only as much as the rows it changes, one that was cut short stays invisible
+    until it is written again, and one that is offered twice is ignored. Now and then the whole
+    table is written to ``<path>/snapshot-<n>``, and reads start from there.
 
     Attributes:
         key: The columns, never null, by which a batch's rows replace earlier ones. Several rows
             may share a key; they are replaced together. Without a key, batches are appended.
-        max_folders: How many folders a read may span.
+        snapshot_every: After how many batches a snapshot is taken.
     """
 
     spark: SparkSession
     path: str
     schema: StructType
     key: Sequence[str] = ()
-    max_folders: int = 16
+    snapshot_every: int = 16
 
     def batches(self) -> list[int]:
         """The numbers of the batches that have been applied, in order."""
-        return list(self._markers())
+        return self._finished(_BATCH)
 
     def apply(self, rows: DataFrame, batch: int) -> bool:
         """Store a batch and return true, or return false if it had been applied already."""
-        markers = self._markers()
-        if batch in markers:
+        applied = self.batches()
+        if batch in applied:
             return False
-        if batch < max(markers, default=0):
-            raise ValueError(f"batch {batch} is out of order for {self.path}: {list(markers)}")
-        live = _live(markers)
-        rows, marker = rows.select(*self.schema.names), _CHANGES if live else _WHOLE
-        if len(live) >= self.max_folders:
-            stacked = self._scan(live).union(rows.withColumn(_BATCH, F.lit(batch)))
-            rows, marker = self._resolve(stacked, live[0]), _WHOLE
-        rows.write.mode("overwrite").parquet(self._folder(batch))
-        storage.touch(self.spark, f"{self._folder(batch)}/{marker}")
+        if batch < max(applied, default=0):
+            raise ValueError(f"batch {batch} is out of order for {self.path}, which has {applied}")
+        self._write(rows.select(*self.schema.names), _BATCH, batch)
+        if len(self._folders()) > self.snapshot_every:
+            self._write(self.read(), _SNAPSHOT, batch)
         return True
 
+    def changes(self, batch: int) -> DataFrame:
+        """The rows that one batch brought."""
+        return self._scan(self._folder(_BATCH, batch))
+
     def read(self, before: int | None = None) -> DataFrame:
         """The table as it is now, or as it was before the given batch."""
-        markers = self._markers()
-        live = _live({n: kind for n, kind in markers.items() if before is None or n < before})
-        if len(live) > 1:
-            return self._resolve(self._scan(live), live[0])
-        return self._scan(live).drop(_BATCH)
-
-    def _resolve(self, stacked: DataFrame, oldest: int) -> DataFrame:
-        """Keep each key's rows from its newest batch. Only the changes are searched for that."""
-        if self.key:
-            batch = F.col(_BATCH)
-            newest = stacked.where(batch > oldest).groupBy(*self.key)
-            stacked = attach(stacked, newest.agg(F.max(batch).alias("_newest")), self.key)
-            stacked = stacked.where(batch == F.coalesce("_newest", batch))
-        return stacked.drop(_BATCH, "_newest")
-
-    def _scan(self, batches: Sequence[int]) -> DataFrame:
-        schema = StructType([*self.schema, StructField(_BATCH, LongType())])
-        if not batches:
-            return self.spark.read.schema(schema).parquet().limit(0)
-        reader = self.spark.read.schema(schema).option("basePath", self.path)
-        return reader.parquet(*map(self._folder, batches))
-
-    def _folder(self, batch: int) -> str:
-        return f"{self.path}/{_BATCH}={batch}"
-
-    def _markers(self) -> dict[int, str]:
-        pattern = f"{storage.literal_pattern(self.path)}/{_BATCH}=*/_APPLIED_*"
-        found = (re.search(r"=(\d+)/(\w+)$", file) for file in storage.find(self.spark, pattern))
-        return dict(sorted((int(match[1]), match[2]) for match in found))
-
-
-def _live(markers: dict[int, str]) -> list[int]:
-    """The batches that make up the table: the last whole one, and the changes after it."""
-    start = max((batch for batch, kind in markers.items() if kind == _WHOLE), default=0)
-    return [batch for batch in markers if batch >= start]
+        folders = self._folders(before)
+        if len(folders) < 2 or not self.key:
+            return self._scan(*folders)
+        layers = [self._scan(f).withColumn("_layer", F.lit(n)) for n, f in enumerate(folders)]
+        # The first layer is the large one. It is only probed for the keys that changed later.
+        newest = union_all(layers[1:]).groupBy(*self.key).agg(F.max("_layer").alias("_newest"))
+        rows = attach(union_all(layers), newest, self.key)
+        return rows.where("_layer = coalesce(_newest, 0)").select(*self.schema.names)
+
+    def _folders(self, before: int | None = None) -> list[str]:
+        """The last snapshot, if there is one, and the batches after it."""
+        snapshots = self._finished(_SNAPSHOT, before)[-1:]
+        later = [n for n in self._finished(_BATCH, before) if n > max(snapshots, default=-1)]
+        return [
+            *(self._folder(_SNAPSHOT, number) for number in snapshots),
+            *(self._folder(_BATCH, number) for number in later),
+        ]
+
+    def _folder(self, kind: str, number: int) -> str:
+        return f"{self.path}/{kind}-{number}"
+
+    def _finished(self, kind: str, before: int | None = None) -> list[int]:
+        pattern = f"{storage.literal_pattern(self.path)}/{kind}-*/{_MARKER}"
+        markers = storage.find(self.spark, pattern)
+        numbers = sorted(int(re.search(rf"(\d+)/{_MARKER}$", marker)[1]) for marker in markers)
+        return [number for number in numbers if before is None or number < before]
+
+    def _write(self, rows: DataFrame, kind: str, number: int) -> None:
+        rows.write.mode("overwrite").parquet(self._folder(kind, number))
+        storage.touch(self.spark, f"{self._folder(kind, number)}/{_MARKER}")
+
+    def _scan(self, *folders: str) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(*folders)

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import os
+import tomllib
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from pathlib import Path
 
 from pyarrow import parquet
 from pyspark.errors import AnalysisException
@@ -53,6 +55,22 @@ def bindings(source: Source) -> dict[str, str | Location | DataFrame]:
     return {name: f"{os.fspath(source).rstrip('/')}/{name}.parquet" for name in SCHEMAS}
 
 
+def bindings_from_toml(path: str | Path) -> dict[str, str | Location | DataFrame]:
+    """Read bindings from a TOML file.
+
+    The file has a section with the fields of :class:`Location` for each table. A top-level
+    ``folder`` holds the tables that have no section.
+    """
+    sections = tomllib.loads(Path(path).read_text(encoding="utf-8"))
+    bound = bindings(sections.pop("folder", {}))
+    if unknown := sorted(sections.keys() - SCHEMAS.keys()):
+        raise SourceError(f"{path} names unknown tables: {', '.join(unknown)}")
+    try:
+        return bound | {name: Location(**section) for name, section in sections.items()}
+    except TypeError as error:
+        raise SourceError(f"{path} has an invalid location: {error}") from error
+
+
 class Tables:
     """The source tables of one job. Each is opened and checked when the job first asks for it."""
 
