@@ -6,13 +6,13 @@ import argparse
 import inspect
 import tomllib
 from collections.abc import Sequence
-from pathlib import Path
 
 from rollbook.jobs import GROUPS, JOBS
 from rollbook.rules import Rules
 from rollbook.session import build_session
 from rollbook.sources.delimited import SubmissionError
 from rollbook.sources.tables import SourceError, bindings_from_toml
+from rollbook.storage import replacing
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -31,8 +31,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     result = f"{args.output.rstrip('/')}/result"
     try:
         rows = JOBS[args.job](build_session(args.cores), source, **options)
-        rows.write.mode("overwrite").parquet(result)
-    except (SourceError, SubmissionError) as error:
+        replacing(rows, result).save(format="parquet")
+    except (FileExistsError, SourceError, SubmissionError) as error:
         parser.exit(1, f"rollbook: {error}\n")
     print(f"wrote {result}")
 

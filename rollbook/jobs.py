@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from rollbook.plans.estimates import imputation, sketches, weights
 from rollbook.plans.extract import audit, incremental, parts, record, submission
-from rollbook.plans.linkage import clusters, names, scores
+from rollbook.plans.linkage import clusters, leads, names, scores
 from rollbook.plans.quality import conflicts, fields, keys, loading, values, worklists
 from rollbook.plans.reports import accounts, contacts, population, residency
 from rollbook.plans.steps import filters, joins, layouts, recodes, reductions
@@ -56,6 +56,7 @@ GROUPS: dict[str, list[Job]] = {
         conflicts.veteran_reversed_exemptions,
         conflicts.unlisted_phone_exposure,
         worklists.missing_graduation_worklist,
+        worklists.miskeyed_code_impact,
     ],
     "reports": [
         population.distinct_person_codes,
@@ -70,6 +71,7 @@ GROUPS: dict[str, list[Job]] = {
         contacts.permanent_address_moves,
         contacts.email_domain_profile,
         contacts.contact_coverage,
+        contacts.contact_record_ages,
         contacts.former_names,
         residency.residency_spells,
         residency.residency_headcount_by_term,
@@ -83,6 +85,8 @@ GROUPS: dict[str, list[Job]] = {
         clusters.duplicate_person_clusters,
         clusters.household_clusters,
         scores.person_match_scores,
+        leads.doubly_sampled_students,
+        leads.household_contact_leads,
     ],
     "estimates": [
         weights.cohort_raking_weights,

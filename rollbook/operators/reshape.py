@@ -32,3 +32,18 @@ def as_rows(rows: Iterable[Mapping[str, object]]) -> Column:
     """A generator for ``select`` that yields one row per mapping of names to columns or values."""
     structs = (F.struct(*(F.lit(v).alias(name) for name, v in row.items())) for row in rows)
     return F.inline(F.array(*structs))
+
+
+def differences(rows: DataFrame, key: str, old: str, new: str) -> DataFrame:
+    """One row per field in which two structs of one type differ. Null differs from any value.
+
+    The columns are the key, ``field``, and both values as text in ``<old>_value`` and
+    ``<new>_value``.
+    """
+    pairs = ", ".join(
+        f"struct('{name}' AS field, string({old}.{name}) AS {old}_value,"
+        f" string({new}.{name}) AS {new}_value)"
+        for name in rows.schema[old].dataType.names
+    )
+    compared = rows.selectExpr(key, f"inline(array({pairs}))")
+    return compared.where(f"{old}_value IS DISTINCT FROM {new}_value")

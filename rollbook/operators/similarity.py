@@ -15,8 +15,8 @@ from rollbook.storage import materialize
 
 # Up to this many different texts of about one length are measured against each other directly.
 DIRECT_LIMIT = 48
-# About how many pairs one join key may produce when many members share their texts.
-PAIRS_PER_TILE = 100_000
+# The members behind two matching texts are paired in square tiles of about this side.
+TILE_SIDE = 256
 
 _LENGTH_BAND = 32
 
@@ -32,25 +32,31 @@ def near_pairs(members: DataFrame, max_edits: int) -> DataFrame:
         The members ``a`` and ``b``, in either order, and their ``edits``; one row for each two
         input rows that match.
     """
-    texts = members.groupBy("block", "text").agg(F.count("*").alias("holders"))
-    equal = texts.where("holders > 1").selectExpr(
-        "block", "text AS text_a", "text AS text_b", "holders * holders AS pairs", "0 AS edits"
+    counted = members.groupBy("block", "text").count()
+    texts = counted.withColumn("slices", F.ceil(F.col("count") / TILE_SIDE))
+    equal = texts.where("count > 1").selectExpr(
+        "block",
+        "text AS text_a",
+        "slices AS slices_a",
+        "text AS text_b",
+        "slices AS slices_b",
+        "0 AS edits",
     )
-    matches = materialize(equal.unionByName(_near_texts(texts, max_edits)), "matches")
-    return _pair_holders(matches, members)
+    near = _near_texts(texts.drop("count"), max_edits)
+    return _pair_holders(materialize(equal.unionByName(near), "matches"), members)
 
 
 def _near_texts(texts: DataFrame, max_edits: int) -> DataFrame:
     """The pairs of different texts that match."""
     signed = _signatures(texts, max_edits)
-    left = signed.withColumnsRenamed({"text": "text_a", "holders": "holders_a"})
-    right = signed.withColumnsRenamed({"text": "text_b", "holders": "holders_b"})
+    left = signed.withColumnsRenamed({"text": "text_a", "slices": "slices_a"})
+    right = signed.withColumnsRenamed({"text": "text_b", "slices": "slices_b"})
     return (
         left.join(right, ["block", "signature"])
         .where("text_a < text_b")
         .withColumn("edits", F.levenshtein("text_a", "text_b", max_edits))
         .where("edits > 0")
-        .selectExpr("block", "text_a", "text_b", "holders_a * holders_b AS pairs", "edits")
+        .drop("signature")
         .distinct()
     )
 
@@ -67,7 +73,7 @@ def _signatures(texts: DataFrame, max_edits: int) -> DataFrame:
     )
     for _ in range(max_edits):
         variants = _delete_at_most_one(variants)
-    return variants.selectExpr("block", "xxhash64(band, variant) AS signature", "text", "holders")
+    return variants.selectExpr("block", "xxhash64(band, variant) AS signature", "text", "slices")
 
 
 def _delete_at_most_one(variants: DataFrame) -> DataFrame:
@@ -80,16 +86,21 @@ def _delete_at_most_one(variants: DataFrame) -> DataFrame:
 
 
 def _pair_holders(matches: DataFrame, members: DataFrame) -> DataFrame:
-    """Pair the members behind matching texts, cutting a match with many pairs into tiles."""
-    matches = matches.withColumn("tiles", F.ceil(F.col("pairs") / PAIRS_PER_TILE))
+    """Pair the members behind matching texts.
 
-    def holders(side: str) -> DataFrame:
+    The holders of a common text are cut into slices, and each two slices meet under a join key
+    of their own. So the pairs of a large group of copies are made by many tasks.
+    """
+
+    def holders(side: str, other: str) -> DataFrame:
         renamed = members.selectExpr("block", f"text AS text_{side}", f"member AS {side}")
-        return attach(renamed, matches, ["block", f"text_{side}"], "inner")
+        return attach(renamed, matches, ["block", f"text_{side}"], "inner").selectExpr(
+            "*",
+            f"pmod(xxhash64({side}), slices_{side}) AS slice_{side}",
+            f"explode(sequence(0, slices_{other} - 1)) AS slice_{other}",
+        )
 
-    match = ["block", "text_a", "text_b"]
-    left = holders("a").selectExpr(*match, "pmod(xxhash64(a), tiles) AS tile", "a", "edits")
-    right = holders("b").selectExpr(*match, "explode(sequence(0, tiles - 1)) AS tile", "b")
+    tile = ["block", "text_a", "text_b", "edits", "slice_a", "slice_b"]
     # The shuffle is what spreads the tiles, so neither side may be broadcast instead.
-    paired = left.hint("merge").join(right, [*match, "tile"])
+    paired = holders("a", "b").hint("merge").join(holders("b", "a"), tile)
     return paired.where("edits > 0 OR a < b").select("a", "b", "edits")

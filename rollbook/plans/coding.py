@@ -124,7 +124,8 @@ def with_school_name(rows: DataFrame, tables: Tables, school_code: str) -> DataF
     """Add ``school_name``, which is null for a code that has no description."""
     names = tables.read("code_labels", F.col("code_type") == SCHOOL)
     names = names.selectExpr("code AS _school", "description AS school_name")
-    return attach(rows.withColumn("_school", F.col(school_code)), names, ["_school"]).drop("_school")
+    keyed = rows.withColumn("_school", F.col(school_code))
+    return attach(keyed, names, ["_school"]).drop("_school")
 
 
 def race_names(rules: Rules) -> dict[str, str]:

@@ -6,9 +6,6 @@ Only the former are learned from, so the latter show how far the suggestions can
 
 from __future__ import annotations
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,7 +33,8 @@ PEER_GROUPS = (
 )
 MIN_PEERS = 5
 
-_HASHED_FEATURES = 1 << 13
+# When a group's in-state rate is estimated, the wider group's rate counts as this many students.
+PRIOR_STUDENTS = 4
 
 
 def graduation_year_imputation(
@@ -56,8 +54,9 @@ def graduation_year_imputation(
         scored = attach(scored, train.groupBy(*traits).agg(usual.alias(name)), traits)
         guesses.append(F.col(anchor) + F.col(name))
     overall = train.agg(F.median("known_year")).scalar()
-    predicted = F.round(F.coalesce(*guesses, overall, "entry_year", F.lit(rules.visa_cutoff.year)))
-    return scored.select(PERSON, "known_year", "split", predicted.cast("int").alias("predicted_year"))
+    guess = F.coalesce(*guesses, overall, "entry_year", F.lit(rules.visa_cutoff.year))
+    predicted = F.round(guess).cast("int").alias("predicted_year")
+    return scored.select(PERSON, "known_year", "split", predicted)
 
 
 def _graduation_traits(tables: Tables, rules: Rules) -> DataFrame:
@@ -83,7 +82,9 @@ def residency_imputation(
 ) -> DataFrame:
     """Score how likely each student is to be in state, from their addresses and citizenship.
 
-    The model is a logistic regression. It is not told which state is the institution's own.
+    The model is a probability tree that splits by home state, then citizenship, then mailing
+    state. Each group's in-state rate is smoothed towards its parent's, so small and unseen groups
+    score sensibly. It is not told which state is the institution's own.
     """
     facts = [
         picks.residency().fact(),
@@ -91,40 +92,37 @@ def residency_imputation(
         picks.mailing_address(rules).fact(),
         *from_bio("citizen_code"),
     ]
-    features = {
+    traits = {
         "home_state": "permanent_address.state_code",
-        "home_nation": "permanent_address.nation_code",
-        "mailing_state": "mailing_address.state_code",
         "citizenship": "citizen_code",
-        "citizenship_without_home": F.when(F.isnull("permanent_address"), F.col("citizen_code")),
+        "mailing_state": "mailing_address.state_code",
     }
     status = coding.residency_status("residency.residency_code", rules)
     known = F.when(status.isin(coding.IN_STATE, coding.OUT_OF_STATE), status)
-    students = student_facts(Tables(spark, source), facts).select(
+    described = student_facts(Tables(spark, source), facts).select(
         PERSON,
         known.alias("known_status"),
         _split(known).alias("split"),
-        *(or_default(folded(value), "").alias(name) for name, value in features.items()),
-    )
-    scored = _with_score(materialize(students, "residency"), list(features))
-    return scored.select(PERSON, "known_status", "split", "in_state_score")
-
-
-def _with_score(students: DataFrame, features: list[str]) -> DataFrame:
-    # Students with equal features and status become one weighted example. That gives the same
-    # fit, and its iterations no longer grow with the number of students.
-    train = students.where("split = 'train'").groupBy("known_status", *features).count()
-    examples = materialize(train, "examples")
-    lowest, highest = examples.agg(F.min("known_status"), F.max("known_status")).first()
-    if lowest == highest:
-        return students.withColumn("in_state_score", F.lit(0.5 if lowest is None else 1.0 * lowest))
-
-    hasher = FeatureHasher(inputCols=features, outputCol="features", numFeatures=_HASHED_FEATURES)
-    regression = LogisticRegression(
-        labelCol="known_status", weightCol="count", regParam=0.01, tol=1e-4
+        *(or_default(folded(value), "").alias(name) for name, value in traits.items()),
     )
-    scored = regression.fit(hasher.transform(examples)).transform(hasher.transform(students))
-    return scored.withColumn("in_state_score", vector_to_array(F.col("probability"))[1])
+    scored = _with_smoothed_rate(materialize(described, "residency"), list(traits))
+    return scored.select(PERSON, "known_status", "split", F.col("rate").alias("in_state_score"))
+
+
+def _with_smoothed_rate(students: DataFrame, traits: list[str]) -> DataFrame:
+    """Add ``rate``, refining the overall in-state rate by one trait after the other."""
+    train = students.where("split = 'train'")
+    overall = train.selectExpr("(count_if(known_status = 1) + 1) / (count(*) + 2)")
+    scored = students.withColumn("rate", overall.scalar())
+    smoothed = F.expr(f"(hits + {PRIOR_STUDENTS} * rate) / (peers + {PRIOR_STUDENTS})")
+    for depth in range(1, len(traits) + 1):
+        group = traits[:depth]
+        rates = train.groupBy(*group).agg(
+            F.sum("known_status").alias("hits"), F.count("*").alias("peers")
+        )
+        scored = attach(scored, rates, group).withColumn("rate", F.coalesce(smoothed, "rate"))
+        scored = scored.drop("hits", "peers")
+    return scored
 
 
 def _split(known: Column) -> Column:

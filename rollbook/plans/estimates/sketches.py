@@ -21,6 +21,8 @@ QUANTILE_ACCURACY = 2000
 TRACKED_VALUES = 10_000
 # A value is reported from this estimated share of its field, and from this many rows.
 FREQUENT_SHARE, FREQUENT_ROWS = 0.0015, 3
+# One task merges the sketches of at most this many others.
+MERGE_FAN_IN = 1000
 
 PLACEHOLDER_FIELDS = {
     "ssn": "person_bio",
@@ -29,8 +31,6 @@ PLACEHOLDER_FIELDS = {
     "email": "emails",
 }
 
-_MERGE_FAN_IN = 1000
-
 
 def approx_persons_by_detail_code(spark: SparkSession, source: Source) -> DataFrame:
     """Estimate how many persons each ledger code reaches, per term and (as null) overall."""
@@ -113,4 +113,4 @@ def _is_coded_charge() -> Column:
 
 def _merge_group() -> Column:
     """A grouping column by which the sketches of very many tasks are merged in two steps."""
-    return F.expr(f"spark_partition_id() div {_MERGE_FAN_IN}").alias("merge_group")
+    return F.expr(f"spark_partition_id() div {MERGE_FAN_IN}").alias("merge_group")

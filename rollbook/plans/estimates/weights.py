@@ -44,7 +44,8 @@ def cohort_raking_weights(
     )
     own_cell = F.array(*traits)
     weight = classify((own_cell == F.lit(list(cell)), value) for cell, value in weights.items())
-    return persons.where("is_student").select(PERSON, *traits, weight.cast("double").alias("weight"))
+    students = persons.where("is_student").select(PERSON, *traits)
+    return students.withColumn("weight", weight.cast("double"))
 
 
 def rake(sample: dict[Cell, int], universe: dict[Cell, int], iterations: int) -> dict[Cell, float]:

@@ -15,7 +15,7 @@ from rollbook.sources.schemas import PERSON
 from rollbook.sources.tables import Source, Tables
 
 
-def issues(rules: Rules) -> Column:
+def issues() -> Column:
     """The names of a student's issues, from the record's fields and ``current_names``."""
     no_race = F.coalesce(*sections.RACE_FLAGS).isNull()
     return names_that_hold(
@@ -38,4 +38,4 @@ def extract_audit(spark: SparkSession, source: Source, rules: Rules = DEFAULT_RU
         sections.residency(rules),
     )
     fields = student_fields(Tables(spark, source), audited, "current_names")
-    return fields.select(F.col(PERSON).alias(STUDENT_ID), F.explode(issues(rules)).alias("issue"))
+    return fields.select(F.col(PERSON).alias(STUDENT_ID), F.explode(issues()).alias("issue"))

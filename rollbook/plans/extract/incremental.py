@@ -58,24 +58,25 @@ class StoredExtract:
         if number in self.deliveries():
             return
         tables = Tables(self._spark, delivery)
-        facts = self._section.labelled(self._merge_facts(number, tables), tables)
+        facts = self._merge_facts(number, tables)
+        fields = self._section.labelled(facts, tables).select(PERSON, *named(self._section.fields))
         stored_names = self._records.read().selectExpr(f"{STUDENT_ID} AS {PERSON}", *NAME_FIELDS)
         names = union_all([narrow(stored_names, facts, PERSON), record.name_fields(tables)])
-        rows = record.with_names(facts.select(PERSON, *named(self._section.fields)), names)
         layout = [*self._layout, constant("last_delivery", number)]
-        self._records.apply(apply_layout(rows, layout), number)
+        self._records.apply(apply_layout(record.with_names(fields, names), layout), number)
 
     def _merge_facts(self, number: int, tables: Tables) -> DataFrame:
         """Store and return the updated facts of the sampled persons whom a delivery touches."""
         touches = [any_row("touched", table) for table in DELIVERED_TABLES]
         facts = [students.sampled(), *self._section.facts, *touches]
-        histories = dict.fromkeys(f.name for f in self._section.facts if f.table in DELIVERED_TABLES)
+        delivered = offers(tables.read, PERSON, facts)
+        stored = StoredTable(self._spark, f"{self._output}/facts", delivered.schema, [PERSON])
 
-        offered = offers(tables.read, PERSON, facts)
-        stored = StoredTable(self._spark, f"{self._output}/facts", offered.schema, [PERSON])
-        offered = union_all([offered, stored.read(before=number).select(PERSON, *histories)])
+        # These facts are maxima and set unions, so offering outdated versions changes nothing.
+        histories = {fact.name for fact in self._section.facts if fact.table in DELIVERED_TABLES}
+        known = stored.versions(before=number).select(PERSON, *sorted(histories))
         touched = union_all(tables.raw(table).select(PERSON) for table in DELIVERED_TABLES)
-        merged = merge_offers(narrow(offered, touched, PERSON), PERSON, facts)
+        merged = merge_offers(narrow(union_all([delivered, known]), touched, PERSON), PERSON, facts)
         stored.apply(merged.where("sampled AND touched"), number)
         return stored.changes(number)
 

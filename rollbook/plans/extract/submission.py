@@ -16,6 +16,7 @@ from rollbook.functions.columns import named
 from rollbook.functions.dates import known_before
 from rollbook.operators.joins import union_all
 from rollbook.operators.layout import apply_layout, schema_of
+from rollbook.operators.reshape import differences
 from rollbook.plans.extract import record, sections
 from rollbook.plans.extract.audit import issues
 from rollbook.plans.extract.layout import STUDENT_ID, record_layout
@@ -25,7 +26,7 @@ from rollbook.rules import DEFAULT_RULES, Rules
 from rollbook.sources.delimited import SubmissionError, read_records, write_records
 from rollbook.sources.schemas import PERSON
 from rollbook.sources.tables import Source, Tables
-from rollbook.storage import materialize, work_folder
+from rollbook.storage import materialize, replacing, work_folder
 
 
 def submission_csv_export(
@@ -50,13 +51,13 @@ def validated_submission(
     accepted_path, held_path = f"{output}/accepted", f"{output}/quarantine"
     tables, layout = Tables(spark, source), record_layout(rules)
     fields = student_fields(tables, sections.whole_record(rules), "current_names")
-    audited = fields.withColumn("issues", issues(rules))
+    audited = fields.withColumn("issues", issues())
     records = materialize(record.with_names(audited, record.name_fields(tables)), "records")
 
     clean = F.size("issues") == 0
     accepted_count = write_records(apply_layout(records.where(clean), layout), accepted_path)
     to_hold = apply_layout(records.where(~clean), layout, "issues")
-    to_hold.write.mode("overwrite").parquet(held_path)
+    replacing(to_hold, held_path).save(format="parquet")
 
     held = spark.read.schema(to_hold.schema).parquet(held_path)
     written, expected = accepted_count + held.count(), records.count()
@@ -85,20 +86,14 @@ def extract_resubmission_changes(
     """
     tables = Tables(spark, source)
     changed = materialize(_changed_students(tables, rules, census_date), "changes")
-    corrections = record.with_names(changed, record.name_fields(tables))
+    corrections = record.with_names(changed.select(PERSON, "new.*"), record.name_fields(tables))
     folder = f"{output or work_folder(spark, 'resubmission')}/corrections"
     write_records(apply_layout(corrections, record_layout(rules)), folder)
-
-    pairs = [
-        f"struct('{name}' AS field, string(old.{name}) AS old_value, string({name}) AS new_value)"
-        for name in changed.schema["old"].dataType.names
-    ]
-    compared = changed.selectExpr(f"{PERSON} AS {STUDENT_ID}", f"inline(array({', '.join(pairs)}))")
-    return compared.where("old_value IS DISTINCT FROM new_value")
+    return differences(changed, PERSON, "old", "new").withColumnRenamed(PERSON, STUDENT_ID)
 
 
 def _changed_students(tables: Tables, rules: Rules, census_date: date) -> DataFrame:
-    """The fields of each student whose record changed, and their earlier values in ``old``.
+    """Each student whose record changed, with its fields in the structs ``old`` and ``new``.
 
     Every history fact is gathered twice in the same pass, the second time from the rows known on
     the census date. That spares building two extracts and joining them.
@@ -114,4 +109,4 @@ def _changed_students(tables: Tables, rules: Rules, census_date: date) -> DataFr
 
     now = with_fields(student_facts(tables, [*whole.facts, *earlier]), "new")
     rewound = now.withColumns({fact.name: F.col(f"earlier_{fact.name}") for fact in histories})
-    return with_fields(rewound, "old").where("old != new").select(PERSON, "new.*", "old")
+    return with_fields(rewound, "old").where("old != new").select(PERSON, "old", "new")

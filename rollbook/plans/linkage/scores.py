@@ -25,7 +25,12 @@ _PAIR = ["person_a", "person_b"]
 _CONTACTS = ("mailbox", "phone", "home")
 
 # Up to how many edits two values of a profile count as close.
-_CLOSE_EDITS = {"first_name": MAX_NAME_EDITS, "last_name": MAX_NAME_EDITS, "birth_date": 1, "ssn": 1}
+_CLOSE_EDITS = {
+    "first_name": MAX_NAME_EDITS,
+    "last_name": MAX_NAME_EDITS,
+    "birth_date": 1,
+    "ssn": 1,
+}
 
 
 def person_match_scores(

@@ -11,7 +11,8 @@ WITH names AS (
         if(a.given = b.given, a.surname, a.given) AS text_a,
         if(a.given = b.given, b.surname, b.given) AS text_b,
         -- levenshtein counts bytes, so each code point of the pair is given a byte of its own.
-        array_to_string(list_sort(list_distinct(string_split(text_a || text_b, ''))), '') AS letters,
+        array_to_string(list_sort(list_distinct(string_split(text_a || text_b, ''))), '')
+            AS letters,
         array_to_string([chr(code::INTEGER) FOR code IN range(1, 128)], '') AS bytes
     FROM names a JOIN names b ON a.birthday = b.birthday AND a.person_id < b.person_id
     WHERE a.given = b.given OR a.surname = b.surname

@@ -23,7 +23,7 @@ EMAIL_ORDER = Recency("activity_date", ("email",))
 
 @dataclass(frozen=True, eq=False)
 class Pick:
-    """The latest of a person's eligible rows. An older eligible row beats a newer ineligible one."""
+    """The latest of a person's eligible rows, even if an ineligible row is newer."""
 
     name: str
     table: str

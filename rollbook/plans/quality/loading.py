@@ -12,8 +12,8 @@ from pyspark.sql.types import StructField
 from rollbook.operators.joins import union_all
 from rollbook.operators.profile import profile_columns
 from rollbook.sources.schemas import SCHEMAS, text_columns
-from rollbook.sources.tables import Source, Tables, bindings
-from rollbook.storage import work_folder
+from rollbook.sources.tables import Source, SourceError, Tables, bindings, cleaned
+from rollbook.storage import qualified, replacing, work_folder
 
 
 def source_load(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
@@ -25,6 +25,9 @@ def source_load(spark: SparkSession, source: Source, output: str | None = None)
     tables = Tables(spark, source)
     originals = {name: tables.raw(name) for name in SCHEMAS}
     paths = bindings(output or work_folder(spark, "load"))
+    stored_at = {qualified(spark, path) for n in SCHEMAS if (path := tables.location(n).path)}
+    if stored_at & {qualified(spark, path) for path in paths.values()}:
+        raise SourceError(f"copies in {output} would replace the tables that they are made from")
 
     @inheritable_thread_target(spark)
     def load(name: str) -> DataFrame:
@@ -41,7 +44,7 @@ def _store_copy(name: str, original: DataFrame, path: str) -> dict[str, int]:
     empties = [F.expr(f"count_if({c} = '') AS {c}") for c in text_columns(SCHEMAS[name])]
     seen = Observation()
     watched = original.observe(seen, *empties) if empties else original
-    Tables(original.sparkSession, {name: watched}).read(name).write.mode("overwrite").parquet(path)
+    replacing(cleaned(watched, name), path).save(format="parquet")
     return seen.get if empties else {}
 
 

@@ -3,8 +3,8 @@ WITH measures AS (
         records: count(*),
         null_count: count(*) - count(COLUMNS(*)),
         is_code: typeof(max(COLUMNS(*))) = 'INTEGER',
-        missing: count(*) FILTER (COLUMNS(*)::VARCHAR = '-1'),
-        unmapped: count(*) FILTER (COLUMNS(*)::VARCHAR = '-99'),
+        missing: count(nullif(COLUMNS(*)::VARCHAR = '-1', false)),
+        unmapped: count(nullif(COLUMNS(*)::VARCHAR = '-99', false)),
         max_length: max(length(COLUMNS(*)::VARCHAR))::INTEGER
     } AS '\0'
     FROM build_extract

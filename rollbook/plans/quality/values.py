@@ -90,8 +90,12 @@ def identifier_format_check(
         _values(rows, field, value).withColumn("good", matches_whole("raw_value", FORMATS[field]))
         for field, (rows, value) in checked.items()
     )
-    counts = [F.count_if(~F.col("good")).alias("bad_values"), F.count_if("good").alias("good_values")]
-    return values.distinct().groupBy("field", PERSON).agg(*counts).where("bad_values > 0")
+    return (
+        values.distinct()
+        .groupBy("field", PERSON)
+        .agg(F.expr("count_if(NOT good) AS bad_values"), F.count_if("good").alias("good_values"))
+        .where("bad_values > 0")
+    )
 
 
 def _values(rows: DataFrame, field: str, value: ColumnOrName) -> DataFrame:

@@ -11,6 +11,7 @@ from rollbook.operators.facts import Fact
 from rollbook.operators.history import Recency, latest_by_type
 from rollbook.operators.joins import restrict
 from rollbook.operators.ranking import number_rows, with_previous
+from rollbook.operators.reshape import as_rows
 from rollbook.plans import picks
 from rollbook.plans.students import is_current_name, student_facts
 from rollbook.rules import DEFAULT_RULES, Rules
@@ -91,6 +92,29 @@ def contact_coverage(
     return reachable.groupBy(*flags).agg(F.count("*").alias("students"))
 
 
+def contact_record_ages(
+    spark: SparkSession, source: Source, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """Count the submitted contact details by the year in which they were last edited.
+
+    ``passed_over`` counts the students who have an eligible row that was edited later but lost
+    the pick, which suggests that the submitted one is out of date.
+    """
+    facts, ages = [], []
+    for pick in picks.contacts(rules):
+        dated_row, last_edit = F.struct(pick.recency.row(), "activity_date"), f"{pick.name}_edited"
+        facts += [
+            Fact(pick.name, pick.table, dated_row, pick.eligible),
+            Fact(last_edit, pick.table, F.col("activity_date"), pick.eligible),
+        ]
+        dates = {"edited": F.col(f"{pick.name}.activity_date"), "last_edit": F.col(last_edit)}
+        ages.append({"pick": pick.name, "found": F.isnotnull(pick.name), **dates})
+    picked = student_facts(Tables(spark, source), facts).select(as_rows(ages)).where("found")
+    return picked.groupBy("pick", F.year("edited").alias("edited_year")).agg(
+        F.count("*").alias("students"), F.expr("count_if(last_edit > edited) AS passed_over")
+    )
+
+
 def former_names(spark: SparkSession, source: Source) -> DataFrame:
     """Find each student's most recent former surname, to help trace them in a follow-up study."""
     tables = Tables(spark, source)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from rollbook.functions.codes import or_default, recode
 from rollbook.functions.text import join_text
 from rollbook.operators.facts import gather
-from rollbook.operators.joins import attach
+from rollbook.operators.joins import attach, union_all
 from rollbook.operators.reshape import as_rows
 from rollbook.plans import coding, picks, students
 from rollbook.plans.students import from_bio, student_facts
@@ -98,8 +98,10 @@ def cohort_representativeness(spark: SparkSession, source: Source) -> DataFrame:
     counts = values.groupBy("trait", "trait_value").agg(
         F.count("*").alias("persons"), F.count_if("is_student").alias("students")
     )
-    overall = counts.groupBy("trait").agg(F.expr("sum(students) / sum(persons) AS sampling_rate"))
-    ratio = F.try_divide(F.col("students") / F.col("persons"), "sampling_rate")
+    overall = counts.groupBy("trait").agg(
+        F.sum("students").alias("all_students"), F.sum("persons").alias("all_persons")
+    )
+    ratio = F.try_divide("students", "all_students") / (F.col("persons") / F.col("all_persons"))
     return attach(counts, overall, ["trait"]).select(*counts.columns, ratio.alias("ratio"))
 
 

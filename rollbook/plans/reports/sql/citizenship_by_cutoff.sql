@@ -2,7 +2,8 @@ WITH years AS (
     SELECT unnest(range(2015, 2023))::INTEGER AS cutoff_year
 ), statuses AS (
     SELECT cutoff_year, person_id,
-        if(visa_type = 'PR' AND expire_date > make_date(cutoff_year, 1, 1), 2, citizenship) AS status
+        if(visa_type = 'PR' AND expire_date > make_date(cutoff_year, 1, 1), 2, citizenship)
+            AS status
     FROM (SELECT person_id, unnest(range(2015, 2023)) AS cutoff_year FROM students)
     LEFT JOIN latest_visas USING (person_id)
     LEFT JOIN citizenship_recodes USING (person_id)

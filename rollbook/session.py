@@ -10,6 +10,8 @@ _SETTINGS = {
     "spark.ui.enabled": "false",
     # Recording the Python call site of every column expression makes wide plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # The JVM never compiles a longer method, and 80-field records easily produce one.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Sketches are kept per ledger code and term: a few thousand groups, which need no sort.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
 }

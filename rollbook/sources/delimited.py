@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from rollbook.functions.columns import quoted
+from rollbook.storage import replacing
 
 # A file with line breaks inside its fields cannot be split, so one task must be able to read it.
 RECORDS_PER_FILE = 1_000_000
@@ -53,7 +54,7 @@ def write_records(rows: DataFrame, path: str, order_by: Sequence[str] = ()) -> i
     ]
     sent = Observation()
     lines = (rows.orderBy(*order_by) if order_by else rows).select(record).observe(sent, *summary)
-    lines.write.mode("overwrite").option("maxRecordsPerFile", RECORDS_PER_FILE).text(path)
+    replacing(lines, path).save(format="text", maxRecordsPerFile=RECORDS_PER_FILE)
 
     parsed = read_records(rows.sparkSession, path, rows.schema)
     found, expected = parsed.select(record).agg(*summary).first(), sent.get

@@ -8,12 +8,14 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
 from rollbook import storage
-from rollbook.operators.joins import attach, union_all
+from rollbook.functions.columns import quoted
+from rollbook.operators.joins import attach
 
 _BATCH, _SNAPSHOT, _MARKER = "batch", "snapshot", "_APPLIED"
+_WRITTEN_IN = "_written_in"
 
 
 @dataclass(frozen=True)
@@ -48,25 +50,29 @@ class StoredTable:
             return False
         if batch < max(applied, default=0):
             raise ValueError(f"batch {batch} is out of order for {self.path}, which has {applied}")
-        self._write(rows.select(*self.schema.names), _BATCH, batch)
+        self._write(rows, _BATCH, batch)
         if len(self._folders()) > self.snapshot_every:
             self._write(self.read(), _SNAPSHOT, batch)
         return True
 
-    def changes(self, batch: int) -> DataFrame:
-        """The rows that one batch brought."""
-        return self._scan(self._folder(_BATCH, batch))
-
     def read(self, before: int | None = None) -> DataFrame:
         """The table as it is now, or as it was before the given batch."""
         folders = self._folders(before)
-        if len(folders) < 2 or not self.key:
-            return self._scan(*folders)
-        layers = [self._scan(f).withColumn("_layer", F.lit(n)) for n, f in enumerate(folders)]
-        # The first layer is the large one. It is only probed for the keys that changed later.
-        newest = union_all(layers[1:]).groupBy(*self.key).agg(F.max("_layer").alias("_newest"))
-        rows = attach(union_all(layers), newest, self.key)
-        return rows.where("_layer = coalesce(_newest, 0)").select(*self.schema.names)
+        rows = self._scan(*folders)
+        if self.key and len(folders) > 1:
+            # The first folder is the large one. It is only probed for keys that changed later.
+            changed = self._scan(*folders[1:]).groupBy(*self.key)
+            rows = attach(rows, changed.agg(F.max(_WRITTEN_IN).alias("_newest")), self.key)
+            rows = rows.where(f"_newest IS NULL OR _newest = {_WRITTEN_IN}")
+        return rows.drop(_WRITTEN_IN, "_newest")
+
+    def versions(self, before: int | None = None) -> DataFrame:
+        """What :meth:`read` gives and possibly rows that were since replaced; needs no join."""
+        return self._scan(*self._folders(before)).drop(_WRITTEN_IN)
+
+    def changes(self, batch: int) -> DataFrame:
+        """The rows that one batch brought."""
+        return self._scan(self._folder(_BATCH, batch)).drop(_WRITTEN_IN)
 
     def _folders(self, before: int | None = None) -> list[str]:
         """The last snapshot, if there is one, and the batches after it."""
@@ -87,8 +93,11 @@ class StoredTable:
         return [number for number in numbers if before is None or number < before]
 
     def _write(self, rows: DataFrame, kind: str, number: int) -> None:
-        rows.write.mode("overwrite").parquet(self._folder(kind, number))
+        stamp = f"bigint({number}) AS {_WRITTEN_IN}"
+        stamped = rows.selectExpr(*map(quoted, self.schema.names), stamp)
+        stamped.write.mode("overwrite").parquet(self._folder(kind, number))
         storage.touch(self.spark, f"{self._folder(kind, number)}/{_MARKER}")
 
     def _scan(self, *folders: str) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(*folders)
+        schema = StructType([*self.schema, StructField(_WRITTEN_IN, LongType())])
+        return self.spark.read.schema(schema).parquet(*folders)

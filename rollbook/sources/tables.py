@@ -5,24 +5,32 @@ from __future__ import annotations
 import os
 import tomllib
 from collections.abc import Mapping
+from contextlib import suppress
 from dataclasses import dataclass, field
 from pathlib import Path
 
 from pyarrow import parquet
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql.pandas.types import from_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructField, StructType
 
 from rollbook.functions.columns import quoted
 from rollbook.sources.schemas import SCHEMAS, text_columns
 from rollbook.storage import runs_locally
 
+# A backlog is worked off in batches of this many files, so that a stop loses little.
+FILES_PER_BATCH = 10_000
+
 
 class SourceError(ValueError):
     """A source table cannot be found, or does not have its declared columns and types."""
 
 
+class _NoFiles(SourceError):
+    """A table's folder holds no files. That is fine for a stream that has yet to begin."""
+
+
 @dataclass(frozen=True)
 class Location:
     """Where and how one source table is stored.
@@ -79,10 +87,19 @@ class Tables:
         self._bindings = bindings(source)
         self._opened: dict[str, DataFrame] = {}
 
+    def location(self, name: str) -> Location:
+        """Where the table is stored; an empty location if it was given as a DataFrame."""
+        if name not in self._bindings:
+            raise SourceError(f"no location is given for the table {name}")
+        binding = self._bindings[name]
+        if isinstance(binding, DataFrame):
+            return Location()
+        return binding if isinstance(binding, Location) else Location(os.fspath(binding))
+
     def raw(self, name: str) -> DataFrame:
         """The table's declared columns, with their values as stored."""
         if name not in self._opened:
-            self._opened[name] = _conform(self._open(name), name, self._location(name))
+            self._opened[name] = _conform(self._open(name), name, self.location(name))
         return self._opened[name]
 
     def read(self, name: str, where: Column | None = None) -> DataFrame:
@@ -91,51 +108,61 @@ class Tables:
         ``where`` is tested on the values as stored, because only then can Spark push it down to
         the files. It must therefore treat empty and null text alike, as ``is_blank`` does.
         """
-        return _clean(self.raw(name), name, where)
+        return cleaned(self.raw(name), name, where)
 
     def stream(self, name: str, where: Column | None = None) -> DataFrame:
         """What :meth:`read` gives, as a stream of the rows that arrive at the table's location."""
-        stored, location = self._open(name), self._location(name)
-        if not stored.isStreaming:
-            stored = self._follow(name, location, stored.schema)
-        return _clean(_conform(stored, name, location), name, where)
-
-    def _location(self, name: str) -> Location:
-        if name not in self._bindings:
-            raise SourceError(f"no location is given for the table {name}")
-        binding = self._bindings[name]
-        if isinstance(binding, DataFrame):
-            return Location()
-        return binding if isinstance(binding, Location) else Location(os.fspath(binding))
+        return cleaned(_conform(self._follow(name), name, self.location(name)), name, where)
 
     def _open(self, name: str) -> DataFrame:
-        location = self._location(name)
+        location = self.location(name)
         if isinstance(self._bindings[name], DataFrame):
             return self._bindings[name]
         reader = self.spark.read.options(**location.options)
+        if self._has_declared_footer(name):
+            reader = reader.schema(SCHEMAS[name])
         try:
             if location.table:
                 return reader.table(location.table)
-            return reader.load(location.path, location.format, self._footer_schema(location))
+            return reader.load(location.path, location.format)
         except AnalysisException as error:
-            raise SourceError(f"cannot open the table {name}: {error.getMessage()}") from error
-
-    def _footer_schema(self, location: Location) -> StructType | None:
-        """The schema of a Parquet file on this machine, which spares Spark a job to find it."""
-        is_file = location.format == "parquet" and os.path.isfile(location.path or "")
-        if not (is_file and runs_locally(self.spark)):
-            return None
-        return from_arrow_schema(parquet.read_schema(location.path), prefer_timestamp_ntz=True)
-
-    def _follow(self, name: str, location: Location, schema: StructType) -> DataFrame:
-        reader = self.spark.readStream.options(**location.options)
+            kind = _NoFiles if error.getCondition() == "UNABLE_TO_INFER_SCHEMA" else SourceError
+            raise kind(f"cannot open the table {name}: {error.getMessage()}") from error
+
+    def _has_declared_footer(self, name: str) -> bool:
+        """Check a Parquet file on this machine directly, which spares Spark a job to do so."""
+        location = self.location(name)
+        return (
+            location.format == "parquet"
+            and os.path.isfile(location.path or "")
+            and runs_locally(self.spark)
+            and parquet.read_schema(location.path) == to_arrow_schema(SCHEMAS[name])
+        )
+
+    def _follow(self, name: str) -> DataFrame:
+        location, binding = self.location(name), self._bindings[name]
+        if isinstance(binding, DataFrame) and binding.isStreaming:
+            return binding
+        reader = self.spark.readStream.option("maxFilesPerTrigger", FILES_PER_BATCH)
+        reader = reader.options(**location.options)
         if location.table:
             return reader.table(location.table)
         if not location.path:
             raise SourceError(f"the table {name} has no location at which rows can arrive")
         # The file source takes a folder or a pattern. As a pattern, the path may be one file too.
         parent, slash, last = location.path.rstrip("/").rpartition("/")
-        return reader.load(f"{parent}{slash}{{{last}}}", location.format, schema)
+        return reader.load(f"{parent}{slash}{{{last}}}", location.format, self._feed_schema(name))
+
+    def _feed_schema(self, name: str) -> StructType:
+        """The declared schema under the stored names, once the files so far are seen to fit it."""
+        location = self.location(name)
+        if location.convert:
+            return self._open(name).schema
+        with suppress(_NoFiles):
+            self.raw(name)
+        return StructType(
+            [StructField(location.columns.get(c.name, c.name), c.dataType) for c in SCHEMAS[name]]
+        )
 
 
 def _conform(stored: DataFrame, name: str, location: Location) -> DataFrame:
@@ -158,7 +185,8 @@ def _conform(stored: DataFrame, name: str, location: Location) -> DataFrame:
     return stored.selectExpr(*columns)
 
 
-def _clean(rows: DataFrame, name: str, where: Column | None) -> DataFrame:
+def cleaned(rows: DataFrame, name: str, where: Column | None = None) -> DataFrame:
+    """The stored rows of the named table that meet a condition, with empty strings made null."""
     text = text_columns(SCHEMAS[name])
     kept = rows if where is None else rows.where(where)
     return kept.selectExpr(

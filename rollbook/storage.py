@@ -6,7 +6,7 @@ import re
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -37,6 +37,28 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def replacing(rows: DataFrame, folder: str) -> DataFrameWriter:
+    """A writer whose ``save`` puts the rows in place of what an earlier run left in the folder.
+
+    The first run claims the folder with a marker file beside it. A folder that exists without
+    that marker holds someone else's files, and is refused.
+    """
+    spark = rows.sparkSession
+    parent, slash, name = folder.rstrip("/").rpartition("/")
+    claim = f"{parent}{slash}_{name}.rollbook"
+    if not find(spark, literal_pattern(claim)):
+        if find(spark, literal_pattern(folder)):
+            raise FileExistsError(f"{folder} was not written by rollbook, so it is not replaced")
+        touch(spark, claim)
+    return rows.write.mode("overwrite").option("path", folder)
+
+
+def qualified(spark: SparkSession, location: str) -> str:
+    """The full address of a location, by which two spellings of it can be compared."""
+    file_system, path = _locate(spark, location)
+    return file_system.makeQualified(path).toString()
+
+
 def literal_pattern(path: str) -> str:
     """A glob pattern that matches this path only."""
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)

@@ -2,12 +2,22 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.sources.stored_table import StoredTable
+from rollbook.storage import runs_locally
+
+# A row for every key does not fit the executors' heaps, where Spark keeps state by default.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 def drain(changes: DataFrame, output: str, store: Callable[[DataFrame, int], bool]) -> None:
@@ -24,7 +34,9 @@ def drain(changes: DataFrame, output: str, store: Callable[[DataFrame, int], boo
 
     writer = changes.writeStream.outputMode("update").foreachBatch(store_batch)
     writer = writer.option("checkpointLocation", f"{output}/checkpoint")
-    writer.trigger(availableNow=True).start().awaitTermination()
+    with _state_settings(changes.sparkSession):
+        query = writer.trigger(availableNow=True).start()
+    query.awaitTermination()
 
 
 def keep_current(changes: DataFrame, output: str, key: Sequence[str] = ()) -> DataFrame:
@@ -43,3 +55,17 @@ def first_arrivals(stream: DataFrame) -> DataFrame:
     batches = stream.withColumn("_batch_time", F.current_timestamp()).groupBy(*stream.columns)
     seen = batches.agg(F.expr("min(_batch_time) = max(_batch_time) AS _is_new"))
     return seen.where("_is_new").drop("_is_new")
+
+
+@contextmanager
+def _state_settings(spark: SparkSession) -> Iterator[None]:
+    """While a query starts on a cluster, fill in the state settings that the session lacks."""
+    wanted = {} if runs_locally(spark) else STATE_ON_DISK
+    lacking = [name for name in wanted if spark.conf.get(name, None) is None]
+    for name in lacking:
+        spark.conf.set(name, wanted[name])
+    try:
+        yield
+    finally:
+        for name in lacking:
+            spark.conf.unset(name)

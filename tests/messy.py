@@ -22,7 +22,7 @@ TIMES = [
     datetime(2017, 1, 1, 0, 0, 1),
     datetime(2019, 5, 5, 12),
 ]
-TEXT = [None, "", " ", "a,b", 'say "hi"', '"', "x\ny", "x\r\ny", "\r", "back\\", '\\"', "NULL", " é "]
+TEXT = [None, "", " ", "a,b", 'a "b"', '"', "x\ny", "x\r\ny", "\r", "back\\", '\\"', "NULL", " é "]
 TERMS = [None, "", "201510", "201520", "201610", "201630", "201710", "20x"]
 SEQUENCE = [None, -1, 1, 1, 2, 2, 3, 4, 5, 2**40]
 CODES = [None, "", *"0123456789P", "05", "p", "5 ", "VFOR", "vfor"]
@@ -36,7 +36,7 @@ LABELS = {
 CHOICES = {
     "study_cohort": {"study_id": [None, *range(200)]},
     "person_names": {
-        "first_name": [None, "", " ", "Ann", "ANN ", "Anna", "Hannah", "Zoé", "Zoé", "𠮷"],
+        "first_name": [None, "", " ", "Ann", "ANN ", "Anna", "Hannah", "Zoé", "Zoe\u0301", "𠮷"],
         "middle_name": TEXT,
         "last_name": [None, "", " ", "Lee", " lee", "Le", "Leeds", "O'Lee, Jr.", "Ñu", "ñU", "N/A"],
         "change_ind": [None, None, None, "", " ", "N", "I"],
@@ -79,6 +79,11 @@ CHOICES = {
         "admit_code": [None, "", "GRAD", "6SEM", "GED", "OTHR", "grad"],
         "activity_date": TIMES,
     },
+    "student_terms": {
+        "term_code": [*TERMS, *TERMS[2:] * 2],
+        "residency_code": [None, "", "1", "1", "1", "B", "2", "6", "M", "m", "1 ", "Z"],
+        "activity_date": TIMES,
+    },
     "addresses": {
         "addr_type": [None, "", "PR", "PR", "PR", "MA", "MA", "BI", "pr"],
         "seq_no": SEQUENCE,
@@ -104,7 +109,8 @@ CHOICES = {
         "activity_date": TIMES,
     },
     "emails": {
-        "email": [None, "", "@", "a@", "nobody", "a@b@campus.example.edu", *["none@example.com"] * 20]
+        "email": [None, "", "@", "a@", "nobody", "a@b@campus.example.edu"]
+        + ["none@example.com"] * 20
         + [
             f"{name}{n}@{domain}"
             for name in ("É", " é")
@@ -116,7 +122,13 @@ CHOICES = {
         "activity_date": TIMES,
     },
 }
-SIZES = {"study_cohort": 350, "person_names": 450, "visas": 250, "emails": 300, "person_codes": 1500}
+SIZES = {
+    "study_cohort": 350,
+    "person_names": 450,
+    "visas": 250,
+    "emails": 300,
+    "person_codes": 1500,
+}
 
 
 def messy_rows(seed=1):

@@ -7,23 +7,22 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pytest
 from pyarrow import parquet
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from rollbook.sources.schemas import SCHEMAS
 from rollbook.sql import sql_for
 
-SPARK_TYPES = {
-    "integer": "int",
-    "varchar": "string",
-    "timestamp": "timestamp_ntz",
-}
+SPARK_TYPES = {"integer": "int", "varchar": "string", "timestamp": "timestamp_ntz"}
+STOPPED = "stopped by the test"
 
 
 def write_rows(path, table, rows):
     """Write rows of a source table, given as dicts, to one file. Absent columns are null."""
     Path(path).parent.mkdir(parents=True, exist_ok=True)
-    parquet.write_table(pa.Table.from_pylist(rows, to_arrow_schema(SCHEMAS[table])), path)
+    content = pa.Table.from_pylist(rows, to_arrow_schema(SCHEMAS[table]))
+    parquet.write_table(content, path, row_group_size=25_000)
 
 
 def write_tables(folder, **rows):
@@ -79,3 +78,32 @@ def plan_of(rows, mode="simple"):
     with contextlib.redirect_stdout(io.StringIO()) as output:
         rows.explain(mode)
     return output.getvalue()
+
+
+def stopping_before(owner, function, text):
+    """Expect the enclosed job to die just before it calls a function with a path that has text."""
+
+    def stop(original, *args):
+        if text in str(args):
+            raise RuntimeError(STOPPED)
+        return original(*args)
+
+    return _stopping(owner, function, stop)
+
+
+def stopping_after(owner, function):
+    """Expect the enclosed job to die just after it has called a function."""
+
+    def stop(original, *args):
+        original(*args)
+        raise RuntimeError(STOPPED)
+
+    return _stopping(owner, function, stop)
+
+
+@contextlib.contextmanager
+def _stopping(owner, function, stop):
+    original = getattr(owner, function)
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match=STOPPED):
+        patch.setattr(owner, function, lambda *args: stop(original, *args))
+        yield

@@ -3,12 +3,18 @@
 import pytest
 
 from rollbook.jobs import JOBS
-from rollbook.sql import has_sql
-from tests.support import assert_same_as_sql
+from rollbook.sql import has_sql, sql_for
+from tests.support import assert_same_as_sql, run_sql
+
+STATED_IN_SQL = [name for name in JOBS if has_sql(name)]
 
 
 @pytest.mark.parametrize("tables", ["sample", "messy", "empty"])
-@pytest.mark.parametrize("name", [name for name in JOBS if has_sql(name)])
+@pytest.mark.parametrize("name", STATED_IN_SQL)
 def test_job_matches_its_sql(spark, request, name, tables):
     folder = request.getfixturevalue(tables)
     assert_same_as_sql(JOBS[name](spark, folder), name, folder)
+
+
+def test_the_messy_tables_give_every_job_something_to_find(messy):
+    assert [name for name in STATED_IN_SQL if not run_sql(messy, sql_for(name))[1]] == []

@@ -1,0 +1,28 @@
+"""The effect of miskeyed codes, against two extracts that are built in SQL and compared."""
+
+from rollbook.plans.extract.layout import NAME_FIELDS
+from rollbook.plans.quality.worklists import TYPED_CODES, miskeyed_code_impact
+from rollbook.sql import sql_for
+from tests.messy import messy_rows
+from tests.support import bag, run_sql, write_tables
+
+
+def field_values(folder):
+    columns, records = run_sql(folder, sql_for("build_extract"))
+    return {
+        (record[3], name): None if value is None else str(value)
+        for record in records
+        for (name, _), value in zip(columns, record)
+        if name not in NAME_FIELDS
+    }
+
+
+def test_the_impact_is_the_difference_to_an_extract_of_tidied_tables(spark, messy, tmp_path):
+    tables = messy_rows()
+    for table, codes in TYPED_CODES.items():
+        for row in tables[table]:
+            row.update({code: row[code].strip(" ").upper() for code in codes if row[code]})
+    submitted, repaired = field_values(messy), field_values(write_tables(tmp_path, **tables))
+    expected = [(*at, old, repaired[at]) for at, old in submitted.items() if old != repaired[at]]
+
+    assert expected and bag(miskeyed_code_impact(spark, messy)) == bag(expected)
