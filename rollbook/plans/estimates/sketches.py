@@ -13,8 +13,9 @@ from rollbook.plans.ledger import postings
 from rollbook.sources.schemas import PERSON, tables_with
 from rollbook.sources.tables import Source, Tables
 
-# 2 ** 15 registers give distinct counts a standard error of about 0.6%.
-LOG_REGISTERS = 15
+# The base-2 logarithm of a distinct count's registers. The standard errors are 0.8% for the many
+# sketches per code and term, and 0.4% for the few per table.
+LOG_REGISTERS_PER_CODE, LOG_REGISTERS_PER_TABLE = 14, 16
 # The rank of a quantile is off by at most one part in this many.
 QUANTILE_ACCURACY = 2000
 # Tracking this many values keeps every count within about 0.02% of the field's rows.
@@ -35,7 +36,7 @@ PLACEHOLDER_FIELDS = {
 def approx_persons_by_detail_code(spark: SparkSession, source: Source) -> DataFrame:
     """Estimate how many persons each ledger code reaches, per term and (as null) overall."""
     charges = Tables(spark, source).read("account_txns", _is_coded_charge())
-    sketch = F.hll_sketch_agg(PERSON, LOG_REGISTERS).alias("sketch")
+    sketch = F.hll_sketch_agg(PERSON, LOG_REGISTERS_PER_CODE).alias("sketch")
     per_term = charges.groupBy("detail_code", "term_code", _merge_group()).agg(sketch)
     scopes = F.explode(F.array_distinct(F.array("term_code", F.lit(None))))
     return (
@@ -88,7 +89,7 @@ def approx_source_overlap(spark: SparkSession, source: Source) -> DataFrame:
     persons = union_all(tables.raw(n).selectExpr(f"'{n}' AS name", PERSON) for n in names)
     sketches = (
         persons.groupBy("name", _merge_group())
-        .agg(F.hll_sketch_agg(PERSON, LOG_REGISTERS).alias("sketch"))
+        .agg(F.hll_sketch_agg(PERSON, LOG_REGISTERS_PER_TABLE).alias("sketch"))
         .selectExpr(*(f"hll_union_agg(sketch) FILTER (WHERE name = '{n}') AS {n}" for n in names))
     )
     pairs = [
