@@ -66,7 +66,7 @@ def _catalogue() -> str:
     for group, jobs in GROUPS.items():
         lines.append(f"{group}:")
         lines += [f"  {job.__name__:32}{inspect.getdoc(job).splitlines()[0]}" for job in jobs]
-    return "\n".join(lines)
+    return "\n".join(lines).replace("``", "")
 
 
 def _job_options(args: argparse.Namespace) -> dict[str, object]:

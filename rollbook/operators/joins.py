@@ -13,7 +13,7 @@ from rollbook.functions.columns import quoted
 # At most this many keys are broadcast: about 100 MB as a hash table of longs.
 MAX_BROADCAST_KEYS = 3_000_000
 # Below this size it is quicker to shuffle all rows than to count and broadcast the keys first.
-MIN_NARROWED_BYTES = 1 << 30
+MIN_NARROWED_BYTES = 128 << 20
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

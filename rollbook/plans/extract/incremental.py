@@ -4,25 +4,26 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType
 
-from rollbook.functions.columns import named
 from rollbook.functions.dates import known_before
-from rollbook.operators.facts import any_row, merge_offers, offers
+from rollbook.operators.facts import Fact, gather, merge_offers, offers
 from rollbook.operators.joins import narrow, union_all
-from rollbook.operators.layout import apply_layout, constant, schema_of
+from rollbook.operators.layout import apply_layout, schema_of
 from rollbook.plans import students
 from rollbook.plans.extract import record, sections
-from rollbook.plans.extract.layout import NAME_FIELDS, STUDENT_ID, record_layout
+from rollbook.plans.extract.layout import STUDENT_ID, record_layout
 from rollbook.rules import DEFAULT_RULES, Rules
 from rollbook.sources.schemas import PERSON, tables_with
-from rollbook.sources.stored_table import StoredTable
+from rollbook.sources.stored_table import Condenser, StoredTable
 from rollbook.sources.tables import Source, Tables, bindings
 from rollbook.storage import work_folder
 
+LAST_DELIVERY = "last_delivery"
 DELIVERED_TABLES = tables_with("activity_date")
 DEFAULT_DELIVERY_STARTS = (date(2016, 7, 1), date(2016, 10, 1), date(2017, 1, 1))
 
@@ -30,15 +31,15 @@ DEFAULT_DELIVERY_STARTS = (date(2016, 7, 1), date(2016, 10, 1), date(2017, 1, 1)
 class StoredExtract:
     """The extract as a stored table that takes deliveries one at a time.
 
-    ``<output>/records`` holds the 80 fields and ``last_delivery``. ``<output>/facts`` holds what
-    has been gathered so far, one row per sampled person. A delivery is merged with those rows,
-    so the source rows of earlier deliveries are never read again.
+    ``<output>/records`` holds the 80 fields and ``last_delivery``. Beside it, ``facts`` and
+    ``names`` keep what the records need of each delivery: one row per person, and the current
+    names. So source rows are read only once, and a change of the rules needs a new ``output``.
     """
 
     def __init__(self, spark: SparkSession, output: str, rules: Rules = DEFAULT_RULES) -> None:
         self._spark, self._output = spark, output
         self._section, self._layout = sections.whole_record(rules), record_layout(rules)
-        schema = schema_of(self._layout).add("last_delivery", IntegerType())
+        schema = schema_of(self._layout).add(LAST_DELIVERY, IntegerType())
         self._records = StoredTable(spark, f"{output}/records", schema, [STUDENT_ID])
 
     def deliveries(self) -> list[int]:
@@ -52,33 +53,40 @@ class StoredExtract:
     def apply(self, number: int, delivery: Source) -> None:
         """Replace the records of the students that a delivery touches, unless that is done.
 
-        In a delivery, the tables with an ``activity_date`` hold only the new rows, and the other
-        three are whole. Deliveries must come in the order of their numbers.
+        In a delivery, the tables with an ``activity_date`` hold only the new rows. The other
+        three are whole; a change in them reaches a student's record when it is next replaced.
+        Deliveries must come in the order of their numbers.
         """
         if number in self.deliveries():
             return
         tables = Tables(self._spark, delivery)
-        facts = self._merge_facts(number, tables)
-        fields = self._section.labelled(facts, tables).select(PERSON, *named(self._section.fields))
-        stored_names = self._records.read().selectExpr(f"{STUDENT_ID} AS {PERSON}", *NAME_FIELDS)
-        names = union_all([narrow(stored_names, facts, PERSON), record.name_fields(tables)])
-        layout = [*self._layout, constant("last_delivery", number)]
-        self._records.apply(apply_layout(record.with_names(fields, names), layout), number)
-
-    def _merge_facts(self, number: int, tables: Tables) -> DataFrame:
-        """Store and return the updated facts of the sampled persons whom a delivery touches."""
-        touches = [any_row("touched", table) for table in DELIVERED_TABLES]
-        facts = [students.sampled(), *self._section.facts, *touches]
-        delivered = offers(tables.read, PERSON, facts)
-        stored = StoredTable(self._spark, f"{self._output}/facts", delivered.schema, [PERSON])
-
-        # These facts are maxima and set unions, so offering outdated versions changes nothing.
-        histories = {fact.name for fact in self._section.facts if fact.table in DELIVERED_TABLES}
-        known = stored.versions(before=number).select(PERSON, *sorted(histories))
-        touched = union_all(tables.raw(table).select(PERSON) for table in DELIVERED_TABLES)
-        merged = merge_offers(narrow(union_all([delivered, known]), touched, PERSON), PERSON, facts)
-        stored.apply(merged.where("sampled AND touched"), number)
-        return stored.changes(number)
+        facts = [students.sampled(), *self._section.facts]
+        facts += [Fact(LAST_DELIVERY, table, F.lit(number)) for table in DELIVERED_TABLES]
+        offered, touched = self._offers_so_far(number, tables, facts)
+        names = self._append("names", record.name_fields(tables), number).read()
+
+        merged = merge_offers(narrow(offered, touched, PERSON), PERSON, facts)
+        due = merged.where(f"sampled AND {LAST_DELIVERY} = {number}")
+        fields = self._section.evaluate(due, tables, LAST_DELIVERY)
+        records = record.with_names(fields, narrow(names, touched, PERSON))
+        self._records.apply(apply_layout(records, self._layout, LAST_DELIVERY), number)
+
+    def _offers_so_far(
+        self, number: int, tables: Tables, facts: Sequence[Fact]
+    ) -> tuple[DataFrame, DataFrame]:
+        """Store a delivery's facts. Returns the offers of all tables, and the persons touched."""
+        delivered = [fact for fact in facts if fact.table in DELIVERED_TABLES]
+        standing = [fact for fact in facts if fact.table not in DELIVERED_TABLES]
+        condense = partial(merge_offers, key=PERSON, facts=delivered)
+        log = self._append("facts", gather(tables.read, PERSON, delivered), number, condense)
+        return union_all([log.read(), offers(tables.read, PERSON, standing)]), log.changes(number)
+
+    def _append(
+        self, name: str, rows: DataFrame, number: int, condense: Condenser | None = None
+    ) -> StoredTable:
+        table = StoredTable(self._spark, f"{self._output}/{name}", rows.schema, condense=condense)
+        table.apply(rows, number)
+        return table
 
 
 def extract_incremental_upsert(
@@ -98,7 +106,7 @@ def extract_incremental_upsert(
     for number, period in enumerate(_periods(sorted(delivery_starts))):
         delivered = {name: tables.raw(name).where(period) for name in DELIVERED_TABLES}
         stored.apply(number, bindings(source) | delivered)
-    return record.encoded(stored.read(), "last_delivery")
+    return record.encoded(stored.read(), LAST_DELIVERY)
 
 
 def _periods(starts: Sequence[date]) -> list[Column]:

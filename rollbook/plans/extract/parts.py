@@ -4,19 +4,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rollbook.functions.columns import named
 from rollbook.plans.extract import sections
 from rollbook.plans.extract.record import record_fields
 from rollbook.plans.students import student_facts
 from rollbook.rules import DEFAULT_RULES, Rules
-from rollbook.sources.schemas import PERSON
 from rollbook.sources.tables import Source, Tables
 
 
 def student_fields(tables: Tables, section: sections.Section, *facts: str) -> DataFrame:
     """One row per student, with a section's fields and any of the facts behind them."""
-    gathered = section.labelled(student_facts(tables, section.facts), tables)
-    return gathered.select(PERSON, *named(section.fields), *facts)
+    return section.evaluate(student_facts(tables, section.facts), tables, *facts)
 
 
 def study_id_crosswalk(spark: SparkSession, source: Source) -> DataFrame:

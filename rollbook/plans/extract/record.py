@@ -10,7 +10,6 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rollbook.functions.columns import named
 from rollbook.functions.dates import known_before
 from rollbook.operators.joins import attach
 from rollbook.operators.layout import apply_layout
@@ -60,8 +59,8 @@ def extract_as_of(
 
 def record_fields(tables: Tables, section: sections.Section) -> DataFrame:
     """The person, their name and a section's fields, once for each record."""
-    gathered = section.labelled(students.cohort_facts(tables, section.facts), tables)
-    return with_names(gathered.select(PERSON, *named(section.fields)), name_fields(tables))
+    fields = section.evaluate(students.cohort_facts(tables, section.facts), tables)
+    return with_names(fields, name_fields(tables))
 
 
 def name_fields(tables: Tables) -> DataFrame:

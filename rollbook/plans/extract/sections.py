@@ -13,11 +13,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.functions.codes import classify, or_default, presence
+from rollbook.functions.columns import named
 from rollbook.functions.dates import date_parts
 from rollbook.functions.text import join_text
 from rollbook.operators.facts import Fact, any_row
 from rollbook.plans import coding, picks, students
 from rollbook.rules import Rules
+from rollbook.sources.schemas import PERSON
 from rollbook.sources.tables import Tables
 
 # The recipient's type code for both phone numbers. It is sent even if there is no number.
@@ -41,8 +43,16 @@ class Section:
     fields: Mapping[str, Column]
     lookups: Sequence[Callable[[DataFrame, Tables], DataFrame]] = ()
 
-    def labelled(self, gathered: DataFrame, tables: Tables) -> DataFrame:
-        """The gathered facts with everything else that the fields refer to."""
+    def evaluate(self, gathered: DataFrame, tables: Tables, *facts: str) -> DataFrame:
+        """The person and the fields, computed from gathered facts, and any of those facts."""
+        return self._labelled(gathered, tables).select(PERSON, *named(self.fields), *facts)
+
+    def add_as_struct(self, gathered: DataFrame, tables: Tables, name: str) -> DataFrame:
+        """The gathered facts, with the fields beside them in one struct."""
+        fields = F.struct(*named(self.fields)).alias(name)
+        return self._labelled(gathered, tables).select(*gathered.columns, fields)
+
+    def _labelled(self, gathered: DataFrame, tables: Tables) -> DataFrame:
         for lookup in self.lookups:
             gathered = lookup(gathered, tables)
         return gathered

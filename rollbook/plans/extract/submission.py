@@ -12,7 +12,6 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollbook.functions.columns import named
 from rollbook.functions.dates import known_before
 from rollbook.operators.joins import union_all
 from rollbook.operators.layout import apply_layout, schema_of
@@ -102,11 +101,8 @@ def _changed_students(tables: Tables, rules: Rules, census_date: date) -> DataFr
     known = known_before("activity_date", census_date)
     histories = [fact for fact in whole.facts if fact.table in record.HISTORY_TABLES]
     earlier = [fact.among(known, f"earlier_{fact.name}") for fact in histories]
-    fields = F.struct(*named(whole.fields))
 
-    def with_fields(facts: DataFrame, name: str) -> DataFrame:
-        return whole.labelled(facts, tables).select(*facts.columns, fields.alias(name))
-
-    now = with_fields(student_facts(tables, [*whole.facts, *earlier]), "new")
+    now = whole.add_as_struct(student_facts(tables, [*whole.facts, *earlier]), tables, "new")
     rewound = now.withColumns({fact.name: F.col(f"earlier_{fact.name}") for fact in histories})
-    return with_fields(rewound, "old").where("old != new").select(PERSON, "old", "new")
+    both = whole.add_as_struct(rewound, tables, "old")
+    return both.where("old != new").select(PERSON, "old", "new")

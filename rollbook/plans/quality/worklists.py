@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.functions.codes import classify, or_default
-from rollbook.functions.columns import named
 from rollbook.operators.facts import Fact, row_count
 from rollbook.operators.reshape import differences
 from rollbook.plans import coding, picks
@@ -68,8 +67,8 @@ def miskeyed_code_impact(
     }
 
     def records(origin: Tables, name: str) -> DataFrame:
-        gathered = whole.labelled(student_facts(origin, whole.facts), origin)
-        return gathered.select(PERSON, F.struct(*named(whole.fields)).alias(name))
+        gathered = student_facts(origin, whole.facts)
+        return whole.add_as_struct(gathered, origin, name).select(PERSON, name)
 
     repaired = records(Tables(spark, bindings(source) | tidied), "repaired")
     both = records(tables, "submitted").join(repaired, PERSON).where("submitted != repaired")

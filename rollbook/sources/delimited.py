@@ -1,7 +1,7 @@
 """The comma-separated format in which records are submitted.
 
-There is no header. Null is an empty field. A field is quoted only if it holds a comma, a double
-quote or a line break; quotes inside it are doubled, and a backslash is an ordinary character.
+Null is an empty field. A field is quoted only if it holds a comma, a double quote or a line break;
+quotes inside it are doubled, and a backslash is an ordinary character. A submission has no header.
 """
 
 from __future__ import annotations
@@ -18,10 +18,15 @@ from rollbook.storage import replacing
 # A file with line breaks inside its fields cannot be split, so one task must be able to read it.
 RECORDS_PER_FILE = 1_000_000
 
-_READ_OPTIONS = {
-    "escape": '"',
-    "multiLine": "true",
-    "lineSep": "\n",
+_DIALECT = {"escape": '"', "charToEscapeQuoteEscaping": '"', "lineSep": "\n"}
+_WRITE_OPTIONS = _DIALECT | {
+    "emptyValue": "",
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+    "maxRecordsPerFile": RECORDS_PER_FILE,
+}
+_READ_OPTIONS = _DIALECT | {
+    "multiLine": True,
     "mode": "FAILFAST",
     "unescapedQuoteHandling": "RAISE_ERROR",
 }
@@ -36,28 +41,31 @@ def encode_record(schema: StructType) -> Column:
     return F.expr(f"concat_ws(',', {', '.join(map(_encode_field, schema))})")
 
 
-def read_records(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+def read_records(
+    spark: SparkSession, path: str, schema: StructType, header: bool = False
+) -> DataFrame:
     """Parse a folder of records. A malformed record fails the job that reads it."""
-    return spark.read.schema(schema).options(**_READ_OPTIONS).csv(path)
+    return spark.read.schema(schema).options(**_READ_OPTIONS, header=header).csv(path)
 
 
-def write_records(rows: DataFrame, path: str, order_by: Sequence[str] = ()) -> int:
+def write_records(
+    rows: DataFrame, path: str, header: bool = False, order_by: Sequence[str] = ()
+) -> int:
     """Write the rows as records in place of any earlier output, and return their number.
 
     The files are parsed again before this returns. They must give the same number of records,
     and the same checksum over all fields, as the rows had on their way out.
     """
-    record = encode_record(rows.schema).alias("record")
     summary = [
         F.count("*").alias("records"),
-        F.sum(F.xxhash64("record").cast("decimal(20,0)")).alias("checksum"),
+        F.sum(F.xxhash64("*").cast("decimal(20)")).alias("checksum"),
     ]
     sent = Observation()
-    lines = (rows.orderBy(*order_by) if order_by else rows).select(record).observe(sent, *summary)
-    replacing(lines, path).save(format="text", maxRecordsPerFile=RECORDS_PER_FILE)
+    outgoing = (rows.orderBy(*order_by) if order_by else rows).observe(sent, *summary)
+    replacing(outgoing, path).save(format="csv", header=header, **_WRITE_OPTIONS)
 
-    parsed = read_records(rows.sparkSession, path, rows.schema)
-    found, expected = parsed.select(record).agg(*summary).first(), sent.get
+    parsed = read_records(rows.sparkSession, path, rows.schema, header)
+    found, expected = parsed.agg(*summary).first(), sent.get
     if found.records != expected["records"]:
         raise SubmissionError(f"{path} holds {found.records} records, not {expected['records']}")
     if found.checksum != expected["checksum"]:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +17,8 @@ from rollbook.operators.joins import attach
 _BATCH, _SNAPSHOT, _MARKER = "batch", "snapshot", "_APPLIED"
 _WRITTEN_IN = "_written_in"
 
+Condenser = Callable[[DataFrame], DataFrame]
+
 
 @dataclass(frozen=True)
 class StoredTable:
@@ -31,6 +33,7 @@ class StoredTable:
         key: The columns, never null, by which a batch's rows replace earlier ones. Several rows
             may share a key; they are replaced together. Without a key, batches are appended.
         snapshot_every: After how many batches a snapshot is taken.
+        condense: Merges the rows of a snapshot, for a table whose readers merge them anyway.
     """
 
     spark: SparkSession
@@ -38,6 +41,7 @@ class StoredTable:
     schema: StructType
     key: Sequence[str] = ()
     snapshot_every: int = 16
+    condense: Condenser | None = None
 
     def batches(self) -> list[int]:
         """The numbers of the batches that have been applied, in order."""
@@ -52,7 +56,8 @@ class StoredTable:
             raise ValueError(f"batch {batch} is out of order for {self.path}, which has {applied}")
         self._write(rows, _BATCH, batch)
         if len(self._folders()) > self.snapshot_every:
-            self._write(self.read(), _SNAPSHOT, batch)
+            whole = self.read()
+            self._write(self.condense(whole) if self.condense else whole, _SNAPSHOT, batch)
         return True
 
     def read(self, before: int | None = None) -> DataFrame:
@@ -66,10 +71,6 @@ class StoredTable:
             rows = rows.where(f"_newest IS NULL OR _newest = {_WRITTEN_IN}")
         return rows.drop(_WRITTEN_IN, "_newest")
 
-    def versions(self, before: int | None = None) -> DataFrame:
-        """What :meth:`read` gives and possibly rows that were since replaced; needs no join."""
-        return self._scan(*self._folders(before)).drop(_WRITTEN_IN)
-
     def changes(self, batch: int) -> DataFrame:
         """The rows that one batch brought."""
         return self._scan(self._folder(_BATCH, batch)).drop(_WRITTEN_IN)
@@ -87,8 +88,7 @@ class StoredTable:
         return f"{self.path}/{kind}-{number}"
 
     def _finished(self, kind: str, before: int | None = None) -> list[int]:
-        pattern = f"{storage.literal_pattern(self.path)}/{kind}-*/{_MARKER}"
-        markers = storage.find(self.spark, pattern)
+        markers = storage.find(self.spark, self.path, f"{kind}-*/{_MARKER}")
         numbers = sorted(int(re.search(rf"(\d+)/{_MARKER}$", marker)[1]) for marker in markers)
         return [number for number in numbers if before is None or number < before]
 

@@ -17,7 +17,7 @@ from pyspark.sql.types import StructField, StructType
 
 from rollbook.functions.columns import quoted
 from rollbook.sources.schemas import SCHEMAS, text_columns
-from rollbook.storage import runs_locally
+from rollbook.storage import is_file, runs_locally
 
 # A backlog is worked off in batches of this many files, so that a stop loses little.
 FILES_PER_BATCH = 10_000
@@ -143,15 +143,19 @@ class Tables:
         location, binding = self.location(name), self._bindings[name]
         if isinstance(binding, DataFrame) and binding.isStreaming:
             return binding
-        reader = self.spark.readStream.option("maxFilesPerTrigger", FILES_PER_BATCH)
-        reader = reader.options(**location.options)
+        reader = self.spark.readStream.options(**location.options)
         if location.table:
             return reader.table(location.table)
         if not location.path:
             raise SourceError(f"the table {name} has no location at which rows can arrive")
-        # The file source takes a folder or a pattern. As a pattern, the path may be one file too.
-        parent, slash, last = location.path.rstrip("/").rpartition("/")
-        return reader.load(f"{parent}{slash}{{{last}}}", location.format, self._feed_schema(name))
+        if not any(option.lower().endswith("pertrigger") for option in location.options):
+            reader = reader.option("maxFilesPerTrigger", FILES_PER_BATCH)
+        path = location.path
+        if is_file(self.spark, path):
+            # The file source takes only a folder or a pattern, so the file is given as a pattern.
+            parent, slash, file = path.rpartition("/")
+            path = f"{parent}{slash}{{{file}}}"
+        return reader.load(path, location.format, self._feed_schema(name))
 
     def _feed_schema(self, name: str) -> StructType:
         """The declared schema under the stored names, once the files so far are seen to fit it."""

@@ -46,8 +46,8 @@ def replacing(rows: DataFrame, folder: str) -> DataFrameWriter:
     spark = rows.sparkSession
     parent, slash, name = folder.rstrip("/").rpartition("/")
     claim = f"{parent}{slash}_{name}.rollbook"
-    if not find(spark, literal_pattern(claim)):
-        if find(spark, literal_pattern(folder)):
+    if not exists(spark, claim):
+        if exists(spark, folder):
             raise FileExistsError(f"{folder} was not written by rollbook, so it is not replaced")
         touch(spark, claim)
     return rows.write.mode("overwrite").option("path", folder)
@@ -59,14 +59,22 @@ def qualified(spark: SparkSession, location: str) -> str:
     return file_system.makeQualified(path).toString()
 
 
-def literal_pattern(path: str) -> str:
-    """A glob pattern that matches this path only."""
-    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
+def exists(spark: SparkSession, location: str) -> bool:
+    """Whether there is a file or folder at the location."""
+    file_system, path = _locate(spark, location)
+    return file_system.exists(path)
+
+
+def is_file(spark: SparkSession, location: str) -> bool:
+    """Whether there is a file at the location."""
+    file_system, path = _locate(spark, location)
+    return file_system.isFile(path)
 
 
-def find(spark: SparkSession, pattern: str) -> list[str]:
-    """The paths that match a glob pattern."""
-    file_system, path = _locate(spark, pattern)
+def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The paths inside a folder that match a glob pattern."""
+    literal_folder = re.sub(r"([\\*?\[\]{}])", r"\\\1", folder)
+    file_system, path = _locate(spark, f"{literal_folder}/{pattern}")
     return [status.getPath().toString() for status in file_system.globStatus(path) or ()]
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.sources.stored_table import StoredTable
-from rollbook.storage import runs_locally
+from rollbook.storage import exists, runs_locally
 
 # A row for every key does not fit the executors' heaps, where Spark keeps state by default.
 STATE_ON_DISK = {
@@ -20,12 +20,21 @@ STATE_ON_DISK = {
 }
 
 
+def table_path(output: str) -> str:
+    """Where a stream with this output folder keeps its stored table."""
+    return f"{output}/table"
+
+
 def drain(changes: DataFrame, output: str, store: Callable[[DataFrame, int], bool]) -> None:
     """Pass the changed rows of each batch to ``store``, until all that has arrived is done.
 
     After a stop Spark offers the last batch again under the same number. ``store`` returns false
     for a batch that it did not read because it had it already.
     """
+    spark, checkpoint = changes.sparkSession, f"{output}/checkpoint"
+    if exists(spark, table_path(output)) and not exists(spark, checkpoint):
+        # Batch numbers would start again, and new rows would pass for ones already stored.
+        raise FileExistsError(f"{output} has a table but no checkpoint; choose a new output")
 
     def store_batch(batch: DataFrame, number: int) -> None:
         if not store(batch, number):
@@ -33,15 +42,15 @@ def drain(changes: DataFrame, output: str, store: Callable[[DataFrame, int], boo
             batch.write.format("noop").mode("append").save()
 
     writer = changes.writeStream.outputMode("update").foreachBatch(store_batch)
-    writer = writer.option("checkpointLocation", f"{output}/checkpoint")
-    with _state_settings(changes.sparkSession):
+    writer = writer.option("checkpointLocation", checkpoint)
+    with _state_settings(spark):
         query = writer.trigger(availableNow=True).start()
     query.awaitTermination()
 
 
 def keep_current(changes: DataFrame, output: str, key: Sequence[str] = ()) -> DataFrame:
     """Upsert a stream's rows by key, or else append them, and return the stored table."""
-    table = StoredTable(changes.sparkSession, f"{output}/table", changes.schema, key)
+    table = StoredTable(changes.sparkSession, table_path(output), changes.schema, key)
     drain(changes, output, table.apply)
     return table.read()
 

@@ -14,7 +14,7 @@ from rollbook.sources.schemas import PERSON
 from rollbook.sources.stored_table import StoredTable
 from rollbook.sources.tables import Source, Tables
 from rollbook.storage import work_folder
-from rollbook.streaming.runner import drain, first_arrivals, keep_current
+from rollbook.streaming.runner import drain, first_arrivals, keep_current, table_path
 
 # A posting is late if it is made more than this long after it counts.
 LATE_AFTER = "INTERVAL 168 HOURS"
@@ -47,7 +47,7 @@ def stream_exemption_daily_totals(
         "amount",
         f"activity_date > effective_date + {LATE_AFTER} AS is_late",
     )
-    days = StoredTable(spark, f"{output}/table", _daily_totals(postings).schema, ["effective_day"])
+    days = StoredTable(spark, table_path(output), _daily_totals(postings).schema, ["effective_day"])
 
     def store(new_postings: DataFrame, batch: int) -> bool:
         return days.apply(_added_to(days.read(), _daily_totals(new_postings)), batch)
@@ -90,7 +90,7 @@ def stream_certified_exemptions(
     ]
     arrivals = first_arrivals(union_all(sides).where("term_code IS NOT NULL"))
     seen = StoredTable(spark, f"{output}/seen", arrivals.schema)
-    matches = StoredTable(spark, f"{output}/table", _match(arrivals, arrivals).schema)
+    matches = StoredTable(spark, table_path(output), _match(arrivals, arrivals).schema)
 
     def store(rows: DataFrame, batch: int) -> bool:
         was_read = seen.apply(rows, batch)

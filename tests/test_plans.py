@@ -8,6 +8,8 @@ from rollbook.jobs import GROUPS, JOBS
 from rollbook.operators import joins
 from rollbook.operators.ranking import GROUP_LIMIT_SETTING
 from rollbook.plans.extract.record import build_extract
+from rollbook.plans.linkage import identifiers
+from rollbook.sources.tables import Tables
 from tests.support import assert_same_as_sql, plan_of
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -37,6 +39,11 @@ def test_no_plan_needs_python_a_cross_join_or_a_broadcast(spark, settings, messy
         assert not unwanted, job.__name__
 
 
+def test_the_holders_of_a_filler_are_cut_short_before_they_meet(spark, sample):
+    shared = identifiers.shared_values(identifiers.mailboxes(Tables(spark, sample)), 10)
+    assert re.search(r"WindowGroupLimit .* 11, Partial", plan_of(shared))
+
+
 def test_a_hot_key_is_split_even_between_two_aggregations(spark, settings):
     settings(NO_BROADCASTS)
     settings(

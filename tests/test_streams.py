@@ -79,3 +79,16 @@ def test_state_is_kept_on_disk_on_a_cluster(spark, messy, tmp_path, monkeypatch)
     assert_same_as_sql(result, "stream_latest_addresses", messy)
     assert any((tmp_path / "checkpoint" / "state").rglob("*.changelog"))
     assert not any(spark.conf.get(name, None) for name in runner.STATE_ON_DISK)
+
+
+def test_a_feed_may_be_partitioned_into_folders(spark, messy, tmp_path):
+    feed = str(tmp_path / "feed")
+    spark.read.parquet(f"{messy}/addresses.parquet").write.partitionBy("addr_type").parquet(feed)
+    result = stream_latest_addresses(spark, {"addresses": feed})
+    assert_same_as_sql(result, "stream_latest_addresses", messy)
+
+
+def test_a_table_without_its_checkpoint_is_refused(spark, messy, tmp_path):
+    (tmp_path / "table").mkdir()
+    with pytest.raises(FileExistsError, match="no checkpoint"):
+        stream_latest_addresses(spark, messy, output=str(tmp_path))

@@ -3,19 +3,20 @@
 import csv
 from collections import Counter
 from datetime import date
+from itertools import product
 from pathlib import Path
 
 import pytest
 
 from rollbook.plans.extract import submission
 from rollbook.sources import delimited
-from rollbook.sources.delimited import SubmissionError, read_records, write_records
+from rollbook.sources.delimited import SubmissionError, encode_record, read_records, write_records
 from rollbook.sql import sql_for
 from tests.support import bag, frame, run_sql
 
 # Text that is made up to be hard on the format.
-AWKWARD = ["00501", " padded ", "a,b", '"', 'a"b', '""', "x\ny", "x\r\ny", "\r", "\\", '\\",']
-AWKWARD += ["NULL", "#note", "\t", "\\N", "𠮷", "﻿mark", "nul\0", "long" * 5000]
+AWKWARD = ["00501", "NULL", "\\N", "𠮷", "﻿mark", "long" * 5000]
+AWKWARD += ["".join(text) for n in (1, 2, 3) for text in product(' ,"\r\n\\#\t\0a', repeat=n)]
 
 
 def parsed(folder):
@@ -43,6 +44,16 @@ def test_awkward_text_survives_a_round_trip(spark, tmp_path):
     assert bag(read_records(spark, folder, rows.schema)) == bag(rows)
     assert parsed(folder) == [(str(n), text or "", text or "") for n, text in enumerate(texts)]
 
+    written = b"".join(file.read_bytes() for file in sorted(Path(folder).glob("part-*.csv")))
+    records = rows.select(encode_record(rows.schema)).collect()
+    assert written.decode() == "".join(f"{record}\n" for (record,) in records)
+
+
+def test_a_header_is_written_on_request(spark, tmp_path):
+    folder = str(tmp_path / "records")
+    assert write_records(frame(spark, n=[1], text=["a"]).coalesce(1), folder, header=True) == 1
+    assert parsed(folder) == [("n", "text"), ("1", "a")]
+
 
 @pytest.mark.parametrize("line", ["1,a,surplus", "1", "one,a", '1,"a"b"'])
 def test_a_malformed_record_fails_the_read(spark, tmp_path, line):
