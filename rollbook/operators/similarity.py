@@ -48,7 +48,8 @@ def near_pairs(members: DataFrame, max_edits: int) -> DataFrame:
 
 def _near_texts(texts: DataFrame, max_edits: int) -> DataFrame:
     """The pairs of different texts that match."""
-    signed = _signatures(texts, max_edits)
+    # Spark's size estimate does not count the variants, so it must not choose a broadcast.
+    signed = _signatures(texts, max_edits).hint("merge")
     left = signed.withColumnsRenamed({"text": "text_a", "slices": "slices_a"})
     right = signed.withColumnsRenamed({"text": "text_b", "slices": "slices_b"})
     return (

@@ -55,10 +55,13 @@ class StoredExtract:
 
         In a delivery, the tables with an ``activity_date`` hold only the new rows. The other
         three are whole; a change in them reaches a student's record when it is next replaced.
-        Deliveries must come in the order of their numbers.
+        Deliveries are numbered from 0, and none may be left out.
         """
-        if number in self.deliveries():
+        applied = self.deliveries()
+        if number in applied:
             return
+        if number != len(applied):
+            raise ValueError(f"delivery {len(applied)} has to be applied before delivery {number}")
         tables = Tables(self._spark, delivery)
         facts = [students.sampled(), *self._section.facts]
         facts += [Fact(LAST_DELIVERY, table, F.lit(number)) for table in DELIVERED_TABLES]

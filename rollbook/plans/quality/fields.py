@@ -61,6 +61,7 @@ def extract_code_frequencies(
     fields = student_fields(Tables(spark, source), coded, "current_names")
     values = fields.unpivot("current_names", CODED_FIELDS, "field", "code")
     counts = values.groupBy("field", "code").agg(F.sum("current_names").alias("records"))
+    # A field has a handful of codes, or one for each year, so its window stays small.
     all_records = F.sum("records").over(Window.partitionBy("field"))
     return counts.select(
         "field",

@@ -18,7 +18,12 @@ from rollbook.storage import replacing
 # A file with line breaks inside its fields cannot be split, so one task must be able to read it.
 RECORDS_PER_FILE = 1_000_000
 
-_DIALECT = {"escape": '"', "charToEscapeQuoteEscaping": '"', "lineSep": "\n"}
+_DIALECT = {
+    "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
+    "lineSep": "\n",
+    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
+}
 _WRITE_OPTIONS = _DIALECT | {
     "emptyValue": "",
     "ignoreLeadingWhiteSpace": False,

@@ -1,6 +1,7 @@
 """Stored tables and the stored extract: repeats, stops and snapshots."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from rollbook import storage
 from rollbook.plans.extract.incremental import DELIVERED_TABLES, StoredExtract
@@ -55,6 +56,17 @@ def test_snapshots_shorten_reads_and_change_nothing(spark, table, key):
         assert len({file.rsplit("/", 1)[0] for file in stored.read().inputFiles()}) <= 3
 
 
+def test_a_snapshot_can_merge_appended_rows(spark, table):
+    def greatest(appended):
+        return appended.groupBy("key").agg(F.max("value").alias("value"))
+
+    stored = table(snapshot_every=2, condense=greatest)
+    for batch, value in enumerate("acb"):
+        stored.apply(rows(spark, (1, value)), batch)
+    assert bag(stored.read()) == bag([(1, "c")])
+    assert bag(stored.changes(2)) == bag([(1, "b")])
+
+
 def test_the_stored_extract_is_right_after_every_delivery(spark, tmp_path):
     tables = messy_rows(seed=2)
 
@@ -74,7 +86,8 @@ def test_the_stored_extract_is_right_after_every_delivery(spark, tmp_path):
         if number == 1:
             with stopping_before(storage, "touch", "records/batch-1"):
                 reopened().apply(number, delivery)
-            assert reopened().deliveries() == [0]
+            with pytest.raises(ValueError, match="delivery 1 has to be applied before"):
+                reopened().apply(2, delivery)
         reopened().apply(number, delivery)
         reopened().apply(number, delivery)
 
