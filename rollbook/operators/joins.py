@@ -7,8 +7,9 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollbook.functions.codes import or_default
+from rollbook.functions.codes import or_default, recode
 from rollbook.functions.columns import quoted
+from rollbook.operators.skew import bucket_of, crowded_buckets, estimated_bytes
 
 # At most this many keys are broadcast: about 100 MB as a hash table of longs.
 MAX_BROADCAST_KEYS = 3_000_000
@@ -38,24 +39,39 @@ def attach(rows: DataFrame, side: DataFrame, on: Sequence[str], how: str = "left
     relies on the join's partitioning. Joining on a hash of the key as well guarantees both: no
     neighbouring step is partitioned that way.
     """
-    _refuse_clashes(rows, side, on)
     spread = ["*", f"hash({', '.join(map(quoted, on))}) AS _spread"]
-    joined = rows.selectExpr(*spread).join(side.selectExpr(*spread), [*on, "_spread"], how)
-    columns = dict.fromkeys([*rows.columns, *joined.columns])
-    return joined.selectExpr(*(quoted(column) for column in columns if column != "_spread"))
+    joined = _join(rows.selectExpr(*spread), side.selectExpr(*spread), ["_spread", *on], how)
+    return joined.drop("_spread")
+
+
+def salted_join(
+    rows: DataFrame, side: DataFrame, on: Sequence[str], how: str = "left"
+) -> DataFrame:
+    """Like :func:`attach`, for rows that come straight from files and may be copies of each other.
+
+    Spark judges skew by bytes, and copies compress to almost none. So the keys are counted first.
+    A hot key's rows are then salted by their input partition, and its side is repeated for each
+    salt. Without a hot key this is a plain join, which can reuse the side's partitioning.
+    """
+    crowded = crowded_buckets(rows, on)
+    if not crowded:
+        return _join(rows, side, on, how)
+    pieces = or_default(recode(bucket_of(on), crowded), 1)
+    salted = rows.withColumn("_salt", F.spark_partition_id() % pieces)
+    repeated = side.withColumn("_salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
+    return attach(salted, repeated, [*on, "_salt"], how).drop("_salt")
 
 
 def enrich(spine: DataFrame, sides: Iterable[DataFrame], key: str) -> DataFrame:
     """Left-join frames that all have at most one row per key, reusing one partitioning."""
     for side in sides:
-        _refuse_clashes(spine, side, [key])
-        spine = spine.join(side, key, "left")
+        spine = _join(spine, side, [key], "left")
     return spine
 
 
 def restrict(rows: DataFrame, members: DataFrame, key: str) -> DataFrame:
     """The rows whose key occurs among the members, however often it does."""
-    return attach(rows, members.select(key).distinct(), [key], "left_semi")
+    return salted_join(rows, members.select(key).distinct(), [key], "left_semi")
 
 
 def narrow(rows: DataFrame, members: DataFrame, key: str) -> DataFrame:
@@ -64,7 +80,7 @@ def narrow(rows: DataFrame, members: DataFrame, key: str) -> DataFrame:
     This only saves work. With too many members all rows are returned, so the caller still has
     to test membership after its own shuffle.
     """
-    if _estimated_bytes(rows) < MIN_NARROWED_BYTES or members.count() > MAX_BROADCAST_KEYS:
+    if estimated_bytes(rows) < MIN_NARROWED_BYTES or members.count() > MAX_BROADCAST_KEYS:
         return rows
     return rows.join(F.broadcast(members.select(key)), key, "left_semi")
 
@@ -72,7 +88,7 @@ def narrow(rows: DataFrame, members: DataFrame, key: str) -> DataFrame:
 def flag_members(rows: DataFrame, members: DataFrame, key: str, name: str) -> DataFrame:
     """Add a column that is 1 if the key occurs among the members, otherwise 0."""
     flagged = members.select(key).distinct().withColumn(name, F.lit(1))
-    return attach(rows, flagged, [key]).withColumn(name, or_default(name, 0))
+    return salted_join(rows, flagged, [key]).withColumn(name, or_default(name, 0))
 
 
 def crosswalk(
@@ -80,15 +96,13 @@ def crosswalk(
 ) -> DataFrame:
     """Add the id from the key's first entry in the mapping, even if that id is null."""
     first = mapping.groupBy(key).agg(F.min_by(other_id, position).alias(other_id))
-    return attach(rows, first, [key])
+    return salted_join(rows, first, [key])
 
 
-def _refuse_clashes(left: DataFrame, right: DataFrame, on: Sequence[str]) -> None:
-    shared = {c.lower() for c in left.columns} & {c.lower() for c in right.columns}
+def _join(rows: DataFrame, side: DataFrame, on: Sequence[str], how: str) -> DataFrame:
+    """A join that leaves the columns of ``rows`` in their order and refuses clashing names."""
+    shared = {c.lower() for c in rows.columns} & {c.lower() for c in side.columns}
     if clashes := sorted(shared - {c.lower() for c in on}):
         raise ValueError(f"both sides of the join have the columns {', '.join(clashes)}")
-
-
-def _estimated_bytes(rows: DataFrame) -> int:
-    """Spark's estimate from the sizes of the files, which takes no job."""
-    return int(str(rows._jdf.queryExecution().analyzed().stats().sizeInBytes()))
+    joined = rows.join(side, list(on), how)
+    return joined.selectExpr(*map(quoted, dict.fromkeys([*rows.columns, *joined.columns])))

@@ -6,21 +6,15 @@ those through a range-partitioned sort that spreads one group over many tasks.
 
 from __future__ import annotations
 
-import statistics
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rollbook.operators.joins import attach
+from rollbook.operators.skew import bucket_of, crowded_buckets
 from rollbook.storage import materialize
 
-# The session setting for how many rows one group may bring to a task, and its default.
-GROUP_LIMIT_SETTING = "spark.rollbook.maxGroupRows"
-DEFAULT_GROUP_LIMIT = 200_000
-
-_BUCKETS = 1024
-
 
 def number_rows(
     rows: DataFrame, key: Sequence[str], order: Sequence[Column], name: str
@@ -53,19 +47,12 @@ def with_previous(
 
 
 def _split_crowded(rows: DataFrame, key: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
-    """The rows of ordinary groups, and those of crowded groups if there are any.
-
-    Rows are counted in a fixed number of hash buckets, so the count shuffles next to nothing.
-    A crowded group lifts its bucket above the others; the few groups beside it go along.
-    """
-    limit = int(rows.sparkSession.conf.get(GROUP_LIMIT_SETTING, str(DEFAULT_GROUP_LIMIT)))
-    bucket = F.pmod(F.xxhash64(*key), F.lit(_BUCKETS))
-    sizes = dict(rows.groupBy(bucket).count().collect())
-    usual = statistics.median(sizes.get(number, 0) for number in range(_BUCKETS))
-    crowded = [number for number, size in sizes.items() if size > usual + limit]
-    if not crowded:
+    """The rows of ordinary groups, and those of crowded groups if there are any."""
+    buckets = crowded_buckets(rows, key)
+    if not buckets:
         return rows, None
-    return rows.where(~bucket.isin(crowded)), rows.where(bucket.isin(crowded))
+    is_crowded = bucket_of(key).isin(*buckets)
+    return rows.where(~is_crowded), rows.where(is_crowded)
 
 
 def _number_across_tasks(
@@ -73,7 +60,10 @@ def _number_across_tasks(
 ) -> DataFrame:
     """Sort globally, then add to each row's place in its task the group's rows in earlier tasks."""
     # Sorting by the input partition last lets even identical rows be cut into several ranges.
-    ordered = rows.withColumn("_origin", F.spark_partition_id()).orderBy(*key, *order, "_origin")
+    # A fixed number of ranges keeps Spark from merging those again because they compress well.
+    tagged, by = rows.withColumn("_origin", F.spark_partition_id()), [*key, *order, "_origin"]
+    ranges = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ordered = tagged.repartitionByRange(ranges, *by).sortWithinPartitions(*by)
     run = F.struct(F.struct(*key).alias("group"), F.spark_partition_id().alias("task"))
     positions = {"_run": run, "_position": F.monotonically_increasing_id()}
     # Spark draws the range bounds anew for every job, so the positions have to be stored.
@@ -82,5 +72,7 @@ def _number_across_tasks(
     runs = placed.groupBy("_run").agg(F.count("*").alias("size"), F.min("_position").alias("start"))
     through_run = F.sum("size").over(Window.partitionBy("_run.group").orderBy("_run.task"))
     shift = through_run - F.col("size") - F.col("start") + 1
-    shifted = attach(placed, runs.select("_run", shift.alias("_shift")), ["_run"])
+    # Once stored, the shifts have a known size, so Spark can broadcast them if they are few.
+    shifts = materialize(runs.select("_run", shift.alias("_shift")), "shifts")
+    shifted = attach(placed, shifts, ["_run"])
     return shifted.select(*rows.columns, (F.col("_position") + F.col("_shift")).alias(name))

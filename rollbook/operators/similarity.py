@@ -53,7 +53,7 @@ def _near_texts(texts: DataFrame, max_edits: int) -> DataFrame:
     left = signed.withColumnsRenamed({"text": "text_a", "slices": "slices_a"})
     right = signed.withColumnsRenamed({"text": "text_b", "slices": "slices_b"})
     return (
-        left.join(right, ["block", "signature"])
+        left.join(right, ["signature", "block"])
         .where("text_a < text_b")
         .withColumn("edits", F.levenshtein("text_a", "text_b", max_edits))
         .where("edits > 0")
@@ -69,12 +69,14 @@ def _signatures(texts: DataFrame, max_edits: int) -> DataFrame:
     bands = f"length(text) div {_LENGTH_BAND}, (length(text) + {max_edits}) div {_LENGTH_BAND}"
     banded = texts.selectExpr("*", f"explode(sequence({bands})) AS band")
     sizes = banded.groupBy("block", "band").count().where("count > 1")
-    variants = attach(banded, sizes, ["block", "band"], "inner").selectExpr(
-        "*", f"if(count > {DIRECT_LIMIT}, text, '') AS variant", "1 AS start"
-    )
+    # Making variants is the costly step, so the texts of one block are spread out for it.
+    sized = attach(banded, sizes, ["block", "band"], "inner").repartition("block", "text")
+    variant = f"if(count > {DIRECT_LIMIT}, text, '') AS variant"
+    variants = sized.selectExpr("*", variant, "1 AS start")
     for _ in range(max_edits):
         variants = _delete_at_most_one(variants)
-    return variants.selectExpr("block", "xxhash64(band, variant) AS signature", "text", "slices")
+    signature = "xxhash64(block, band, variant) AS signature"
+    return variants.selectExpr(signature, "block", "text", "slices")
 
 
 def _delete_at_most_one(variants: DataFrame) -> DataFrame:

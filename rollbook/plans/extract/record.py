@@ -11,7 +11,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from rollbook.functions.dates import known_before
-from rollbook.operators.joins import attach
+from rollbook.operators.joins import salted_join
 from rollbook.operators.layout import apply_layout
 from rollbook.plans import students
 from rollbook.plans.extract import sections
@@ -71,7 +71,7 @@ def name_fields(tables: Tables) -> DataFrame:
 
 def with_names(per_person: DataFrame, names: DataFrame) -> DataFrame:
     """Repeat each person's row for each of their names, identical ones included."""
-    return attach(names, per_person, [PERSON], "inner")
+    return salted_join(names, per_person, [PERSON], "inner")
 
 
 def encoded(extract: DataFrame, *extra: str) -> DataFrame:

@@ -96,7 +96,7 @@ def _similar_names(members: DataFrame) -> DataFrame:
     stands for that name. So any number of namesakes gives a linear number of pairs.
     """
     name = ["block", "first_name", "last_name"]
-    members = members.select(PERSON, *name).dropna()
+    members = materialize(members.select(PERSON, *name).dropna(), "members")
     leaders = materialize(members.groupBy(*name).agg(F.min(PERSON).alias("member")), "leaders")
     same = attach(members, leaders, name, "inner").selectExpr("member AS a", f"{PERSON} AS b")
     return union_all([same.where("a != b"), namesakes(leaders, MAX_NAME_EDITS).select("a", "b")])

@@ -9,7 +9,6 @@ from rollbook.functions.codes import classify, or_default
 from rollbook.functions.text import folded
 from rollbook.operators.facts import Fact
 from rollbook.operators.history import Recency, latest_by_type
-from rollbook.operators.joins import restrict
 from rollbook.operators.ranking import number_rows, with_previous
 from rollbook.operators.reshape import as_rows
 from rollbook.plans import picks
@@ -133,4 +132,4 @@ def former_names(spark: SparkSession, source: Source) -> DataFrame:
     renamed = persons.where("has_current_name AND former_surnames > 0").selectExpr(
         PERSON, "latest.last_name AS former_last_name", "latest.activity_date", "former_surnames"
     )
-    return restrict(renamed, tables.read("study_cohort"), PERSON)
+    return renamed.join(tables.raw("study_cohort").select(PERSON).distinct(), PERSON, "left_semi")

@@ -5,7 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from rollbook.operators.history import Recency, latest
-from rollbook.operators.joins import attach, crosswalk, enrich, flag_members, restrict, union_keys
+from rollbook.operators.joins import (
+    crosswalk,
+    enrich,
+    flag_members,
+    restrict,
+    salted_join,
+    union_keys,
+)
 from rollbook.plans import coding, picks
 from rollbook.plans.students import student_facts
 from rollbook.rules import DEFAULT_RULES, Rules
@@ -16,7 +23,7 @@ from rollbook.sources.tables import Source, Tables
 def names_with_biography(spark: SparkSession, source: Source) -> DataFrame:
     """Put the biographical record beside each name row; nulls for a person who has none."""
     tables = Tables(spark, source)
-    return attach(tables.read("person_names"), tables.read("person_bio"), [PERSON])
+    return salted_join(tables.read("person_names"), tables.read("person_bio"), [PERSON])
 
 
 def picked_versions(spark: SparkSession, source: Source, rules: Rules = DEFAULT_RULES) -> DataFrame:

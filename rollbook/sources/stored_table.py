@@ -12,7 +12,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from rollbook import storage
 from rollbook.functions.columns import quoted
-from rollbook.operators.joins import attach
+from rollbook.operators.joins import salted_join
 
 _BATCH, _SNAPSHOT, _MARKER = "batch", "snapshot", "_APPLIED"
 _WRITTEN_IN = "_written_in"
@@ -67,7 +67,7 @@ class StoredTable:
         if self.key and len(folders) > 1:
             # The first folder is the large one. It is only probed for keys that changed later.
             changed = self._scan(*folders[1:]).groupBy(*self.key)
-            rows = attach(rows, changed.agg(F.max(_WRITTEN_IN).alias("_newest")), self.key)
+            rows = salted_join(rows, changed.agg(F.max(_WRITTEN_IN).alias("_newest")), self.key)
             rows = rows.where(f"_newest IS NULL OR _newest = {_WRITTEN_IN}")
         return rows.drop(_WRITTEN_IN, "_newest")
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.functions.money import total
-from rollbook.operators.joins import attach, union_all
+from rollbook.operators.joins import salted_join, union_all
 from rollbook.plans import coding
 from rollbook.plans.students import first_listing, student_facts
 from rollbook.rules import DEFAULT_RULES, Rules
@@ -90,7 +90,8 @@ def stream_certified_exemptions(
     ]
     arrivals = first_arrivals(union_all(sides).where("term_code IS NOT NULL"))
     seen = StoredTable(spark, f"{output}/seen", arrivals.schema)
-    matches = StoredTable(spark, table_path(output), _match(arrivals, arrivals).schema)
+    schema = arrivals.select("txn_id", "cert_code", PERSON, "term_code", "amount").schema
+    matches = StoredTable(spark, table_path(output), schema)
 
     def store(rows: DataFrame, batch: int) -> bool:
         was_read = seen.apply(rows, batch)
@@ -107,4 +108,4 @@ def _match(exemptions: DataFrame, certifications: DataFrame) -> DataFrame:
     term = [PERSON, "term_code"]
     granted = exemptions.where("txn_id IS NOT NULL").drop("cert_code")
     certified = certifications.where("cert_code IS NOT NULL").select(*term, "cert_code")
-    return attach(granted, certified, term, "inner").select("txn_id", "cert_code", *term, "amount")
+    return salted_join(granted, certified, term, "inner")

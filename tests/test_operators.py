@@ -11,7 +11,8 @@ from rollbook.functions.codes import whole_number
 from rollbook.functions.columns import fingerprint
 from rollbook.operators import components, joins, similarity
 from rollbook.operators.history import Recency, latest
-from rollbook.operators.ranking import GROUP_LIMIT_SETTING, number_rows, with_previous
+from rollbook.operators.ranking import number_rows, with_previous
+from rollbook.operators.skew import GROUP_LIMIT_SETTING
 from tests.support import bag, frame, plan_of
 
 
@@ -62,9 +63,16 @@ def test_members_are_broadcast_only_up_to_a_limit(spark, monkeypatch, limit, kep
 
 @pytest.fixture(params=[20, 10**6], ids=["crowded", "ordinary"])
 def group_limit(request, settings):
-    keep_partitions = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
     settings({GROUP_LIMIT_SETTING: request.param, "spark.sql.shuffle.partitions": 9})
-    settings(keep_partitions)
+
+
+@pytest.mark.usefixtures("group_limit")
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_salted_join_gives_the_rows_of_a_plain_one(spark, how):
+    keys = [1] * 400 + [2] * 90 + [None] * 200 + list(range(50))
+    rows = frame(spark, key=keys, value=[n % 3 for n in range(len(keys))]).repartition(6)
+    side = frame(spark, key=[1, 1, 3, 4, None], label=list("abcde"))
+    assert bag(joins.salted_join(rows, side, ["key"], how)) == bag(rows.join(side, "key", how))
 
 
 @pytest.mark.usefixtures("group_limit")

@@ -3,10 +3,12 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from rollbook.jobs import GROUPS, JOBS
 from rollbook.operators import joins
-from rollbook.operators.ranking import GROUP_LIMIT_SETTING
+from rollbook.operators.ranking import number_rows
+from rollbook.operators.skew import GROUP_LIMIT_SETTING
 from rollbook.plans.extract.record import build_extract
 from rollbook.plans.linkage import identifiers
 from rollbook.sources.tables import Tables
@@ -62,6 +64,31 @@ def test_a_hot_key_is_split_even_between_two_aggregations(spark, settings):
     assert "SortMergeJoin(skew=true)" in plan_of(joined)
 
 
+def largest_share(rows, task):
+    sizes = [size for _, size in rows.groupBy(task).count().collect()]
+    return max(sizes) / sum(sizes)
+
+
+@pytest.fixture
+def copies(spark, settings):
+    """Rows of which a third are identical, in a session that is set to notice that."""
+    settings(NO_BROADCASTS | {GROUP_LIMIT_SETTING: 500, "spark.sql.shuffle.partitions": 32})
+    settings({"spark.sql.adaptive.enabled": "false"})
+    return spark.range(48_000, numPartitions=16).selectExpr("if(id % 3 = 0, 0, id) AS key")
+
+
+def test_copies_are_joined_by_many_tasks(spark, copies):
+    joined = joins.salted_join(copies, spark.range(48_000).toDF("key"), ["key"], "inner")
+    assert largest_share(joined, F.spark_partition_id()) < 0.12
+
+
+def test_copies_are_numbered_by_many_tasks(spark, copies):
+    numbered = number_rows(copies, ["key"], [F.col("key")], "number")
+    assert largest_share(numbered.where("number > 0"), F.spark_partition_id()) < 0.12
+    sorted_copies = spark.read.parquet(*numbered.inputFiles())
+    assert largest_share(sorted_copies, F.input_file_name()) < 0.15
+
+
 @pytest.mark.parametrize(
     "name",
     [
@@ -75,6 +102,8 @@ def test_a_hot_key_is_split_even_between_two_aggregations(spark, settings):
         "household_clusters",
         "stream_exemption_daily_totals",
         "stream_veteran_roster",
+        "stream_certified_exemptions",
+        "sampled_ledger_rows",
     ],
 )
 def test_results_hold_on_the_paths_that_large_tables_take(
