@@ -11,7 +11,7 @@ from rollbook.jobs import GROUPS, JOBS
 from rollbook.rules import Rules
 from rollbook.session import build_session
 from rollbook.sources.delimited import SubmissionError
-from rollbook.sources.tables import SourceError, bindings_from_toml
+from rollbook.sources.tables import bindings_from_toml
 from rollbook.storage import replacing
 
 
@@ -28,13 +28,13 @@ def main(argv: Sequence[str] | None = None) -> None:
     except (OSError, ValueError) as error:
         parser.error(str(error))
 
-    result = f"{args.output.rstrip('/')}/result"
     try:
         rows = JOBS[args.job](build_session(args.cores), source, **options)
-        replacing(rows, result).save(format="parquet")
-    except (FileExistsError, SourceError, SubmissionError) as error:
+        if not args.no_result:
+            replacing(rows, f"{args.output.rstrip('/')}/result").save(format="parquet")
+    except (FileExistsError, SubmissionError, ValueError) as error:
         parser.exit(1, f"rollbook: {error}\n")
-    print(f"wrote {result}")
+    print(f"{args.job} is done; see {args.output}")
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -57,6 +57,11 @@ def _parser() -> argparse.ArgumentParser:
         metavar="NAME=VALUE",
         help="another parameter of the job, written as in TOML, such as census_date=2016-10-01",
     )
+    run.add_argument(
+        "--no-result",
+        action="store_true",
+        help="keep only the job's own files, as suits a stream that runs often",
+    )
     run.add_argument("--cores", type=int, help="run on this many local cores, not on a cluster")
     return parser
 
@@ -71,10 +76,13 @@ def _catalogue() -> str:
 
 def _job_options(args: argparse.Namespace) -> dict[str, object]:
     """The keyword arguments for the chosen job."""
-    accepted = inspect.signature(JOBS[args.job]).parameters.keys()
-    options = tomllib.loads("\n".join(args.set))
-    if unknown := options.keys() - (accepted - {"spark", "source", "rules", "output"}):
-        raise ValueError(f"{args.job} has no parameter {', '.join(sorted(unknown))}")
+    signature = inspect.signature(JOBS[args.job])
     rules = Rules.from_toml(args.rules) if args.rules else Rules()
     common = {"rules": rules, "output": args.output}
-    return options | {name: value for name, value in common.items() if name in accepted}
+    options = tomllib.loads("\n".join(args.set))
+    options |= {name: value for name, value in common.items() if name in signature.parameters}
+    try:
+        signature.bind("spark", "source", **options)
+    except TypeError as error:
+        raise ValueError(f"{args.job}: {error}") from error
+    return options

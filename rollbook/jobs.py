@@ -25,6 +25,7 @@ GROUPS: dict[str, list[Job]] = {
         submission.validated_submission,
         submission.extract_resubmission_changes,
         incremental.extract_incremental_upsert,
+        incremental.apply_delivery,
     ],
     "sections": [
         parts.study_id_crosswalk,

@@ -50,6 +50,10 @@ class StoredExtract:
         """The stored records."""
         return self._records.read()
 
+    def changes(self, number: int) -> DataFrame:
+        """The records that one delivery inserted or replaced."""
+        return self._records.changes(number)
+
     def apply(self, number: int, delivery: Source) -> None:
         """Replace the records of the students that a delivery touches, unless that is done.
 
@@ -92,6 +96,15 @@ class StoredExtract:
         return table
 
 
+def apply_delivery(
+    spark: SparkSession, source: Source, rules: Rules = DEFAULT_RULES, *, output: str, number: int
+) -> DataFrame:
+    """Merge one delivery of new rows into a stored extract, and return the records it changed."""
+    stored = StoredExtract(spark, output, rules)
+    stored.apply(number, source)
+    return stored.changes(number)
+
+
 def extract_incremental_upsert(
     spark: SparkSession,
     source: Source,

@@ -82,24 +82,28 @@ def _candidates(tables: Tables, profiles: DataFrame, rules: Rules) -> DataFrame:
     crowds = attach(holdings, shared.where("holders IS NULL"), IDENTIFIER, "left_semi")
     crowds = crowds.selectExpr(PERSON, "concat(kind, ':', value) AS block").distinct()
     birthdays = profiles.withColumn("block", F.col("birth_date"))
-    by_name = _similar_names(union_all([attach(crowds, profiles, [PERSON], "inner"), birthdays]))
+    blocks = union_all([attach(crowds, profiles, [PERSON], "inner"), birthdays])
+    by_name = _similar_names(blocks, rules.max_holders)
 
     pair = [F.least("a", "b").alias("person_a"), F.greatest("a", "b").alias("person_b")]
     flags = [F.max(F.col("kind") == kind).alias(kind) for kind in _CONTACTS]
     return union_all([by_value, by_name]).groupBy(*pair).agg(*flags)
 
 
-def _similar_names(members: DataFrame) -> DataFrame:
-    """The pairs ``a``, ``b`` that link all persons of one block whose names nearly agree.
+def _similar_names(members: DataFrame, max_holders: int) -> DataFrame:
+    """The pairs ``a``, ``b`` of one block whose names nearly agree.
 
-    Persons with the very same name are each paired with the smallest id among them, which then
-    stands for that name. So any number of namesakes gives a linear number of pairs.
+    If more than ``max_holders`` of a block have the very same name, each is paired with the
+    smallest id among them, which then stands for that name. So a crowd of copies is linked
+    completely, by a linear number of pairs.
     """
     name = ["block", "first_name", "last_name"]
-    members = materialize(members.select(PERSON, *name).dropna(), "members")
-    leaders = materialize(members.groupBy(*name).agg(F.min(PERSON).alias("member")), "leaders")
-    same = attach(members, leaders, name, "inner").selectExpr("member AS a", f"{PERSON} AS b")
-    return union_all([same.where("a != b"), namesakes(leaders, MAX_NAME_EDITS).select("a", "b")])
+    members = materialize(members.selectExpr(f"{PERSON} AS member", *name).dropna(), "members")
+    groups = members.groupBy(*name).agg(F.min("member").alias("leader"), F.count("*").alias("size"))
+    led = attach(members, groups.where(F.col("size") > max_holders), name)
+    followers = led.where("member != leader").selectExpr("leader AS a", "member AS b")
+    others = materialize(led.where("member = coalesce(leader, member)"), "names")
+    return union_all([followers, namesakes(others, MAX_NAME_EDITS).select("a", "b")])
 
 
 def _compare(pairs: DataFrame, profiles: DataFrame) -> DataFrame:

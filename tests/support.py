@@ -70,7 +70,7 @@ def assert_same_as_sql(result, job_name, folder):
     assert result.dtypes == types, f"{result.dtypes} instead of {types}"
     found, expected = bag(result), bag(rows)
     extra, lacking = list(found - expected)[:3], list(expected - found)[:3]
-    assert found == expected, f"unexpected rows {extra}, missing rows {lacking}"
+    assert found == expected, f"{folder}: unexpected rows {extra}, missing rows {lacking}"
 
 
 def plan_of(rows, mode="simple"):

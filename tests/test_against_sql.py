@@ -1,5 +1,7 @@
 """Every job with an exact result returns what its SQL does."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from rollbook.jobs import JOBS
@@ -9,11 +11,14 @@ from tests.support import assert_same_as_sql, run_sql
 STATED_IN_SQL = [name for name in JOBS if has_sql(name)]
 
 
-@pytest.mark.parametrize("tables", ["sample", "messy", "empty"])
 @pytest.mark.parametrize("name", STATED_IN_SQL)
-def test_job_matches_its_sql(spark, request, name, tables):
-    folder = request.getfixturevalue(tables)
-    assert_same_as_sql(JOBS[name](spark, folder), name, folder)
+def test_job_matches_its_sql(spark, sample, messy, empty, name):
+    def check(folder):
+        assert_same_as_sql(JOBS[name](spark, folder), name, folder)
+
+    # On tables this small the time goes into planning, which uses one core per job.
+    with ThreadPoolExecutor() as pool:
+        list(pool.map(check, [sample, messy, empty]))
 
 
 def test_the_messy_tables_give_every_job_something_to_find(messy):

@@ -6,8 +6,9 @@ import pytest
 
 from rollbook import Rules, cli
 from rollbook.jobs import JOBS
+from rollbook.plans.extract.incremental import StoredExtract
 from rollbook.plans.extract.record import extract_as_of
-from tests.support import bag
+from tests.support import assert_same_as_sql, bag
 
 
 @pytest.fixture(autouse=True)
@@ -39,13 +40,25 @@ def test_a_job_writes_its_own_files_to_the_output_folder(messy, tmp_path):
     assert any((tmp_path / "submission").glob("part-*"))
 
 
+def test_a_delivery_is_applied_without_a_copy_of_the_result(spark, messy, tmp_path):
+    folders = ["--source", messy, "--output", str(tmp_path)]
+    cli.main(["run", "apply_delivery", *folders, "--set", "number=0", "--no-result"])
+
+    stored = StoredExtract(spark, str(tmp_path)).changes(0)
+    assert_same_as_sql(stored.drop("last_delivery"), "build_extract", messy)
+    assert not (tmp_path / "result").exists()
+
+
 @pytest.mark.parametrize(
-    ("extra", "message"),
-    [([], "cannot open the table study_cohort"), (["--set", "top=3"], "has no parameter top")],
+    ("arguments", "message"),
+    [
+        (["demographics"], "cannot open the table study_cohort"),
+        (["demographics", "--set", "top=3"], "unexpected keyword argument 'top'"),
+        (["apply_delivery"], "argument: 'number'"),
+    ],
 )
-def test_mistakes_end_with_a_message(tmp_path, capsys, extra, message):
-    folders = ["--source", str(tmp_path), "--output", str(tmp_path)]
+def test_mistakes_end_with_a_message(tmp_path, capsys, arguments, message):
     with pytest.raises(SystemExit) as stop:
-        cli.main(["run", "demographics", *folders, *extra])
+        cli.main(["run", *arguments, "--source", str(tmp_path), "--output", str(tmp_path)])
     assert stop.value.code != 0
     assert message in capsys.readouterr().err
