@@ -1,3 +1,4 @@
+-- Give each record's name, tax number, birth date, sex and marital status.
 SELECT
     person_id,
     first_name AS Firstname,

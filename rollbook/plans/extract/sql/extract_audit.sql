@@ -1,3 +1,4 @@
+-- List the issues in each student's record, so that they can be fixed before submission.
 WITH checks AS (
     SELECT
         person_id AS StudentID,

@@ -1,3 +1,4 @@
+-- Load a stored extract period by period, and return its records.
 WITH activity AS (
     SELECT person_id, activity_date FROM person_names
     UNION ALL SELECT person_id, activity_date FROM visas

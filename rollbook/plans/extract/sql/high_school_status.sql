@@ -1,3 +1,4 @@
+-- Tell how and in which year each student completed high school.
 SELECT
     person_id,
     CASE

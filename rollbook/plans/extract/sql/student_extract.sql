@@ -1,3 +1,4 @@
+-- Build the extract as the comma-separated record of each StudentID.
 SELECT
     StudentID,
     array_to_string(

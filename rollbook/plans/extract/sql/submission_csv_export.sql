@@ -1 +1,2 @@
+-- The submission reads back as the extract's own records.
 SELECT * FROM student_extract

@@ -1,3 +1,4 @@
+-- Group the ids that share a tax number or mailbox, so that no human is reported twice.
 WITH RECURSIVE identifiers(person_id, identifier) AS (
     SELECT person_id, regexp_replace(ssn, '\D', '', 'g') AS number FROM person_bio
     WHERE length(number) = 9

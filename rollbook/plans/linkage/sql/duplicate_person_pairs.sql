@@ -1,3 +1,4 @@
+-- Find all pairs of ids with the same birthday, one equal name and one nearly equal name.
 WITH names AS (
     SELECT DISTINCT person_id, ssn, birth_date::DATE AS birthday,
         lower(trim(first_name, ' ')) AS given, lower(trim(last_name, ' ')) AS surname

@@ -1,3 +1,4 @@
+-- Group the persons who share, or once shared, a permanent address or a listed phone.
 WITH RECURSIVE identifiers(person_id, identifier) AS (
     SELECT person_id, [lower(trim(line1, ' ')), left(zip, 5)]
     FROM clean_addresses

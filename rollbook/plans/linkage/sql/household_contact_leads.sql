@@ -1,3 +1,4 @@
+-- Suggest the eldest of each student's household for the contact fields that are left blank.
 WITH members AS (
     SELECT
         person_id,

@@ -1,3 +1,4 @@
+-- List students whose visas and own citizenship code disagree, or whose residence is missed.
 WITH cases AS (
     SELECT person_id, citizen_code, visa_type, expire_date,
         CitizenStatus IS NOT DISTINCT FROM 2 AS resident

@@ -1,3 +1,4 @@
+-- Account for every sampled person, including those whom the extract drops or doubles.
 WITH persons AS (
     SELECT
         person_id,

@@ -1,3 +1,4 @@
+-- Tabulate the coded fields, so that their distributions can be looked over.
 WITH coded AS (
     SELECT coalesce(COLUMNS([
         'Sex', 'MaritialStatus', 'CitizenStatus', 'VeteranStatus', 'HighSchoolType',

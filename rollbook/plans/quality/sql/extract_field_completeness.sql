@@ -1,3 +1,4 @@
+-- Report how often each field is blank, coded as missing or unmapped, and how wide it gets.
 WITH measures AS (
     SELECT {
         records: count(*),

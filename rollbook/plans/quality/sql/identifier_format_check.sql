@@ -1,3 +1,4 @@
+-- Find persons with a malformed tax number, ZIP code, phone number or mail address.
 WITH checked(field, person_id, value, good) AS (
     SELECT 'ssn', person_id, ssn, regexp_full_match(ssn, '\d{9}') FROM clean_person_bio
     UNION

@@ -1,3 +1,4 @@
+-- Show where a pick of the latest record is decided by a tie or by a missing sort value.
 WITH ranked(pick, person_id, missing, place) AS (
     SELECT 'visa', person_id, seq_no IS NULL,
         rank() OVER (PARTITION BY person_id ORDER BY seq_no DESC NULLS FIRST)

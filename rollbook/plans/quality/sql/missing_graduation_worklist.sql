@@ -1,3 +1,4 @@
+-- List the students without a graduation year, with the cause and any other year on file.
 WITH histories AS (
     SELECT person_id, count(*) AS records, max(year(graduation_date))::INTEGER AS other_year
     FROM high_schools

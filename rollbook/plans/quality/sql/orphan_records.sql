@@ -1,3 +1,4 @@
+-- Find the rows that can never reach an extract because their person has no current name.
 WITH records(table_name, person_id) AS (
     SELECT 'person_bio', person_id FROM person_bio
     UNION ALL SELECT 'visas', person_id FROM visas

@@ -1,3 +1,4 @@
+-- Count, per table, the keys that repeat and those whose rows disagree.
 WITH keys(table_name, copies, versions) AS (
     SELECT 'person_names', count(*), count(DISTINCT t) FROM current_name_rows t GROUP BY person_id
     UNION ALL

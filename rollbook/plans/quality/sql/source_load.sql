@@ -1,3 +1,4 @@
+-- The report on each column of the cleaned source tables.
 WITH source_rows(table_name, content) AS (
     SELECT 'study_cohort', to_json(t) FROM study_cohort t
     UNION ALL SELECT 'person_names', to_json(t) FROM person_names t

@@ -1,3 +1,4 @@
+-- Find phone numbers that would be submitted although another row marks them as unlisted.
 WITH submitted AS (
     SELECT person_id, phone_type, regexp_replace(full_number, '\D', '', 'g') AS number
     FROM latest_listed_phones JOIN students USING (person_id)

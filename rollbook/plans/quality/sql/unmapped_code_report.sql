@@ -1,3 +1,4 @@
+-- List the local codes that no rule or description covers, with how widely they are used.
 WITH unmapped(field, raw_value, person_id) AS (
     SELECT 'sex', sex, person_id FROM sex_and_marital_recodes WHERE sex_status = -1
     UNION ALL

@@ -1,3 +1,4 @@
+-- Find students flagged as veterans by exemptions that were reversed in full.
 SELECT
     person_id,
     (sum(amount) FILTER (amount > 0))::DECIMAL(22, 2) AS granted,

@@ -1,3 +1,4 @@
+-- Number the versions of each person's addresses of one type, newest first.
 SELECT
     person_id,
     addr_type,

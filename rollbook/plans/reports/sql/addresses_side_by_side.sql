@@ -1,3 +1,4 @@
+-- Set each person's latest permanent, mailing and billing address in one directory row.
 WITH newest AS (SELECT * FROM address_history_ranked WHERE recency_rank = 1)
 SELECT
     person_id,

@@ -1,3 +1,4 @@
+-- Show how the citizenship counts shift if the visa cutoff is 1 January of other years.
 WITH years AS (
     SELECT unnest(range(2015, 2023))::INTEGER AS cutoff_year
 ), statuses AS (

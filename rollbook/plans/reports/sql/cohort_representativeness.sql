@@ -1,3 +1,4 @@
+-- Compare the make-up of the sample with that of all persons on file.
 WITH persons AS (
     SELECT *, person_id IN (SELECT person_id FROM students) AS is_student FROM clean_person_bio
 ), traits AS (

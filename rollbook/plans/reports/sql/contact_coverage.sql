@@ -1,3 +1,4 @@
+-- Count students by the ways in which they can be reached, using old rows as well as new.
 WITH ways(person_id, way) AS (
     SELECT person_id, 'address ' || addr_type FROM clean_addresses WHERE line1 IS NOT NULL
     UNION

@@ -1,3 +1,4 @@
+-- Count the submitted contact details by the year in which they were last edited.
 WITH ranked(pick, person_id, activity_date, place) AS (
     SELECT if(addr_type = 'PR', 'permanent_address', 'mailing_address'), person_id, activity_date,
         row_number() OVER (

@@ -1,3 +1,4 @@
+-- Profile mail domains, to confirm the campus domain and reveal near misses of it.
 SELECT
     domain,
     count(*) AS row_count,

@@ -1,3 +1,4 @@
+-- Find each student's most recent former surname, to help trace them in a follow-up study.
 WITH names AS (
     SELECT *, lower(trim(last_name, ' ')) AS surname
     FROM clean_person_names JOIN students USING (person_id)

@@ -1,3 +1,4 @@
+-- Give each person's latest posting and their number of postings. Undated postings lose.
 SELECT person_id, txn_id, detail_code, amount, term_code, activity_date,
     count(*) OVER (PARTITION BY person_id) AS postings
 FROM postings

@@ -1,3 +1,4 @@
+-- Count moves between states, to judge how quickly submitted addresses go stale.
 WITH homes AS (
     SELECT person_id, seq_no, upper(max(state_code)) AS to_state
     FROM clean_addresses

@@ -1,3 +1,4 @@
+-- Split each term's postings by the residency that the person had in that term.
 SELECT
     p.term_code,
     coalesce(r.residency, -1) AS residency,

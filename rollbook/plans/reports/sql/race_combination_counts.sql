@@ -1,3 +1,4 @@
+-- Count students by their exact combination of races, which "two or more" hides.
 WITH combinations AS (
     SELECT person_id, string_agg(code, '' ORDER BY code) AS codes
     FROM distinct_races

@@ -1,3 +1,4 @@
+-- Flatten the races of everyone on file into columns and assign one reporting category.
 WITH categorized AS (
     SELECT
         person_id,

@@ -1,3 +1,4 @@
+-- Count students by the residency in effect in each term.
 WITH periods AS (
     SELECT residency, term_code AS from_term,
         lead(term_code) OVER (PARTITION BY person_id ORDER BY term_code) AS until_term

@@ -1,3 +1,4 @@
+-- Turn each person's term records into periods of unchanged residency.
 WITH runs AS (
     SELECT *,
         row_number() OVER (PARTITION BY person_id ORDER BY term_code)

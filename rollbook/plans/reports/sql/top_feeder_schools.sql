@@ -1,3 +1,4 @@
+-- Rank the high schools that sent the most students in each graduation year.
 WITH counts AS (
     SELECT year(graduation_date)::INTEGER AS graduation_year, school_code, school_name,
         count(*) AS students

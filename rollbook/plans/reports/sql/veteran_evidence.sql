@@ -1,3 +1,4 @@
+-- List all veterans, sampled or not, with the sources that vouch for each.
 WITH evidence(person_id, activity_date, kind) AS (
     SELECT person_id, activity_date, 'exemption' FROM granted_exemptions
     UNION ALL

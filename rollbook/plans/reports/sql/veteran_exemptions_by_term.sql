@@ -1,3 +1,4 @@
+-- Total the veteran exemptions per term, with first-time recipients and a running total.
 WITH exemptions AS (
     SELECT *, min(term_code) FILTER (amount > 0) OVER (PARTITION BY person_id) AS first_term
     FROM postings

@@ -1,3 +1,4 @@
+-- Split each birth date into month, day and year.
 SELECT person_id, birth_date,
     month(birth_date)::INTEGER AS birth_month,
     day(birth_date)::INTEGER AS birth_day,

@@ -1,3 +1,4 @@
+-- Pick each person's latest mail address among those that are active and preferred.
 SELECT person_id, activity_date, email
 FROM active_preferred_emails
 QUALIFY row_number() OVER (

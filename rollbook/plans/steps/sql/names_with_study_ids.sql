@@ -1,3 +1,4 @@
+-- Put the study id beside each name row; null for a person who is not listed.
 SELECT *
 FROM clean_person_names
 LEFT JOIN (

@@ -1,3 +1,4 @@
+-- Set each person's latest listed local and permanent phone in one row.
 SELECT
     person_id,
     l.seq_no AS local_seq_no,

@@ -1,3 +1,4 @@
+-- Show for each student the sequence number, term or date of the row that each pick took.
 SELECT
     s.person_id,
     (SELECT seq_no FROM latest_visas v WHERE v.person_id = s.person_id) AS visa,

@@ -1,3 +1,4 @@
+-- Spread the descriptions of each person's race codes over one column per code.
 SELECT
     person_id,
     max(description) FILTER (code = '0') AS unknown_race,

@@ -1,3 +1,4 @@
+-- Keep the daily totals of veteran exemptions right as postings arrive late or twice.
 SELECT
     effective_date::DATE AS effective_day,
     count(*) AS postings,
