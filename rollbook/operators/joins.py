@@ -7,14 +7,17 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollbook.functions.codes import or_default, recode
+from rollbook.functions.codes import or_default
 from rollbook.functions.columns import quoted
-from rollbook.operators.skew import bucket_of, crowded_buckets, estimated_bytes
+from rollbook.operators.skew import estimated_bytes, hot_keys, key_hash
 
 # At most this many keys are broadcast: about 100 MB as a hash table of longs.
 MAX_BROADCAST_KEYS = 3_000_000
 # Below this size it is quicker to shuffle all rows than to count and broadcast the keys first.
 MIN_NARROWED_BYTES = 128 << 20
+# The 64-bit words of the Bloom filter that stands in for more keys than can be broadcast.
+# It lets 1% of other keys through when it holds 15 million, and 10% at 40 million.
+BLOOM_WORDS = 3_000_000
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -53,13 +56,25 @@ def salted_join(
     A hot key's rows are then salted by their input partition, and its side is repeated for each
     salt. Without a hot key this is a plain join, which can reuse the side's partitioning.
     """
-    crowded = crowded_buckets(rows, on)
-    if not crowded:
+    hot = hot_keys(rows, on)
+    if hot is None:
         return _join(rows, side, on, how)
-    pieces = or_default(recode(bucket_of(on), crowded), 1)
-    salted = rows.withColumn("_salt", F.spark_partition_id() % pieces)
-    repeated = side.withColumn("_salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
-    return attach(salted, repeated, [*on, "_salt"], how).drop("_salt")
+    pieces = F.col("_pieces")
+    salted = with_pieces(rows, on, hot).withColumn("_salt", F.spark_partition_id() % pieces)
+    every_salt = F.explode(F.sequence(F.lit(0), pieces - 1))
+    repeated = with_pieces(side, on, hot).withColumn("_salt", every_salt)
+    return attach(salted, repeated.drop("_pieces"), [*on, "_salt"], how).drop("_salt", "_pieces")
+
+
+def with_pieces(rows: DataFrame, key: Sequence[str], hot: DataFrame) -> DataFrame:
+    """Add into how many ``_pieces`` each row's key is cut: 1 unless it is among the hot keys."""
+    counted = attach(rows.select("*", key_hash(key)), broadcast_if_few(hot), ["_key_hash"])
+    return counted.withColumn("_pieces", or_default("_pieces", 1)).drop("_key_hash")
+
+
+def broadcast_if_few(keys: DataFrame) -> DataFrame:
+    """Count stored rows of a number or two, and have them broadcast if they are few enough."""
+    return F.broadcast(keys) if keys.count() <= MAX_BROADCAST_KEYS else keys
 
 
 def enrich(spine: DataFrame, sides: Iterable[DataFrame], key: str) -> DataFrame:
@@ -75,14 +90,20 @@ def restrict(rows: DataFrame, members: DataFrame, key: str) -> DataFrame:
 
 
 def narrow(rows: DataFrame, members: DataFrame, key: str) -> DataFrame:
-    """Drop the rows of non-members ahead of a shuffle, if the members are few enough to broadcast.
+    """Drop the rows of non-members ahead of a shuffle.
 
-    This only saves work. With too many members all rows are returned, so the caller still has
-    to test membership after its own shuffle.
+    Few members are broadcast as they are, and many as a Bloom filter of fixed size. This only
+    saves work: other rows may pass, so the caller still tests membership after its own shuffle.
     """
-    if estimated_bytes(rows) < MIN_NARROWED_BYTES or members.count() > MAX_BROADCAST_KEYS:
+    if estimated_bytes(rows) < MIN_NARROWED_BYTES:
         return rows
-    return rows.join(F.broadcast(members.select(key)), key, "left_semi")
+    if members.count() <= MAX_BROADCAST_KEYS:
+        return rows.join(F.broadcast(members.select(key)), key, "left_semi")
+    word = F.pmod(F.xxhash64(key), F.lit(BLOOM_WORDS))
+    bits = F.expr(" | ".join(f"shiftleft(1L, hash({quoted(key)}, {n}) & 63)" for n in range(3)))
+    bloom = members.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    all_set = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
+    return rows.join(F.broadcast(bloom), all_set, "left_semi")
 
 
 def flag_members(rows: DataFrame, members: DataFrame, key: str, name: str) -> DataFrame:

@@ -11,8 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rollbook.operators.joins import attach
-from rollbook.operators.skew import bucket_of, crowded_buckets
+from rollbook.operators.joins import attach, with_pieces
+from rollbook.operators.skew import hot_keys
 from rollbook.storage import materialize
 
 
@@ -48,11 +48,11 @@ def with_previous(
 
 def _split_crowded(rows: DataFrame, key: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
     """The rows of ordinary groups, and those of crowded groups if there are any."""
-    buckets = crowded_buckets(rows, key)
-    if not buckets:
+    hot = hot_keys(rows, key)
+    if hot is None:
         return rows, None
-    is_crowded = bucket_of(key).isin(*buckets)
-    return rows.where(~is_crowded), rows.where(is_crowded)
+    cut = with_pieces(rows, key, hot)
+    return cut.where("_pieces = 1").drop("_pieces"), cut.where("_pieces > 1").drop("_pieces")
 
 
 def _number_across_tasks(

@@ -2,39 +2,42 @@
 
 from __future__ import annotations
 
-import math
-import statistics
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rollbook.storage import materialize
+
 # The session setting for how many rows one key may bring to a task, and its default.
 GROUP_LIMIT_SETTING = "spark.rollbook.maxGroupRows"
 DEFAULT_GROUP_LIMIT = 100_000
 
-_BUCKETS = 1024
-_BYTES_PER_ROW = 24
+
+def group_limit(spark: SparkSession) -> int:
+    """How many rows one key may bring to a task."""
+    return int(spark.conf.get(GROUP_LIMIT_SETTING, str(DEFAULT_GROUP_LIMIT)))
 
 
-def bucket_of(key: Sequence[str]) -> Column:
-    """The hash bucket of a row's key."""
-    return F.pmod(F.xxhash64(*key), F.lit(_BUCKETS))
+def key_hash(key: Sequence[str]) -> Column:
+    """A row's key as one number, which is never null."""
+    return F.xxhash64(*key).alias("_key_hash")
 
 
-def crowded_buckets(rows: DataFrame, key: Sequence[str]) -> dict[int, int]:
-    """The buckets that hold a hot key, each with the number of pieces it should be cut into.
+def hot_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame | None:
+    """The keys with more rows than the limit, or None if there are none.
 
-    Rows are counted in a fixed number of buckets, so next to nothing is shuffled or collected.
-    A hot key lifts its bucket above the others, and the few keys beside it share its treatment.
-    Input so small that one task scans it all is not counted.
+    Returns:
+        ``_key_hash``, and the number of ``_pieces`` that brings the key within the limit. There
+        is at most one such row for every limit's worth of input rows.
     """
-    limit = int(rows.sparkSession.conf.get(GROUP_LIMIT_SETTING, str(DEFAULT_GROUP_LIMIT)))
-    if estimated_bytes(rows) < limit * _BYTES_PER_ROW:
-        return {}
-    sizes = dict(rows.groupBy(bucket_of(key)).count().collect())
-    allowed = statistics.median(sizes.get(bucket, 0) for bucket in range(_BUCKETS)) + limit
-    return {bucket: math.ceil(size / allowed) for bucket, size in sizes.items() if size > allowed}
+    limit = group_limit(rows.sparkSession)
+    if rows.count() <= limit:
+        return None
+    crowded = rows.groupBy(key_hash(key)).count().where(F.col("count") > limit)
+    pieces = F.ceil(F.col("count") / limit).cast("int").alias("_pieces")
+    hot = materialize(crowded.select("_key_hash", pieces), "hot-keys")
+    return None if hot.isEmpty() else hot
 
 
 def estimated_bytes(rows: DataFrame) -> int:

@@ -56,8 +56,8 @@ def bag(rows):
 def run_sql(folder, statement):
     """The column types, in Spark's spelling, and the rows of a statement over a source folder."""
     with duckdb.connect() as database:
-        for table in SCHEMAS:
-            database.sql(f"CREATE VIEW {table} AS FROM '{folder}/{table}.parquet'")
+        for file in Path(folder).glob("*.parquet"):
+            database.sql(f"CREATE VIEW {file.stem} AS FROM '{file}'")
         result = database.sql(statement)
         kinds = [str(kind).lower() for kind in result.types]
         types = [(name, SPARK_TYPES.get(kind, kind)) for name, kind in zip(result.columns, kinds)]
