@@ -38,7 +38,8 @@ def test_the_encoder_gives_the_ids_of_the_whole_text(monkeypatch, name):
     monkeypatch.setattr(tokenizing, "MAX_REMEMBERED_BYTES", 2000)
     encoder = Encoder((TOKENIZERS / name).read_text(encoding="utf-8"), 2)
     assert encoder.by_word == (name == queries.TOKENIZER)
-    texts = [*awkward_texts(), "ΟΔΟΣ e \u0301e\u0301 don 't\u0085x"]
+    texts = [*awkward_texts(), "ΟΔΟΣ e \u0301e\u0301 don 't\u0085x </w>"]
+    texts.append(" ".join(f"{chr(n)} a{chr(n)}B{chr(n) * 2}'S" for n in range(0x180)))
     for some in (texts[:2], texts[:8], texts, texts[::-1]):
         ids, bounds = encoder.encode([(text or "").encode() for text in some])
         assert [part.tolist() for part in np.split(ids, bounds[1:-1])] == ids_of(some, name)
