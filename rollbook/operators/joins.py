@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +11,8 @@ from rollbook.functions.codes import or_default
 from rollbook.functions.columns import quoted
 from rollbook.operators.skew import estimated_bytes, hot_keys, key_hash
 
+# At most this many keys are spelled out in a filter.
+MAX_LISTED_KEYS = 200
 # At most this many keys are broadcast: about 100 MB as a hash table of longs.
 MAX_BROADCAST_KEYS = 3_000_000
 # Below this size it is quicker to shuffle all rows than to count and broadcast the keys first.
@@ -90,20 +92,29 @@ def restrict(rows: DataFrame, members: DataFrame, key: str) -> DataFrame:
 
 
 def narrow(rows: DataFrame, members: DataFrame, key: str) -> DataFrame:
-    """Drop the rows of non-members ahead of a shuffle.
+    """Drop the rows of non-members ahead of a shuffle, if there are enough rows to gain by it."""
+    return rows if estimated_bytes(rows) < MIN_NARROWED_BYTES else sieve(members, key)(rows)
 
-    Few members are broadcast as they are, and many as a Bloom filter of fixed size. This only
-    saves work: other rows may pass, so the caller still tests membership after its own shuffle.
+
+def sieve(members: DataFrame, key: str) -> Callable[[DataFrame], DataFrame]:
+    """A step that drops nearly all rows of non-members without shuffling any.
+
+    A few members become a filter, by which Parquet skips what holds none of them. More are
+    broadcast as they are, and very many as a Bloom filter of fixed size. That lets some other rows
+    pass, so the caller still has to test membership after its own shuffle.
     """
-    if estimated_bytes(rows) < MIN_NARROWED_BYTES:
-        return rows
-    if members.count() <= MAX_BROADCAST_KEYS:
-        return rows.join(F.broadcast(members.select(key)), key, "left_semi")
+    members = members.select(key)
+    count = members.count()
+    if count <= MAX_LISTED_KEYS:
+        listed = [value for [value] in members.collect()]
+        return lambda rows: rows.where(F.col(key).isin(listed))
+    if count <= MAX_BROADCAST_KEYS:
+        return lambda rows: _join(rows, F.broadcast(members), [key], "left_semi")
     word = F.pmod(F.xxhash64(key), F.lit(BLOOM_WORDS))
     bits = F.expr(" | ".join(f"shiftleft(1L, hash({quoted(key)}, {n}) & 63)" for n in range(3)))
     bloom = members.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
     all_set = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
-    return rows.join(F.broadcast(bloom), all_set, "left_semi")
+    return lambda rows: rows.join(F.broadcast(bloom), all_set, "left_semi")
 
 
 def flag_members(rows: DataFrame, members: DataFrame, key: str, name: str) -> DataFrame:

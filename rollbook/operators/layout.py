@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from typing import NamedTuple
+from typing import Literal, NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import DataType, IntegerType, StringType, StructField, StructType
@@ -17,21 +17,22 @@ class Field(NamedTuple):
     name: str
     kind: DataType
     expression: str
+    origin: Literal["copied", "constant", "blank"]
 
 
 def copied(name: str, kind: DataType, source: str | None = None) -> Field:
     """A field filled from the column ``source``, or else from the column of the same name."""
-    return Field(name, kind, quoted(source or name))
+    return Field(name, kind, quoted(source or name), "copied")
 
 
 def constant(name: str, value: int) -> Field:
     """A field that holds the same number in every record."""
-    return Field(name, IntegerType(), f"{value:d}")
+    return Field(name, IntegerType(), f"{value:d}", "constant")
 
 
 def blank(name: str) -> Field:
     """A text field for which there is no data."""
-    return Field(name, StringType(), "NULL")
+    return Field(name, StringType(), "NULL", "blank")
 
 
 def apply_layout(rows: DataFrame, fields: Sequence[Field], *extra: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Numbering rows and looking back one row, within groups of any size.
+"""Numbering rows, looking back one row and accumulating, within groups of any size.
 
 A window sorts each group in one task. So these operators first look for crowded groups, and put
 those through a range-partitioned sort that spreads one group over many tasks.
@@ -6,13 +6,13 @@ those through a range-partitioned sort that spreads one group over many tasks.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rollbook.operators.joins import attach, with_pieces
-from rollbook.operators.skew import hot_keys
+from rollbook.operators.joins import attach, union_all, with_pieces
+from rollbook.operators.skew import group_limit, hot_keys
 from rollbook.storage import materialize
 
 
@@ -46,6 +46,36 @@ def with_previous(
     return result.unionByName(paired.drop("_place"))
 
 
+def accumulate(
+    rows: DataFrame,
+    key: Sequence[str],
+    order: Sequence[Column],
+    merges: Mapping[str, Callable[[str], Column]],
+) -> DataFrame:
+    """Replace columns by an aggregate over the group's rows up to each row.
+
+    ``merges`` gives each column's aggregate, which must apply to its own results, as max does.
+    """
+
+    def running(part: DataFrame, by: Sequence[str], along: Sequence[Column]) -> DataFrame:
+        so_far = Window.partitionBy(*by).orderBy(*along).rowsBetween(Window.unboundedPreceding, 0)
+        return part.withColumns({name: merge(name).over(so_far) for name, merge in merges.items()})
+
+    ordinary, crowded = _split_crowded(rows, key)
+    result = running(ordinary, key, order)
+    if crowded is None:
+        return result
+
+    # A crowded group is cut into chunks, and each starts with one row for all chunks before it.
+    chunk = F.expr(f"_number div {group_limit(rows.sparkSession)}")
+    chunked = _number_across_tasks(crowded, key, order, "_number").withColumn("_chunk", chunk)
+    totals = chunked.groupBy(*key, (F.col("_chunk") + 1).alias("_chunk"))
+    totals = totals.agg(*(merge(name).alias(name) for name, merge in merges.items()))
+    carried = union_all([chunked, running(totals, key, [F.col("_chunk")])])
+    merged = running(carried, [*key, "_chunk"], [F.asc_nulls_first("_number")])
+    return result.unionByName(merged.where("_number IS NOT NULL").select(*rows.columns))
+
+
 def _split_crowded(rows: DataFrame, key: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
     """The rows of ordinary groups, and those of crowded groups if there are any."""
     hot = hot_keys(rows, key)

@@ -32,9 +32,26 @@ def near_pairs(members: DataFrame, max_edits: int) -> DataFrame:
         The members ``a`` and ``b``, in either order, and their ``edits``; one row for each two
         input rows that match.
     """
+    texts = _texts(members)
+    matches = _repeated(texts).unionByName(_near_texts(texts.drop("count"), max_edits))
+    return _pair_holders(materialize(matches, "matches"), members)
+
+
+def equal_pairs(members: DataFrame) -> DataFrame:
+    """All pairs ``a`` < ``b`` of one block, from distinct rows of ``block`` and ``member``."""
+    members = members.withColumn("text", F.lit(""))
+    return _pair_holders(materialize(_repeated(_texts(members)), "matches"), members).drop("edits")
+
+
+def _texts(members: DataFrame) -> DataFrame:
+    """The distinct texts of each block, with the ``count`` and ``slices`` of their members."""
     counted = members.groupBy("block", "text").count()
-    texts = counted.withColumn("slices", F.ceil(F.col("count") / TILE_SIDE))
-    equal = texts.where("count > 1").selectExpr(
+    return counted.withColumn("slices", F.ceil(F.col("count") / TILE_SIDE))
+
+
+def _repeated(texts: DataFrame) -> DataFrame:
+    """Each text that several members have, as a match with itself."""
+    return texts.where("count > 1").selectExpr(
         "block",
         "text AS text_a",
         "slices AS slices_a",
@@ -42,26 +59,57 @@ def near_pairs(members: DataFrame, max_edits: int) -> DataFrame:
         "slices AS slices_b",
         "0 AS edits",
     )
-    near = _near_texts(texts.drop("count"), max_edits)
-    return _pair_holders(materialize(equal.unionByName(near), "matches"), members)
 
 
 def _near_texts(texts: DataFrame, max_edits: int) -> DataFrame:
     """The pairs of different texts that match."""
-    # Spark's size estimate does not count the variants, so it must not choose a broadcast.
-    signed = _signatures(texts, max_edits).hint("merge")
-    left = signed.withColumnsRenamed({"text": "text_a", "slices": "slices_a"})
-    right = signed.withColumnsRenamed({"text": "text_b", "slices": "slices_b"})
     return (
-        left.join(right, ["signature", "block"])
-        .where("text_a < text_b")
+        _meetings(texts, max_edits)
         .withColumn("edits", F.levenshtein("text_a", "text_b", max_edits))
         .where("edits > 0")
-        .drop("signature")
         .distinct()
     )
 
 
+def _meetings(texts: DataFrame, max_edits: int) -> DataFrame:
+    """Each two texts that share a signature.
+
+    Short texts all share the empty variant, so a signature with many texts is cut into tiles.
+    """
+    signed = _signatures(texts, max_edits)
+    sizes = signed.where(F.col("count") > TILE_SIDE).groupBy("signature").count()
+    crowded = sizes.selectExpr("signature", f"ceil(count / {TILE_SIDE}) AS cuts").where("cuts > 1")
+    signed = attach(signed, materialize(crowded, "signatures"), ["signature"]).fillna({"cuts": 1})
+
+    def side(own: str, other: str) -> DataFrame:
+        return signed.selectExpr(
+            "signature",
+            "block",
+            f"text AS text_{own}",
+            f"slices AS slices_{own}",
+            f"pmod(xxhash64(text), cuts) AS cut_{own}",
+            f"explode(sequence(0, cuts - 1)) AS cut_{other}",
+        )
+
+    tile = ["signature", "cut_a", "cut_b"]
+    met = _join_tiles(side("a", "b"), side("b", "a"), [*tile, "block"])
+    return met.where("text_a < text_b").drop(*tile)
+
+
+def _join_tiles(left: DataFrame, right: DataFrame, tile: list[str]) -> DataFrame:
+    """Join small inputs that give many rows, without Spark merging or broadcasting the tiles."""
+    tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    def dealt(rows: DataFrame, name: str) -> DataFrame:
+        keyed = rows.withColumns({"lot": F.xxhash64(*tile), name: F.struct(*tile)})
+        return keyed.drop(*tile).repartition(tasks, "lot")
+
+    # Tested by equality, the tile would become a join key and be shuffled anew.
+    met = dealt(left, "tile").hint("merge").join(dealt(right, "other"), "lot")
+    met = met.where("tile BETWEEN other AND other")
+    return met.select("tile.*", "*").drop("lot", "tile", "other")
+
+
 def _signatures(texts: DataFrame, max_edits: int) -> DataFrame:
     """The texts, each under signatures of which any two matching texts share at least one."""
     # Overlapping length bands put a rare, very long text in a small group, where it needs none
@@ -76,7 +124,7 @@ def _signatures(texts: DataFrame, max_edits: int) -> DataFrame:
     for _ in range(max_edits):
         variants = _delete_at_most_one(variants)
     signature = "xxhash64(block, band, variant) AS signature"
-    return variants.selectExpr(signature, "block", "text", "slices")
+    return variants.selectExpr(signature, "block", "text", "slices", "count")
 
 
 def _delete_at_most_one(variants: DataFrame) -> DataFrame:
@@ -104,6 +152,5 @@ def _pair_holders(matches: DataFrame, members: DataFrame) -> DataFrame:
         )
 
     tile = ["block", "text_a", "text_b", "edits", "slice_a", "slice_b"]
-    # The shuffle is what spreads the tiles, so neither side may be broadcast instead.
-    paired = holders("a", "b").hint("merge").join(holders("b", "a"), tile)
+    paired = _join_tiles(holders("a", "b"), holders("b", "a"), tile)
     return paired.where("edits > 0 OR a < b").select("a", "b", "edits")

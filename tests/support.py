@@ -32,6 +32,11 @@ def write_tables(folder, **rows):
     return str(folder)
 
 
+def rows_of(columns, *rows):
+    """Rows as dicts, from column names separated by spaces and tuples of values."""
+    return [dict(zip(columns.split(), row, strict=True)) for row in rows]
+
+
 def enrolled(*person_ids):
     """The cohort and name rows that make these persons students."""
     return {

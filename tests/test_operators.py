@@ -11,8 +11,8 @@ from rollbook.functions.codes import whole_number
 from rollbook.functions.columns import fingerprint
 from rollbook.operators import components, joins, similarity
 from rollbook.operators.history import Recency, latest
-from rollbook.operators.ranking import number_rows, with_previous
-from rollbook.operators.skew import GROUP_LIMIT_SETTING
+from rollbook.operators.ranking import accumulate, number_rows, with_previous
+from rollbook.operators.skew import GROUP_LIMIT_SETTING, hot_keys
 from tests.support import bag, frame, plan_of
 
 
@@ -52,13 +52,34 @@ def test_joins_refuse_clashing_columns(spark):
         joins.enrich(rows, [rows.toDF("key", "VALUE")], "key")
 
 
-@pytest.mark.parametrize(("limit", "kept"), [(3, 2), (2, 10)])
-def test_members_are_broadcast_only_up_to_a_limit(spark, monkeypatch, limit, kept):
+@pytest.mark.parametrize(
+    ("listed", "broadcast", "sign"), [(3, 3, "IN (1,2)"), (2, 3, "Broadcast"), (2, 2, "bit_or")]
+)
+def test_members_are_broadcast_only_up_to_a_limit(spark, monkeypatch, listed, broadcast, sign):
     monkeypatch.setattr(joins, "MIN_NARROWED_BYTES", 0)
-    monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", limit)
+    monkeypatch.setattr(joins, "MAX_LISTED_KEYS", listed)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", broadcast)
     narrowed = joins.narrow(spark.range(10), frame(spark, id=[1, 1, 2]), "id")
-    assert narrowed.count() == kept
-    assert ("Broadcast" in plan_of(narrowed)) == (kept == 2)
+    assert bag(narrowed) == bag([(1,), (2,)])
+    assert sign in plan_of(narrowed) and ("bit_or" in plan_of(narrowed)) == (broadcast == 2)
+
+
+def test_a_full_bloom_filter_keeps_every_member_and_few_others(spark, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", 0)
+    monkeypatch.setattr(joins, "BLOOM_WORDS", 200)
+    kept = joins.sieve(spark.range(0, 100_000, 100), "id")(spark.range(100_000))
+    assert kept.where("id % 100 = 0").count() == 1000
+    assert kept.count() < 2500
+
+
+def test_hot_keys_are_found_by_their_rows_however_well_these_compress(spark, settings, tmp_path):
+    spark.range(10**7).selectExpr("1 AS key").write.parquet(str(tmp_path / "copies"))
+    assert hot_keys(spark.read.parquet(str(tmp_path / "copies")), ["key"]).first()[1] == 100
+
+    settings({GROUP_LIMIT_SETTING: 100})
+    assert hot_keys(spark.range(10**6).selectExpr("id div 100 AS key"), ["key"]) is None
+    uneven = spark.range(10**6).selectExpr("if(id < 9000, NULL, id div 50) AS key")
+    assert [pieces for _, pieces in hot_keys(uneven, ["key"]).collect()] == [90]
 
 
 @pytest.fixture(params=[20, 10**6], ids=["crowded", "ordinary"])
@@ -99,6 +120,14 @@ def test_the_previous_value_is_found_in_groups_of_any_size(spark):
     assert bag(with_previous(data, ["key"], [F.col("at")], "value", "before")) == bag(expected)
 
 
+@pytest.mark.usefixtures("group_limit")
+def test_values_accumulate_in_groups_of_any_size(spark):
+    rows = [(key, n, n) for key, size in {None: 130, 1: 40, 2: 3}.items() for n in range(size)]
+    data = frame(spark, **columns_of(rows, "key", "at", "total")).repartition(6)
+    totals = accumulate(data, ["key"], [F.col("at")], {"total": F.sum})
+    assert bag(totals) == bag((key, n, n * (n + 1) // 2) for key, n, _ in rows)
+
+
 def test_components_match_a_graph_search(spark):
     draw = random.Random(3)
     edges = [(draw.randrange(-200, 200), draw.randrange(-200, 200)) for _ in range(220)]
