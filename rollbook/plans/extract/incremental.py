@@ -12,7 +12,7 @@ from pyspark.sql.types import IntegerType
 
 from rollbook.functions.dates import known_before
 from rollbook.operators.facts import Fact, gather, merge_offers, offers
-from rollbook.operators.joins import narrow, union_all
+from rollbook.operators.joins import sieve, union_all
 from rollbook.operators.layout import apply_layout, schema_of
 from rollbook.plans import students
 from rollbook.plans.extract import record, sections
@@ -34,6 +34,7 @@ class StoredExtract:
     ``<output>/records`` holds the 80 fields and ``last_delivery``. Beside it, ``facts`` and
     ``names`` keep what the records need of each delivery: one row per person, and the current
     names. So source rows are read only once, and a change of the rules needs a new ``output``.
+    Of what is stored, only the rows of the persons that a delivery touches get past the scan.
     """
 
     def __init__(self, spark: SparkSession, output: str, rules: Rules = DEFAULT_RULES) -> None:
@@ -72,10 +73,12 @@ class StoredExtract:
         offered, touched = self._offers_so_far(number, tables, facts)
         names = self._append("names", record.name_fields(tables), number).read()
 
-        merged = merge_offers(narrow(offered, touched, PERSON), PERSON, facts)
+        if applied:
+            offered, names = map(sieve(touched, PERSON), (offered, names))
+        merged = merge_offers(offered, PERSON, facts)
         due = merged.where(f"sampled AND {LAST_DELIVERY} = {number}")
         fields = self._section.evaluate(due, tables, LAST_DELIVERY)
-        records = record.with_names(fields, narrow(names, touched, PERSON))
+        records = record.with_names(fields, names)
         self._records.apply(apply_layout(records, self._layout, LAST_DELIVERY), number)
 
     def _offers_so_far(
@@ -91,7 +94,8 @@ class StoredExtract:
     def _append(
         self, name: str, rows: DataFrame, number: int, condense: Condenser | None = None
     ) -> StoredTable:
-        table = StoredTable(self._spark, f"{self._output}/{name}", rows.schema, condense=condense)
+        path = f"{self._output}/{name}"
+        table = StoredTable(self._spark, path, rows.schema, condense=condense, order=[PERSON])
         table.apply(rows, number)
         return table
 

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,26 +16,36 @@ from rollbook import storage
 from rollbook.functions.columns import quoted
 from rollbook.operators.joins import salted_join
 
-_BATCH, _SNAPSHOT, _MARKER = "batch", "snapshot", "_APPLIED"
+_MARKER = "_APPLIED"
 _WRITTEN_IN = "_written_in"
 
 Condenser = Callable[[DataFrame], DataFrame]
 
 
+class _Folder(NamedTuple):
+    """A finished folder, and the numbers of the batches whose rows it holds."""
+
+    name: str
+    batches: Sequence[int]
+
+
 @dataclass(frozen=True)
 class StoredTable:
     """The target of upserts and appends that may be stopped and repeated at any point.
 
     A batch is written to ``<path>/batch-<n>`` and counts once a marker file lies beside its rows.
     So a batch costs only as much as the rows it changes, one that was cut short stays invisible
-    until it is written again, and one that is offered twice is ignored. Now and then the whole
-    table is written to ``<path>/snapshot-<n>``, and reads start from there.
+    until it is written again, and one that is offered twice is ignored. When a read would need too
+    many folders, the newest are merged into ``<path>/snapshot-<first>-<last>``. A folder is merged
+    again only once as many batches have followed as it covers, so a row is rewritten only a
+    logarithmic number of times.
 
     Attributes:
         key: The columns, never null, by which a batch's rows replace earlier ones. Several rows
             may share a key; they are replaced together. Without a key, batches are appended.
-        snapshot_every: After how many batches a snapshot is taken.
+        snapshot_every: The most folders that a read needs.
         condense: Merges the rows of a snapshot, for a table whose readers merge them anyway.
+        order: The columns by which each file is sorted, so that a filter on them skips most of it.
     """
 
     spark: SparkSession
@@ -42,10 +54,11 @@ class StoredTable:
     key: Sequence[str] = ()
     snapshot_every: int = 16
     condense: Condenser | None = None
+    order: Sequence[str] = ()
 
     def batches(self) -> list[int]:
         """The numbers of the batches that have been applied, in order."""
-        return self._finished(_BATCH)
+        return [batch for folder in self._folders() for batch in folder.batches]
 
     def apply(self, rows: DataFrame, batch: int) -> bool:
         """Store a batch and return true, or return false if it had been applied already."""
@@ -54,50 +67,63 @@ class StoredTable:
             return False
         if batch < max(applied, default=0):
             raise ValueError(f"batch {batch} is out of order for {self.path}, which has {applied}")
-        self._write(rows, _BATCH, batch)
-        if len(self._folders()) > self.snapshot_every:
-            whole = self.read()
-            self._write(self.condense(whole) if self.condense else whole, _SNAPSHOT, batch)
+        self._write(rows, f"batch-{batch}", batch)
+        if len(folders := self._folders()) > self.snapshot_every:
+            self._merge_newest(folders)
         return True
 
     def read(self, before: int | None = None) -> DataFrame:
         """The table as it is now, or as it was before the given batch."""
-        folders = self._folders(before)
-        rows = self._scan(*folders)
-        if self.key and len(folders) > 1:
+        return self._combined([folder.name for folder in self._folders(before)])
+
+    def changes(self, batch: int) -> DataFrame:
+        """The rows that one batch brought."""
+        return self._combined([f"batch-{batch}"])
+
+    def _combined(self, names: Sequence[str]) -> DataFrame:
+        rows = self._scan(names)
+        if self.key and len(names) > 1:
             # The first folder is the large one. It is only probed for keys that changed later.
-            changed = self._scan(*folders[1:]).groupBy(*self.key)
+            changed = self._scan(names[1:]).groupBy(*self.key)
             rows = salted_join(rows, changed.agg(F.max(_WRITTEN_IN).alias("_newest")), self.key)
             rows = rows.where(f"_newest IS NULL OR _newest = {_WRITTEN_IN}")
         return rows.drop(_WRITTEN_IN, "_newest")
 
-    def changes(self, batch: int) -> DataFrame:
-        """The rows that one batch brought."""
-        return self._scan(self._folder(_BATCH, batch)).drop(_WRITTEN_IN)
-
-    def _folders(self, before: int | None = None) -> list[str]:
-        """The last snapshot, if there is one, and the batches after it."""
-        snapshots = self._finished(_SNAPSHOT, before)[-1:]
-        later = [n for n in self._finished(_BATCH, before) if n > max(snapshots, default=-1)]
-        return [
-            *(self._folder(_SNAPSHOT, number) for number in snapshots),
-            *(self._folder(_BATCH, number) for number in later),
-        ]
-
-    def _folder(self, kind: str, number: int) -> str:
-        return f"{self.path}/{kind}-{number}"
-
-    def _finished(self, kind: str, before: int | None = None) -> list[int]:
-        markers = storage.find(self.spark, self.path, f"{kind}-*/{_MARKER}")
-        numbers = sorted(int(re.search(rf"(\d+)/{_MARKER}$", marker)[1]) for marker in markers)
-        return [number for number in numbers if before is None or number < before]
-
-    def _write(self, rows: DataFrame, kind: str, number: int) -> None:
+    def _merge_newest(self, folders: Sequence[_Folder]) -> None:
+        names, batches = [], []
+        for folder in reversed(folders):
+            if len(names) > 1 and len(folder.batches) > len(batches):
+                break
+            names, batches = [folder.name, *names], [*folder.batches, *batches]
+        rows = self._combined(names)
+        name = f"snapshot-{batches[0]}-{batches[-1]}"
+        self._write(self.condense(rows) if self.condense else rows, name, batches[-1])
+
+    def _folders(self, before: int | None = None) -> list[_Folder]:
+        """The fewest folders that hold every batch once, oldest first."""
+        batches, widest = [], {}
+        for marker in storage.find(self.spark, self.path, f"*/{_MARKER}"):
+            name = marker.split("/")[-2]
+            kind, first, last = re.fullmatch(r"([a-z]+)(?:-(\d+))?-(\d+)", name).groups("0")
+            if kind == "batch":
+                batches.append(int(last))
+            span = (int(last if kind == "batch" else first), name)
+            widest[int(last)] = min(span, widest.get(int(last), span))
+        waiting = sorted(batch for batch in batches if before is None or batch < before)
+        folders = []
+        while waiting:
+            first, name = widest[waiting[-1]]
+            cut = bisect_left(waiting, first)
+            folders, waiting = [_Folder(name, waiting[cut:]), *folders], waiting[:cut]
+        return folders
+
+    def _write(self, rows: DataFrame, name: str, number: int) -> None:
         stamp = f"bigint({number}) AS {_WRITTEN_IN}"
         stamped = rows.selectExpr(*map(quoted, self.schema.names), stamp)
-        stamped.write.mode("overwrite").parquet(self._folder(kind, number))
-        storage.touch(self.spark, f"{self._folder(kind, number)}/{_MARKER}")
+        ordered = stamped.sortWithinPartitions(*self.order) if self.order else stamped
+        ordered.write.mode("overwrite").parquet(f"{self.path}/{name}")
+        storage.touch(self.spark, f"{self.path}/{name}/{_MARKER}")
 
-    def _scan(self, *folders: str) -> DataFrame:
+    def _scan(self, names: Sequence[str]) -> DataFrame:
         schema = StructType([*self.schema, StructField(_WRITTEN_IN, LongType())])
-        return self.spark.read.schema(schema).parquet(*folders)
+        return self.spark.read.schema(schema).parquet(*(f"{self.path}/{name}" for name in names))

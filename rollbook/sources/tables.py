@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 import tomllib
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from contextlib import suppress
 from dataclasses import dataclass, field
 from pathlib import Path
@@ -12,15 +12,19 @@ from pathlib import Path
 from pyarrow import parquet
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructField, StructType
 
 from rollbook.functions.columns import quoted
-from rollbook.sources.schemas import SCHEMAS, text_columns
+from rollbook.sources.part_files import files_lacking_columns
+from rollbook.sources.schemas import PERSON, SCHEMAS, tables_with, text_columns
 from rollbook.storage import is_file, runs_locally
 
 # A backlog is worked off in batches of this many files, so that a stop loses little.
 FILES_PER_BATCH = 10_000
+# Spark would skip a file dated a week before the newest, as one that was moved or restored may be.
+MAX_FILE_AGE = "36500d"
 
 
 class SourceError(ValueError):
@@ -99,7 +103,10 @@ class Tables:
     def raw(self, name: str) -> DataFrame:
         """The table's declared columns, with their values as stored."""
         if name not in self._opened:
-            self._opened[name] = _conform(self._open(name), name, self.location(name))
+            stored = self._open(name)
+            declared = _conform(stored, name, self.location(name))
+            self._check_every_file(name, stored)
+            self._opened[name] = declared
         return self._opened[name]
 
     def read(self, name: str, where: Column | None = None) -> DataFrame:
@@ -129,6 +136,16 @@ class Tables:
             kind = _NoFiles if error.getCondition() == "UNABLE_TO_INFER_SCHEMA" else SourceError
             raise kind(f"cannot open the table {name}: {error.getMessage()}") from error
 
+    def _check_every_file(self, name: str, stored: DataFrame) -> None:
+        """Spark takes a table's schema from one file, and reads what others lack as nulls."""
+        location = self.location(name)
+        if location.format != "parquet" or not location.path or is_file(self.spark, location.path):
+            return
+        wanted = stored.select(*(quoted(location.columns.get(c, c)) for c in SCHEMAS[name].names))
+        for file, lacking in files_lacking_columns(wanted, location.path, location.options):
+            problems = "; ".join(f"column {column} is missing from {file}" for column in lacking)
+            raise SourceError(f"the table {name} does not fit its schema: {problems}")
+
     def _has_declared_footer(self, name: str) -> bool:
         """Check a Parquet file on this machine directly, which spares Spark a job to do so."""
         location = self.location(name)
@@ -143,7 +160,8 @@ class Tables:
         location, binding = self.location(name), self._bindings[name]
         if isinstance(binding, DataFrame) and binding.isStreaming:
             return binding
-        reader = self.spark.readStream.options(**location.options)
+        reader = self.spark.readStream.option("maxFileAge", MAX_FILE_AGE)
+        reader = reader.options(**location.options)
         if location.table:
             return reader.table(location.table)
         if not location.path:
@@ -169,6 +187,26 @@ class Tables:
         )
 
 
+def with_cohort(spark: SparkSession, source: Source, person_ids: Iterable[int] | None) -> Source:
+    """The source with the listed persons as its cohort; without a list, the source as it is.
+
+    All tables are cut down to those persons, by a filter that reaches the files. Each keeps the
+    study id that the cohort table gives them, if it gives one.
+    """
+    if person_ids is None:
+        return source
+    ids, tables = sorted(set(person_ids)), Tables(spark, source)
+    bound = bindings(source)
+    for name in bound.keys() & set(tables_with(PERSON)):
+        bound[name] = tables.raw(name).where(F.col(PERSON).isin(ids))
+    last_lines = [(2**63 - 1 - n, person, None) for n, person in enumerate(reversed(ids))]
+    cohort = spark.createDataFrame(last_lines, SCHEMAS["study_cohort"])
+    if "study_cohort" in bound:
+        unlisted = cohort.join(bound["study_cohort"], PERSON, "left_anti")
+        cohort = bound["study_cohort"].unionByName(unlisted)
+    return bound | {"study_cohort": cohort}
+
+
 def _conform(stored: DataFrame, name: str, location: Location) -> DataFrame:
     """The declared columns of a stored table; fails with a list of all that is wrong with it."""
     declared = [(column.name, column.dataType.simpleString()) for column in SCHEMAS[name]]

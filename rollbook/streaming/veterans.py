@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.functions.money import total
-from rollbook.operators.joins import salted_join, union_all
+from rollbook.operators.joins import salted_join, sieve, union_all
 from rollbook.plans import coding
 from rollbook.plans.students import first_listing, student_facts
 from rollbook.rules import DEFAULT_RULES, Rules
@@ -23,15 +23,23 @@ LATE_AFTER = "INTERVAL 168 HOURS"
 def stream_veteran_roster(
     spark: SparkSession, source: Source, rules: Rules = DEFAULT_RULES, output: str | None = None
 ) -> DataFrame:
-    """Add each student to a roster once, when the first evidence arrives on either feed."""
-    tables = Tables(spark, source)
+    """Add each student to a roster once, when the first evidence arrives on either feed.
+
+    The stream's table keeps everyone with evidence, and each run adds the students among them to
+    ``<output>/roster``. So a veteran who becomes a student later is added then.
+    """
+    tables, output = Tables(spark, source), output or work_folder(spark, "roster")
     feeds = [
         tables.stream("account_txns", coding.grants_exemption(rules)),
         tables.stream("person_codes", coding.is_veteran_code(rules)),
     ]
-    veterans = first_arrivals(union_all(feed.select(PERSON) for feed in feeds))
+    arrivals = first_arrivals(union_all(feed.select(PERSON) for feed in feeds))
+    veterans = keep_current(arrivals, output)
     students = student_facts(tables, [first_listing()]).select(PERSON, "listing.study_id")
-    return keep_current(veterans.join(students, PERSON), output or work_folder(spark, "roster"))
+    roster = StoredTable(spark, f"{output}/roster", students.schema)
+    unlisted = veterans.join(roster.read(), PERSON, "left_anti")
+    roster.apply(unlisted.join(students, PERSON), len(roster.batches()))
+    return roster.read()
 
 
 def stream_exemption_daily_totals(
@@ -79,7 +87,8 @@ def stream_certified_exemptions(
     """Match exemptions with the benefit certifications of the same term, whichever comes first.
 
     Both sides wait in the stored table ``<output>/seen`` and not in the state of a stream-stream
-    join. That state would keep all postings of a catch-all account in one task for good.
+    join. That state would keep all postings of a catch-all account in one task for good. The table
+    is sorted by term, and a batch reads only the terms and persons that it brings.
     """
     tables, output = Tables(spark, source), output or work_folder(spark, "certified")
     exemptions = tables.stream("account_txns", coding.grants_exemption(rules))
@@ -89,13 +98,15 @@ def stream_certified_exemptions(
         certifications.selectExpr(PERSON, "term_code", "code AS cert_code"),
     ]
     arrivals = first_arrivals(union_all(sides).where("term_code IS NOT NULL"))
-    seen = StoredTable(spark, f"{output}/seen", arrivals.schema)
+    seen = StoredTable(spark, f"{output}/seen", arrivals.schema, order=["term_code", PERSON])
     schema = arrivals.select("txn_id", "cert_code", PERSON, "term_code", "amount").schema
     matches = StoredTable(spark, table_path(output), schema)
 
     def store(rows: DataFrame, batch: int) -> bool:
         was_read = seen.apply(rows, batch)
         old, new = seen.read(before=batch), seen.changes(batch)
+        for column in seen.order if batch else ():
+            old = sieve(new.select(column).distinct(), column)(old)
         matches.apply(_match(new, old.union(new)).union(_match(old, new)), batch)
         return was_read
 

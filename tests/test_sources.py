@@ -39,6 +39,24 @@ def test_missing_and_mistyped_columns_are_all_named(spark, tmp_path, reading):
         getattr(tables, reading)("study_cohort")
 
 
+@pytest.mark.parametrize(
+    ("table", "column"),
+    [("visas", "visa_type"), ("visas", "seq_no"), ("visas", "expire_date"), ("account_txns", "amount")],
+)
+def test_a_later_part_file_that_lacks_a_column_is_named(spark, messy, tmp_path, table, column):
+    whole, parts = parquet.read_table(f"{messy}/{table}.parquet"), tmp_path / "two parts"
+    parts.mkdir()
+    for name in ("a", "b"):
+        parquet.write_table(whole, parts / f"{name}.parquet")
+    source = bindings(messy) | {table: str(parts)}
+    assert Tables(spark, source).read(table).count() == 2 * len(whole)
+
+    parquet.write_table(whole.drop_columns(column), parts / "c.parquet")
+    for job in (source_load, build_extract):
+        with pytest.raises(SourceError, match=f"column {column} is missing from .*/c.parquet"):
+            job(spark, source)
+
+
 def test_an_absent_table_stops_the_extract(spark, messy, tmp_path):
     with pytest.raises(SourceError, match="cannot open the table phones"):
         build_extract(spark, bindings(messy) | {"phones": str(tmp_path / "nowhere")})

@@ -56,6 +56,15 @@ def test_snapshots_shorten_reads_and_change_nothing(spark, table, key):
         assert len({file.rsplit("/", 1)[0] for file in stored.read().inputFiles()}) <= 3
 
 
+def test_a_snapshot_leaves_older_and_larger_ones_alone(spark, table, tmp_path):
+    stored = table(snapshot_every=3)
+    for batch in range(7):
+        stored.apply(rows(spark, (batch, "")), batch)
+    snapshots = sorted(folder.name for folder in (tmp_path / "table").glob("snapshot-*"))
+    assert snapshots == ["snapshot-0-3", "snapshot-4-6"]
+    assert [stored.read(before=batch).count() for batch in (3, 4, 6, 7)] == [3, 4, 6, 7]
+
+
 def test_a_snapshot_can_merge_appended_rows(spark, table):
     def greatest(appended):
         return appended.groupBy("key").agg(F.max("value").alias("value"))

@@ -1,5 +1,8 @@
 """Streams give the batch result however their rows arrive and wherever they are stopped."""
 
+import os
+import time
+
 import pytest
 
 from rollbook import Location, bindings, storage
@@ -7,9 +10,12 @@ from rollbook.jobs import GROUPS
 from rollbook.sources.stored_table import StoredTable
 from rollbook.streaming import runner
 from rollbook.streaming.persons import stream_latest_addresses
+from rollbook.streaming.veterans import stream_veteran_roster
 from tests.messy import messy_rows
 from tests.support import (
     assert_same_as_sql,
+    bag,
+    enrolled,
     stopping_after,
     stopping_before,
     write_rows,
@@ -31,10 +37,12 @@ class Arrivals:
         feeds = {feed: Location(str(folder / feed), options=one_by_one) for feed in FEEDS}
         self.source = bindings(self.so_far()) | feeds
 
-    def next_piece(self):
+    def next_piece(self, days_old=0):
         for feed in FEEDS:
             rows = self.tables[feed][self.arrived :: PIECES]
-            write_rows(self.folder / feed / f"{self.arrived}.parquet", feed, rows)
+            file = self.folder / feed / f"{self.arrived}.parquet"
+            write_rows(file, feed, rows)
+            os.utime(file, (time.time() - days_old * 86_400,) * 2)
         self.arrived += 1
 
     def so_far(self):
@@ -67,11 +75,22 @@ def test_a_stream_neither_loses_nor_doubles_rows(spark, tmp_path, job):
     arrivals.next_piece()
     with stopping_after(StoredTable, "apply"):
         run()
-    arrivals.next_piece()
+    # A file that is moved into place keeps its old date.
+    arrivals.next_piece(days_old=200)
     assert_same_as_sql(run(), job.__name__, arrivals.so_far())
     assert_same_as_sql(run(), job.__name__, arrivals.so_far())
 
 
+def test_a_veteran_who_becomes_a_student_later_joins_the_roster_then(spark, tmp_path):
+    evidence = [{"person_id": p, "code_type": "ATTRIBUTE", "code": "VFOR"} for p in (1, 2)]
+    source, output = write_tables(tmp_path, person_codes=evidence, **enrolled(1)), tmp_path / "out"
+    assert bag(stream_veteran_roster(spark, source, output=str(output))) == bag([(1, 1001)])
+    for table, rows in enrolled(1, 2, 3).items():
+        write_rows(tmp_path / f"{table}.parquet", table, rows)
+    roster = stream_veteran_roster(spark, source, output=str(output))
+    assert bag(roster) == bag([(1, 1001), (2, 1002)])
+
+
 def test_state_is_kept_on_disk_on_a_cluster(spark, messy, tmp_path, monkeypatch):
     monkeypatch.setattr(runner, "runs_locally", lambda _: False)
     result = stream_latest_addresses(spark, messy, output=str(tmp_path))
