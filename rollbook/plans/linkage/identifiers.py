@@ -28,10 +28,19 @@ def mailboxes(tables: Tables) -> DataFrame:
 
 def homes(tables: Tables, where: Column | None = None) -> DataFrame:
     """Street lines that have a house number, each paired with its five-digit ZIP code."""
-    addresses = tables.read("addresses", where).where("zip IS NOT NULL AND line1 RLIKE '[0-9]'")
+    return _holdings(tables.read("addresses", where).where(is_home()), "home", home())
+
+
+def is_home() -> Column:
+    """Whether an address has a house number and a ZIP code."""
+    return (F.col("zip") != "") & F.col("line1").rlike("[0-9]")
+
+
+def home() -> Column:
+    """An address in the form in which homes are compared."""
     area = F.substring("zip", 1, 5)
     # The length keeps a short ZIP code from running into the house number.
-    return _holdings(addresses, "home", F.concat(F.length(area), area, folded("line1")))
+    return F.concat(F.length(area), area, folded("line1"))
 
 
 def phone_numbers(tables: Tables, where: Column | None = None) -> DataFrame:

@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rollbook.operators.facts import Fact, gather
 from rollbook.operators.joins import attach
 from rollbook.plans import coding
 from rollbook.plans.linkage.clusters import duplicate_person_clusters, household_clusters
-from rollbook.plans.students import first_listing, population, student_facts
+from rollbook.plans.students import current_names, first_listing, sampled, student_facts
 from rollbook.rules import DEFAULT_RULES, Rules
 from rollbook.sources.schemas import PERSON
 from rollbook.sources.tables import Source, Tables
@@ -33,14 +34,18 @@ def household_contact_leads(
 ) -> DataFrame:
     """Suggest the eldest of each student's household for the contact fields that are left blank.
 
-    Only persons with a known birthday take part, and the eldest gets no lead.
+    The eldest is chosen among the members with a known birthday, and gets no lead. ``years_older``
+    counts whole years; it and ``may_be_parent`` are null if the student's own birthday is unknown.
     """
-    persons = population(Tables(spark, source), {"born": coding.birthday("birth_date", rules)})
+    midnight = coding.birthday("birth_date", rules).cast("timestamp_ntz")
+    facts = [sampled(), current_names(), Fact("born", "person_bio", midnight)]
     shared = household_clusters(spark, source, rules).where("household_size > 1")
-    members = shared.join(persons.where("born IS NOT NULL"), PERSON)
-    eldest = members.groupBy("household_id").agg(F.min(F.struct("born", PERSON)).alias("eldest"))
-    leads = attach(members.where("is_student"), eldest, ["household_id"], "inner")
-    years_older = F.year("born") - F.year("eldest.born")
+    members = shared.join(gather(Tables(spark, source).read, PERSON, facts), PERSON)
+    dated = members.where("born IS NOT NULL").groupBy("household_id")
+    eldest = dated.agg(F.min(F.struct("born", PERSON)).alias("eldest"))
+    students = members.where("sampled AND current_names > 0")
+    leads = attach(students, eldest, ["household_id"], "inner")
+    years_older = F.expr("int(timestampdiff(YEAR, eldest.born, born))")
     return leads.where(f"{PERSON} != eldest.{PERSON}").select(
         PERSON,
         F.col(f"eldest.{PERSON}").alias("contact_id"),

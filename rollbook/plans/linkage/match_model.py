@@ -2,6 +2,9 @@
 
 A pair is one human, two members of a household, or two strangers. Relatives get a class of their
 own, since they agree on surname, home and phone and would otherwise pass for duplicates.
+
+Strangers agree more often on a value that many hold, such as a common name or a residence hall.
+Their chance of agreeing is raised accordingly for each pair.
 """
 
 from __future__ import annotations
@@ -41,14 +44,22 @@ class MatchModel:
     Attributes:
         sizes: The expected number of pairs in each class.
         chances: The chance of each level, indexed by class, field and level.
+        persons: How many persons there are.
     """
 
     sizes: np.ndarray
     chances: np.ndarray
+    persons: int
 
     def match_probability(self) -> Column:
         """The chance that a pair with the level columns ``FIELDS`` is one human."""
-        return 1 / (1 + F.exp(self._log_odds(1)) + F.exp(self._log_odds(2)))
+        return 1 / (1 + F.exp(self._log_odds(1)) + F.exp(self._log_odds(2) + self.commonness()))
+
+    def commonness(self) -> Column:
+        """The log of how much likelier than usual strangers share the values that a pair shares."""
+        usual = self.chances[2, :, LEVELS.index(SAME)] * max(self.persons, 1)
+        ratios = ((F.col(f"{f}_holders") - 2) / float(others) for f, others in zip(FIELDS, usual))
+        return sum(F.log(F.greatest(ratio, F.lit(1.0))) for ratio in ratios)
 
     def _log_odds(self, rival: int) -> Column:
         """The log odds of another class against that of one human."""
@@ -58,40 +69,45 @@ class MatchModel:
         return log_odds
 
 
-def fit(candidates: DataFrame, strangers: DataFrame, all_pairs: float) -> MatchModel:
+def fit(candidates: DataFrame, strangers: DataFrame, persons: int) -> MatchModel:
     """Fit the model by expectation maximisation.
 
-    Spark reduces the pairs to a count per pattern of levels. There are at most 4 ** 7 patterns
-    for any number of pairs, so the iterations need no further pass over the data.
+    Spark reduces the pairs to a count per pattern of levels and whole-numbered commonness. There
+    are at most 4 ** 7 patterns for any number of pairs, so the iterations need no further pass.
 
     Args:
         candidates: The levels of the pairs that have something in common.
         strangers: The levels of arbitrary pairs, which show how often values agree by chance.
-        all_pairs: How many pairs of persons there are; nearly all of them are strangers.
+        persons: How many persons there are; nearly all their pairs are strangers.
     """
-    patterns, counts = _count_patterns(candidates)
-    by_chance = _normalized(np.einsum("pfl,p->fl", *_count_patterns(strangers)) + 0.5)
+    patterns, counts, _ = _count_patterns(strangers, F.lit(0))
+    by_chance = _normalized(np.einsum("pfl,p->fl", patterns, counts) + 0.5)
     start = np.array(list(_START.values())).swapaxes(0, 1)
     chances = np.concatenate([start, by_chance[np.newaxis]])
-    sizes = np.array([counts.sum() / 2, counts.sum() / 2, all_pairs]) + 1
+    sizes = np.ones(len(chances))
+    model = MatchModel(sizes, chances, persons)
+    patterns, counts, commonness = _count_patterns(candidates, model.commonness())
+    sizes += [counts.sum() / 2, counts.sum() / 2, persons * (persons - 1) / 2]
 
     for _ in range(_MAX_ITERATIONS):
         joint = sizes * np.exp(np.einsum("pfl,cfl->pc", patterns, np.log(chances)))
+        joint[:, 2] *= np.exp(commonness)
         expected = (counts[:, np.newaxis] * _normalized(joint))[:, :2]
         fitted = _normalized(np.einsum("pfl,pc->cfl", patterns, expected) + _START_PAIRS * start)
         change = np.abs(fitted - chances[:2]).max()
         sizes[:2], chances[:2] = expected.sum(axis=0) + 1, fitted
         if change < _TOLERANCE:
             break
-    return MatchModel(sizes, chances)
+    return model
 
 
-def _count_patterns(pairs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """The patterns that occur, one-hot by field and level, and the number of pairs with each."""
-    rows = sorted(pairs.groupBy(*FIELDS).count().collect(), key=str)
+def _count_patterns(pairs: DataFrame, commonness: Column) -> tuple[np.ndarray, ...]:
+    """The patterns that occur, one-hot by field and level, with their counts and commonness."""
+    counted = pairs.groupBy(*FIELDS, F.round(commonness).alias("commonness")).count()
+    rows = sorted(counted.collect(), key=str)
     one_hot = [[[row[field] == level for level in LEVELS] for field in FIELDS] for row in rows]
     patterns = np.array(one_hot, dtype=float).reshape(-1, len(FIELDS), len(LEVELS))
-    return patterns, np.array([row["count"] for row in rows], dtype=float)
+    return patterns, *(np.array([row[c] for row in rows], float) for c in ("count", "commonness"))
 
 
 def _normalized(weights: np.ndarray) -> np.ndarray:

@@ -2,35 +2,29 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rollbook.functions.codes import classify
-from rollbook.functions.columns import named
-from rollbook.functions.text import digits, folded, is_real_number
-from rollbook.operators.facts import Fact, gather
+from rollbook.operators.history import Recency, latest
 from rollbook.operators.joins import attach, union_all
-from rollbook.plans import coding
-from rollbook.plans.linkage import identifiers, match_model
+from rollbook.operators.similarity import equal_pairs
+from rollbook.plans.linkage import identifiers, match_model, profiles
 from rollbook.plans.linkage.identifiers import IDENTIFIER
-from rollbook.plans.linkage.match_model import CLOSE, DIFFERENT, SAME
 from rollbook.plans.linkage.names import MAX_NAME_EDITS, namesakes
-from rollbook.plans.students import from_bio, is_current_name
+from rollbook.plans.linkage.profiles import NAMES
 from rollbook.rules import DEFAULT_RULES, Rules
 from rollbook.sources.schemas import PERSON
 from rollbook.sources.tables import Source, Tables
 from rollbook.storage import materialize
 
-_PAIR = ["person_a", "person_b"]
 _CONTACTS = ("mailbox", "phone", "home")
 
-# Up to how many edits two values of a profile count as close.
-_CLOSE_EDITS = {
-    "first_name": MAX_NAME_EDITS,
-    "last_name": MAX_NAME_EDITS,
-    "birth_date": 1,
-    "ssn": 1,
-}
+# Two persons are scored if, for one of these keys, they share a value from each group of kinds.
+_MATCH_KEYS = (
+    (("ssn",), (*NAMES, "birth_date", *_CONTACTS)),
+    (("birth_date",), NAMES, _CONTACTS),
+    (("latest_home",), NAMES, ("phone", "mailbox")),
+)
 
 
 def person_match_scores(
@@ -38,101 +32,74 @@ def person_match_scores(
 ) -> DataFrame:
     """Learn, without labels, how likely two person ids are one human, for manual review.
 
-    Two ids are scored if they share a tax number, mailbox, phone or home that few persons hold.
-    A birthday, filler or shared place is no evidence alone, so there the names must nearly agree
-    as well. The result gives ``match_probability``, and for each field whether the two values
-    are the same, close, different or (as null) missing. It shows none of the values.
+    One shared value may be a filler, so two ids are scored only if more speaks for them: nearly
+    equal names and any other value; a tax number and anything else; or a name and a contact detail
+    together with the birthday or the latest home. How many others hold a value decides neither
+    that nor any level, but agreement on a common value counts for less.
+
+    Ids whose whole profiles are equal are paired with the smallest of them, which stands for them
+    all in other pairs. The result gives ``match_probability``, and for each field whether any two
+    of the values on file are the same, or close, or all differ; null if one person has none. It
+    shows none of the values.
     """
     tables = Tables(spark, source)
-    profiles = materialize(_profiles(tables, rules), "profiles")
-    compared = materialize(_compare(_candidates(tables, profiles, rules), profiles), "pairs")
-
-    persons = profiles.count()
-    model = match_model.fit(compared, _strangers(profiles, persons), persons * (persons - 1) / 2)
-    probability = model.match_probability().alias("match_probability")
-    return compared.select(*_PAIR, probability, *match_model.FIELDS)
-
-
-def _profiles(tables: Tables, rules: Rules) -> DataFrame:
-    """One row per person, with the text that is compared. Fillers are null."""
-    recency = F.struct(is_current_name(), "activity_date", "last_name", "first_name")
-    facts = [Fact("name", "person_names", recency), *from_bio("birth_date", "ssn")]
-    return gather(tables.read, PERSON, facts).select(
-        PERSON,
-        folded("name.first_name").alias("first_name"),
-        folded("name.last_name").alias("last_name"),
-        coding.birthday("birth_date", rules).cast("string").alias("birth_date"),
-        F.when(is_real_number(digits("ssn"), 9), digits("ssn")).alias("ssn"),
+    names = profiles.names_of(tables)
+    traits = materialize(profiles.traits_of(tables, names, rules), "traits")
+    persons = materialize(profiles.summaries(traits, names), "profiles")
+    leaders = persons.where(f"{PERSON} = leader").select(PERSON)
+    traits = attach(traits, leaders, [PERSON], "left_semi")
+    holders = traits.groupBy(*IDENTIFIER).agg(F.count("*").alias("holders"))
+    traits = materialize(attach(traits, holders, IDENTIFIER), "holders")
+
+    # A copy of a profile compares with its leader as the leader does with itself.
+    copies = persons.where(f"{PERSON} != leader AND kinds >= {1 << len(NAMES)}")
+    copies = copies.selectExpr("leader AS a", "leader AS b", f"{PERSON} AS copy")
+    pairs = union_all([_by_names(traits, names), _by_keys(traits, tables), copies])
+    pairs = pairs.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
+    compared = materialize(profiles.compare(pairs, traits, persons), "pairs")
+
+    count = leaders.count()
+    strangers = profiles.compare(_strangers(leaders, count), traits, persons)
+    probability = match_model.fit(compared, strangers, count).match_probability()
+    return union_all([compared.where("a < b"), attach(copies, compared, ["a", "b"])]).select(
+        F.col("a").alias("person_a"),
+        F.coalesce("copy", "b").alias("person_b"),
+        probability.alias("match_probability"),
+        *match_model.FIELDS,
     )
 
 
-def _candidates(tables: Tables, profiles: DataFrame, rules: Rules) -> DataFrame:
-    """The pairs to score, each once, with a flag for each kind of contact that they share."""
-    readers = (
-        identifiers.tax_numbers,
-        identifiers.mailboxes,
-        identifiers.phone_numbers,
-        identifiers.homes,
-    )
-    holdings = union_all(read(tables) for read in readers)
-    shared = materialize(identifiers.shared_values(holdings, rules.max_holders), "shared")
-    by_value = shared.selectExpr("*", "explode(holders) AS a")
-    by_value = by_value.selectExpr("kind", "a", "explode(holders) AS b").where("a < b")
+def _by_names(traits: DataFrame, names: DataFrame) -> DataFrame:
+    """The pairs that share a value other than a name, and of whose names any two nearly agree."""
+    shared = traits.where((F.col("holders") > 1) & ~F.col("kind").isin(*NAMES))
+    blocks = shared.select(PERSON, F.xxhash64(*IDENTIFIER).alias("block"))
+    members = attach(blocks, names.dropna(), [PERSON], "inner").withColumnRenamed(PERSON, "member")
+    return namesakes(materialize(members, "members"), MAX_NAME_EDITS).where("a != b")
 
-    crowds = attach(holdings, shared.where("holders IS NULL"), IDENTIFIER, "left_semi")
-    crowds = crowds.selectExpr(PERSON, "concat(kind, ':', value) AS block").distinct()
-    birthdays = profiles.withColumn("block", F.col("birth_date"))
-    blocks = union_all([attach(crowds, profiles, [PERSON], "inner"), birthdays])
-    by_name = _similar_names(blocks, rules.max_holders)
 
-    pair = [F.least("a", "b").alias("person_a"), F.greatest("a", "b").alias("person_b")]
-    flags = [F.max(F.col("kind") == kind).alias(kind) for kind in _CONTACTS]
-    return union_all([by_value, by_name]).groupBy(*pair).agg(*flags)
+def _by_keys(traits: DataFrame, tables: Tables) -> DataFrame:
+    """The pairs that agree exactly on one of the match keys."""
+    by_date = Recency("activity_date", ("line1", "zip"), nulls_first=False)
+    addresses = latest(tables.read("addresses", identifiers.is_home()), [PERSON], by_date)
+    homes = addresses.select(F.lit("latest_home"), identifiers.home(), PERSON)
+    shared = traits.where("holders > 1").select(*IDENTIFIER, PERSON).union(homes)
 
+    def values(kinds: tuple[str, ...], name: str) -> DataFrame:
+        chosen = shared.where(F.col("kind").isin(*kinds))
+        return chosen.select(PERSON, F.xxhash64(*IDENTIFIER).alias(name))
 
-def _similar_names(members: DataFrame, max_holders: int) -> DataFrame:
-    """The pairs ``a``, ``b`` of one block whose names nearly agree.
+    def keys(first: tuple[str, ...], *others: tuple[str, ...]) -> DataFrame:
+        keyed = values(first, "block")
+        for kinds in others:
+            both = attach(values(kinds, "part"), keyed, [PERSON], "inner")
+            keyed = both.selectExpr(PERSON, "xxhash64(block, part) AS block")
+        return keyed.withColumnRenamed(PERSON, "member")
 
-    If more than ``max_holders`` of a block have the very same name, each is paired with the
-    smallest id among them, which then stands for that name. So a crowd of copies is linked
-    completely, by a linear number of pairs.
-    """
-    name = ["block", "first_name", "last_name"]
-    members = materialize(members.selectExpr(f"{PERSON} AS member", *name).dropna(), "members")
-    groups = members.groupBy(*name).agg(F.min("member").alias("leader"), F.count("*").alias("size"))
-    led = attach(members, groups.where(F.col("size") > max_holders), name)
-    followers = led.where("member != leader").selectExpr("leader AS a", "member AS b")
-    others = materialize(led.where("member = coalesce(leader, member)"), "names")
-    return union_all([followers, namesakes(others, MAX_NAME_EDITS).select("a", "b")])
-
-
-def _compare(pairs: DataFrame, profiles: DataFrame) -> DataFrame:
-    """The pairs with the level of agreement of each field."""
-    for side in "ab":
-        profile = profiles.select(F.col(PERSON).alias(f"person_{side}"), _profile().alias(side))
-        pairs = attach(pairs, profile, [f"person_{side}"])
-    contacts = {kind: F.when(F.col(kind), SAME).otherwise(DIFFERENT) for kind in _CONTACTS}
-    return pairs.select(*_PAIR, *named(_profile_levels() | contacts))
-
-
-def _strangers(profiles: DataFrame, persons: int) -> DataFrame:
-    """The levels of agreement between each person and an arbitrary other one."""
-    draw = F.xxhash64(PERSON)
-    shuffled = Window.partitionBy(F.pmod(draw, F.lit(persons // 1000 + 1))).orderBy(draw)
-    pairs = profiles.select(_profile().alias("a"), F.lead(_profile()).over(shuffled).alias("b"))
-    contacts = {kind: F.lit(DIFFERENT) for kind in _CONTACTS}
-    return pairs.where("b IS NOT NULL").select(*named(_profile_levels() | contacts))
+    return equal_pairs(materialize(union_all(keys(*key) for key in _MATCH_KEYS), "keys"))
 
 
-def _profile() -> Column:
-    return F.struct(*_CLOSE_EDITS)
-
-
-def _profile_levels() -> dict[str, Column]:
-    """How the profiles ``a`` and ``b`` agree on each of their fields."""
-    levels = {}
-    for field, limit in _CLOSE_EDITS.items():
-        a, b = F.col(f"a.{field}"), F.col(f"b.{field}")
-        close = (a != b) & (F.levenshtein(a, b, limit) > 0)
-        levels[field] = classify([(a == b, SAME), (close, CLOSE), (a != b, DIFFERENT)])
-    return levels
+def _strangers(persons: DataFrame, count: int) -> DataFrame:
+    """Each person paired with an arbitrary other one."""
+    draw = F.xxhash64(PERSON)
+    shuffled = Window.partitionBy(F.pmod(draw, F.lit(count // 1000 + 1))).orderBy(draw)
+    return persons.select(PERSON, F.lead(PERSON).over(shuffled)).toDF("a", "b").dropna()

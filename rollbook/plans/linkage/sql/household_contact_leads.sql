@@ -1,13 +1,12 @@
 -- Suggest the eldest of each student's household for the contact fields that are left blank.
 WITH members AS (
-    SELECT
-        person_id,
-        first_value(person_id) OVER by_age AS contact_id,
-        (year(birth_date) - year(first_value(birth_date) OVER by_age))::INTEGER AS years_older
-    FROM household_clusters JOIN person_bio USING (person_id)
-    WHERE birth_date::DATE <> DATE '1901-01-01'
-    WINDOW by_age AS (PARTITION BY household_id ORDER BY birth_date::DATE, person_id)
+    SELECT household_id, person_id, nullif(birth_date::DATE, DATE '1901-01-01') AS born
+    FROM household_clusters LEFT JOIN person_bio USING (person_id)
+), eldest AS (
+    SELECT household_id, first(person_id ORDER BY born, person_id) AS contact_id, min(born) AS since
+    FROM members WHERE born IS NOT NULL GROUP BY household_id
 )
-SELECT *, years_older >= 16 AS may_be_parent
-FROM members JOIN students USING (person_id)
+SELECT person_id, contact_id, year(age(born, since))::INTEGER AS years_older,
+    years_older >= 16 AS may_be_parent
+FROM members JOIN students USING (person_id) JOIN eldest USING (household_id)
 WHERE person_id <> contact_id

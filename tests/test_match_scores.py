@@ -3,13 +3,13 @@
 import random
 import string
 from datetime import datetime, timedelta
-from itertools import count
+from itertools import combinations, count
 
 import pytest
 
 from rollbook.plans.linkage.scores import person_match_scores
 from rollbook.sql import sql_for
-from tests.support import run_sql, write_tables
+from tests.support import rows_of, run_sql, write_tables
 
 
 class Town:
@@ -62,7 +62,7 @@ class Town:
             person_bio=table(lambda p: {"birth_date": p["born"], "ssn": p["ssn"]}),
             addresses=table(lambda p: {"line1": p["home"], "zip": "00501"}),
             phones=table(lambda p: {"phone_number": p["phone"]}),
-            emails=table(lambda p: {"email": f"{p['mail']}@example.com"}),
+            emails=table(lambda p: {"email": p["mail"] and f"{p['mail']}@example.com"}),
         )
 
 
@@ -87,6 +87,35 @@ def test_a_crowd_of_copies_is_linked_by_a_linear_number_of_pairs(spark, tmp_path
     assert sum(row.person_b in copies for row in rows) <= 2 * len(copies)
 
 
+def test_an_eleventh_namesake_or_holder_removes_no_pair_and_changes_no_level(spark, tmp_path):
+    town, groups = Town(families=200), {}
+    for size in (10, 11, 60):
+        common = {"first": town.word(), "last": town.word(), "born": datetime(1990, 1, size // 2)}
+        common |= {"mail": town.word(), "phone": None}
+        numbers = [f"9000{size}001", f"9000{size}002", *(town.digits(9) for _ in range(size - 2))]
+        groups[size] = [town.add(common | {"ssn": n, "home": f"{n} Ash St"}) for n in numbers]
+    rows = {row[:2]: row for row in person_match_scores(spark, town.write(tmp_path)).collect()}
+
+    for members in groups.values():
+        assert set(combinations(members, 2)) <= rows.keys()
+        levels = rows[members[0], members[1]][3:]
+        assert levels == ("same", "same", "same", "close", "same", None, "different")
+    few, many = (rows[tuple(groups[size][2:4])].match_probability for size in (10, 60))
+    assert few > many
+
+
+def test_former_names_count_and_a_missing_mailbox_is_no_disagreement(spark, tmp_path):
+    names = [(1, "Ann", "Lee", "N"), (1, "Ann", "Novak", None), (2, "Anne", "Lee", None)]
+    source = write_tables(
+        tmp_path,
+        person_names=rows_of("person_id first_name last_name change_ind", *names),
+        person_bio=[{"person_id": person, "birth_date": datetime(1990, 1, 1)} for person in (1, 2)],
+        emails=[{"person_id": 1, "email": "ann@example.com"}],
+    )
+    [row] = person_match_scores(spark, source).collect()
+    assert row[3:] == ("close", "same", "same", None, None, None, None)
+
+
 def test_near_namesakes_with_one_birthday_and_tax_number_score_high(spark, sample):
     _, pairs = run_sql(sample, sql_for("duplicate_person_pairs"))
     certain = {(a, b) for a, b, _, same_ssn in pairs if same_ssn}
