@@ -7,9 +7,26 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from rollbook.plans.estimates import imputation, sketches, weights
-from rollbook.plans.extract import audit, incremental, parts, record, submission
+from rollbook.plans.extract import (
+    audit,
+    field_history,
+    incremental,
+    merged,
+    parts,
+    record,
+    submission,
+)
 from rollbook.plans.linkage import clusters, leads, names, scores
-from rollbook.plans.quality import conflicts, fields, keys, loading, values, worklists
+from rollbook.plans.quality import (
+    conflicts,
+    fields,
+    impact,
+    keys,
+    loading,
+    trace,
+    values,
+    worklists,
+)
 from rollbook.plans.reports import accounts, contacts, population, residency
 from rollbook.plans.steps import filters, joins, layouts, recodes, reductions
 from rollbook.streaming import persons, veterans
@@ -26,6 +43,8 @@ GROUPS: dict[str, list[Job]] = {
         submission.extract_resubmission_changes,
         incremental.extract_incremental_upsert,
         incremental.apply_delivery,
+        merged.merged_student_submission,
+        field_history.extract_field_history,
     ],
     "sections": [
         parts.study_id_crosswalk,
@@ -57,7 +76,9 @@ GROUPS: dict[str, list[Job]] = {
         conflicts.veteran_reversed_exemptions,
         conflicts.unlisted_phone_exposure,
         worklists.missing_graduation_worklist,
-        worklists.miskeyed_code_impact,
+        impact.miskeyed_code_impact,
+        impact.null_order_impact,
+        trace.student_source_trace,
     ],
     "reports": [
         population.distinct_person_codes,

@@ -20,6 +20,8 @@ MISSING, UNMAPPED = -1, -99
 CITIZEN, PERMANENT_RESIDENT, NONCITIZEN = 1, 2, 3
 DIPLOMA, EQUIVALENCY, HOME_SCHOOLED = 1, 2, 4
 OUT_OF_STATE, IN_STATE = 0, 1
+# The type of both phone numbers. It is sent even if there is no number.
+PHONE_TYPE = 1
 
 # The race reporting categories, spelled as they are reported; the second ends in a space.
 RACE_CATEGORIES = {

@@ -62,7 +62,8 @@ def graduation_year_imputation(
 def _graduation_traits(tables: Tables, rules: Rules) -> DataFrame:
     is_term = matches_whole("term_code", "[0-9]{6}")
     first_term = Fact("first_term", "student_terms", whole_number("term_code"), is_term, F.min)
-    gathered = student_facts(tables, [picks.school().fact(), first_term, *from_bio("birth_date")])
+    facts = [picks.school(rules).fact(), first_term, *from_bio("birth_date")]
+    gathered = student_facts(tables, facts)
     known_year, entry_year = F.year("school.graduation_date"), F.expr("first_term div 100")
     birthday = coding.birthday("birth_date", rules)
     traits = {
@@ -87,7 +88,7 @@ def residency_imputation(
     score sensibly. It is not told which state is the institution's own.
     """
     facts = [
-        picks.residency().fact(),
+        picks.residency(rules).fact(),
         picks.permanent_address(rules).fact(),
         picks.mailing_address(rules).fact(),
         *from_bio("citizen_code"),

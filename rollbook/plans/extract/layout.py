@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql.types import IntegerType, LongType, StringType
 
 from rollbook.operators.layout import Field, blank, constant, copied
-from rollbook.plans.coding import MISSING
+from rollbook.plans.coding import MISSING, PHONE_TYPE
 from rollbook.rules import Rules
 from rollbook.sources.schemas import PERSON
 
@@ -32,9 +32,9 @@ def record_layout(rules: Rules) -> list[Field]:
         *_coded("ResidentofState"),
         *_text("MailLine1", "MailLine2", "MailCity", "MailState", "MailZip"),
         *_text("Phone1Number"),
-        *_coded("Phone1Type"),
+        constant("Phone1Type", PHONE_TYPE),
         *_text("Phone2Number"),
-        *_coded("Phone2Type"),
+        constant("Phone2Type", PHONE_TYPE),
         *_text("CAMPUSEMAILADDRESS", "PreferredEmailAddress"),
         *_blank("ParentFirstName", "ParentMiddleName", "ParentLastName", "ParentSuffix"),
         *_blank("ParentAddressLine1", "ParentAddressLine2", "ParentAddressCity"),

@@ -6,6 +6,7 @@ last, because they alone can give a person several records.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,7 +20,7 @@ from rollbook.plans.extract.layout import NAME_FIELDS, STUDENT_ID, record_layout
 from rollbook.rules import DEFAULT_RULES, Rules
 from rollbook.sources.delimited import encode_record
 from rollbook.sources.schemas import PERSON, tables_with
-from rollbook.sources.tables import Source, Tables, bindings
+from rollbook.sources.tables import Source, Tables, bindings, with_cohort
 
 DEFAULT_CENSUS_DATE = date(2016, 7, 1)
 
@@ -27,18 +28,29 @@ DEFAULT_CENSUS_DATE = date(2016, 7, 1)
 HISTORY_TABLES = [name for name in tables_with("activity_date") if name != "person_names"]
 
 
-def build_extract(spark: SparkSession, source: Source, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def build_extract(
+    spark: SparkSession,
+    source: Source,
+    rules: Rules = DEFAULT_RULES,
+    person_ids: Sequence[int] | None = None,
+) -> DataFrame:
     """Build the extract as 80 named and typed columns.
 
     There is one row per current name row of a sampled person; no other table adds or drops one.
+    ``person_ids`` takes the place of the cohort.
     """
-    rows = record_fields(Tables(spark, source), sections.whole_record(rules))
-    return apply_layout(rows, record_layout(rules))
+    tables = Tables(spark, with_cohort(spark, source, person_ids))
+    return apply_layout(record_fields(tables, sections.whole_record(rules)), record_layout(rules))
 
 
-def student_extract(spark: SparkSession, source: Source, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def student_extract(
+    spark: SparkSession,
+    source: Source,
+    rules: Rules = DEFAULT_RULES,
+    person_ids: Sequence[int] | None = None,
+) -> DataFrame:
     """Build the extract as the comma-separated record of each ``StudentID``."""
-    return encoded(build_extract(spark, source, rules))
+    return encoded(build_extract(spark, source, rules, person_ids))
 
 
 def extract_as_of(

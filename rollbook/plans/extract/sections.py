@@ -22,9 +22,6 @@ from rollbook.rules import Rules
 from rollbook.sources.schemas import PERSON
 from rollbook.sources.tables import Tables
 
-# The recipient's type code for both phone numbers. It is sent even if there is no number.
-PHONE_TYPE = 1
-
 RACE_FLAGS = ("white", "black", "asian", "americanindian", "nativehaw")
 
 
@@ -89,7 +86,7 @@ def citizenship(rules: Rules) -> Section:
     """Permanent resident if the latest visa says so, otherwise the person's own code."""
     status = F.when(coding.grants_residence("visa", rules), coding.PERMANENT_RESIDENT)
     status = status.otherwise(coding.own_citizenship("citizen_code", rules))
-    facts = [picks.visa().fact(), *students.from_bio("citizen_code")]
+    facts = [picks.visa(rules).fact(), *students.from_bio("citizen_code")]
     return Section(facts, {"CitizenStatus": status})
 
 
@@ -117,7 +114,7 @@ def high_school(rules: Rules) -> Section:
     )
     fields = {"HighSchoolType": completion, "GraduationYear": F.year("school.graduation_date")}
     lookup = partial(coding.with_school_name, school_code="school.school_code")
-    return Section([picks.school().fact()], fields, [lookup])
+    return Section([picks.school(rules).fact()], fields, [lookup])
 
 
 def race_and_ethnicity(rules: Rules) -> Section:
@@ -134,7 +131,7 @@ def race_and_ethnicity(rules: Rules) -> Section:
 def residency(rules: Rules) -> Section:
     """Whether the student is in state in their latest term."""
     status = coding.residency_status("residency.residency_code", rules)
-    return Section([picks.residency().fact()], {"ResidentofState": status})
+    return Section([picks.residency(rules).fact()], {"ResidentofState": status})
 
 
 def permanent_address(rules: Rules) -> Section:
@@ -205,7 +202,8 @@ def _address(pick: picks.Pick, prefix: str, **last_fields: str) -> Section:
 
 def _phone(pick: picks.Pick, prefix: str) -> Section:
     number = join_text(f"{pick.name}.area_code", f"{pick.name}.phone_number")
-    return Section([pick.fact()], {f"{prefix}Number": number, f"{prefix}Type": F.lit(PHONE_TYPE)})
+    fields = {f"{prefix}Number": number, f"{prefix}Type": F.lit(coding.PHONE_TYPE)}
+    return Section([pick.fact()], fields)
 
 
 def _email(pick: picks.Pick, name: str) -> Section:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -35,53 +35,60 @@ class Pick:
         return Fact(self.name, self.table, self.recency.row(), self.eligible)
 
 
-def visa() -> Pick:
+def under(rules: Rules, order: Recency) -> Recency:
+    """The order with undated rows where the rules put them."""
+    return replace(order, nulls_first=rules.undated_rows_win)
+
+
+def visa(rules: Rules) -> Pick:
     """The latest visa, of any type."""
-    return Pick("visa", "visas", VISA_ORDER)
+    return Pick("visa", "visas", under(rules, VISA_ORDER))
 
 
-def school() -> Pick:
+def school(rules: Rules) -> Pick:
     """The school record that was last entered or edited."""
-    return Pick("school", "high_schools", SCHOOL_ORDER)
+    return Pick("school", "high_schools", under(rules, SCHOOL_ORDER))
 
 
-def residency() -> Pick:
+def residency(rules: Rules) -> Pick:
     """The student record of the latest term, even if that term lies ahead."""
-    return Pick("residency", "student_terms", TERM_ORDER)
+    return Pick("residency", "student_terms", under(rules, TERM_ORDER))
 
 
 def permanent_address(rules: Rules) -> Pick:
     """The latest permanent address."""
     eligible = F.col("addr_type") == rules.permanent_address
-    return Pick("permanent_address", "addresses", ADDRESS_ORDER, eligible)
+    return Pick("permanent_address", "addresses", under(rules, ADDRESS_ORDER), eligible)
 
 
 def mailing_address(rules: Rules) -> Pick:
     """The latest mailing address."""
     eligible = F.col("addr_type") == rules.mailing_address
-    return Pick("mailing_address", "addresses", POSTAL_ORDER, eligible)
+    return Pick("mailing_address", "addresses", under(rules, POSTAL_ORDER), eligible)
 
 
 def permanent_phone(rules: Rules) -> Pick:
     """The latest permanent phone that is not unlisted."""
-    return Pick("permanent_phone", "phones", PHONE_ORDER, _listed(rules.permanent_phone, rules))
+    eligible = _listed(rules.permanent_phone, rules)
+    return Pick("permanent_phone", "phones", under(rules, PHONE_ORDER), eligible)
 
 
 def local_phone(rules: Rules) -> Pick:
     """The latest local phone that is not unlisted."""
-    return Pick("local_phone", "phones", PHONE_ORDER, _listed(rules.local_phone, rules))
+    eligible = _listed(rules.local_phone, rules)
+    return Pick("local_phone", "phones", under(rules, PHONE_ORDER), eligible)
 
 
 def campus_email(rules: Rules) -> Pick:
     """The latest active mail address in the campus domain."""
     eligible = _active(rules) & in_domain("email", rules.campus_domain)
-    return Pick("campus_email", "emails", EMAIL_ORDER, eligible)
+    return Pick("campus_email", "emails", under(rules, EMAIL_ORDER), eligible)
 
 
 def preferred_email(rules: Rules) -> Pick:
     """The latest active mail address that is marked as preferred, in any domain."""
     eligible = _active(rules) & (F.col("preferred_ind") == rules.preferred_email)
-    return Pick("preferred_email", "emails", EMAIL_ORDER, eligible)
+    return Pick("preferred_email", "emails", under(rules, EMAIL_ORDER), eligible)
 
 
 def contacts(rules: Rules) -> list[Pick]:
@@ -98,7 +105,7 @@ def contacts(rules: Rules) -> list[Pick]:
 
 def every(rules: Rules) -> list[Pick]:
     """All nine picks."""
-    return [visa(), school(), residency(), *contacts(rules)]
+    return [visa(rules), school(rules), residency(rules), *contacts(rules)]
 
 
 def _listed(phone_type: str, rules: Rules) -> Column:

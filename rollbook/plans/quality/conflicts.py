@@ -24,7 +24,7 @@ def citizenship_conflicts(
 ) -> DataFrame:
     """List students whose visas and own citizenship code disagree, or whose residence is missed."""
     qualifies = coding.grants_residence(F.struct("visa_type", "expire_date"), rules)
-    facts = [picks.visa().fact(), Fact("any_qualifies", "visas", qualifies)]
+    facts = [picks.visa(rules).fact(), Fact("any_qualifies", "visas", qualifies)]
     gathered = student_facts(Tables(spark, source), [*facts, *from_bio("citizen_code")])
 
     visa, own_code = F.col("visa"), F.col("citizen_code")

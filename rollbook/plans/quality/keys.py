@@ -105,9 +105,10 @@ def latest_record_ambiguity(
     sort_columns = sorted({found[0].recency.by for found in by_table.values()})
     levels = candidates.groupBy("pick", PERSON, *sort_columns).count()
     levels = levels.withColumn("missing", ~any_of(map(F.isnotnull, sort_columns)))
+    beats_all = F.col("missing") & F.lit(rules.undated_rows_win)
     tops = levels.groupBy("pick", PERSON).agg(
-        F.max(F.struct("missing", *sort_columns, "count"))["count"].alias("tied_rows"),
-        (F.max("missing") & ~F.min("missing")).alias("null_wins"),
+        F.max(F.struct(beats_all, *sort_columns, "count"))["count"].alias("tied_rows"),
+        (F.max(beats_all) & ~F.min("missing")).alias("null_wins"),
     )
     return tops.where("tied_rows > 1 OR null_wins")
 

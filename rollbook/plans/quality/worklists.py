@@ -7,33 +7,20 @@ from pyspark.sql import functions as F
 
 from rollbook.functions.codes import classify, or_default
 from rollbook.operators.facts import Fact, row_count
-from rollbook.operators.reshape import differences
 from rollbook.plans import coding, picks
-from rollbook.plans.extract import sections
 from rollbook.plans.students import student_facts
 from rollbook.rules import DEFAULT_RULES, Rules
 from rollbook.sources.schemas import PERSON
-from rollbook.sources.tables import Source, Tables, bindings
+from rollbook.sources.tables import Source, Tables
 
-# The hand-typed codes that are safe to tidy. Tidying an opt-out flag could expose a phone number.
-TYPED_CODES = {
-    "person_bio": ["sex", "marital_code", "citizen_code"],
-    "visas": ["visa_type"],
-    "account_txns": ["detail_code"],
-    "person_codes": ["code"],
-    "high_schools": ["school_code", "admit_code"],
-    "student_terms": ["residency_code"],
-    "addresses": ["addr_type"],
-    "phones": ["phone_type"],
-    "emails": ["status_ind", "preferred_ind"],
-}
 
-
-def missing_graduation_worklist(spark: SparkSession, source: Source) -> DataFrame:
+def missing_graduation_worklist(
+    spark: SparkSession, source: Source, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """List the students without a graduation year, with the cause and any other year on file."""
     tables = Tables(spark, source)
     facts = [
-        picks.school().fact(),
+        picks.school(rules).fact(),
         row_count("school_records", "high_schools"),
         Fact("other_year", "high_schools", F.year("graduation_date")),
     ]
@@ -50,26 +37,3 @@ def missing_graduation_worklist(spark: SparkSession, source: Source) -> DataFram
         "school_name",
         "other_year",
     )
-
-
-def miskeyed_code_impact(
-    spark: SparkSession, source: Source, rules: Rules = DEFAULT_RULES
-) -> DataFrame:
-    """List the fields that are off only because a code is in lower case or has a stray space.
-
-    The extract matches codes exactly, so it passes over an address of type ``pr`` in silence.
-    This builds each record a second time from tidied codes, and shows both values.
-    """
-    whole, tables = sections.whole_record(rules), Tables(spark, source)
-    tidied = {
-        table: tables.raw(table).withColumns({code: F.upper(F.trim(code)) for code in codes})
-        for table, codes in TYPED_CODES.items()
-    }
-
-    def records(origin: Tables, name: str) -> DataFrame:
-        gathered = student_facts(origin, whole.facts)
-        return whole.add_as_struct(gathered, origin, name).select(PERSON, name)
-
-    repaired = records(Tables(spark, bindings(source) | tidied), "repaired")
-    both = records(tables, "submitted").join(repaired, PERSON).where("submitted != repaired")
-    return differences(both, PERSON, "submitted", "repaired")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from rollbook.functions.codes import or_default
 from rollbook.functions.money import TOTAL_TYPE, total
-from rollbook.operators.history import Recency
+from rollbook.operators.history import Recency, latest
 from rollbook.operators.joins import union_all
 from rollbook.plans import coding
 from rollbook.plans.ledger import postings
@@ -17,15 +17,16 @@ from rollbook.sources.tables import Source, Tables
 
 
 def latest_account_posting(spark: SparkSession, source: Source) -> DataFrame:
-    """Give each person's latest posting and their number of postings. Undated postings lose."""
-    details = ["detail_code", "amount", "term_code"]
-    recency = Recency("activity_date", ["txn_id", *details], nulls_first=False)
-    return (
-        postings(Tables(spark, source), PERSON, *details, "activity_date")
-        .groupBy(PERSON)
-        .agg(F.max(recency.row()).alias("latest"), F.count("*").alias("postings"))
-        .select(PERSON, *(f"latest.{c}" for c in (*recency.ties, recency.by)), "postings")
-    )
+    """Give each person's latest posting and their number of postings. Undated postings lose.
+
+    Copies do not change a maximum, so the posting is picked at the scan. Only the two ids are
+    shuffled row by row, to count each posting once.
+    """
+    tables = Tables(spark, source)
+    recency = Recency("activity_date", ["txn_id", "detail_code", "amount", "term_code"], False)
+    picked = latest(tables.read("account_txns"), [PERSON], recency)
+    counted = postings(tables, PERSON).groupBy(PERSON).agg(F.count("*").alias("postings"))
+    return picked.join(counted, PERSON).select(PERSON, *recency.ties, recency.by, "postings")
 
 
 def veteran_evidence(

@@ -112,7 +112,7 @@ def citizenship_by_cutoff(
     years: Sequence[int] = DEFAULT_CUTOFF_YEARS,
 ) -> DataFrame:
     """Show how the citizenship counts shift if the visa cutoff is 1 January of other years."""
-    facts = [picks.visa().fact(), *from_bio("citizen_code")]
+    facts = [picks.visa(rules).fact(), *from_bio("citizen_code")]
     resident = {year: coding.grants_residence("visa", rules, date(year, 1, 1)) for year in years}
     own_status = coding.own_citizenship("citizen_code", rules)
     statuses = student_facts(Tables(spark, source), facts).select(
@@ -137,10 +137,12 @@ def citizenship_by_cutoff(
     return statuses.select(as_rows(map(counts, resident)))
 
 
-def top_feeder_schools(spark: SparkSession, source: Source, top: int = 10) -> DataFrame:
+def top_feeder_schools(
+    spark: SparkSession, source: Source, rules: Rules = DEFAULT_RULES, top: int = 10
+) -> DataFrame:
     """Rank the high schools that sent the most students in each graduation year."""
     tables = Tables(spark, source)
-    graduates = student_facts(tables, [picks.school().fact()]).select(
+    graduates = student_facts(tables, [picks.school(rules).fact()]).select(
         F.year("school.graduation_date").alias("graduation_year"), "school.school_code"
     )
     schools = graduates.dropna().groupBy("graduation_year", "school_code")

@@ -38,13 +38,13 @@ def record_constants(
     spark: SparkSession, source: Source, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """Give each current name row the fields that are the same in every record."""
-    fields = ("FileSpecVers", "InstituteID", "RelOtherContacttoStudent", "RelAddlContacttoStudent")
+    fields = [field.name for field in record_layout(rules) if field.origin == "constant"]
     return _part_of_layout(Tables(spark, source), rules, *fields)
 
 
 def record_blanks(spark: SparkSession, source: Source, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Give each current name row the record's other name fields, for which there is no data."""
-    fields = ("Lastname", "MaidenName", "SpouseFname", "SpouseMname", "SpouseLname")
+    """Give each current name row the fields of the record for which there is no data."""
+    fields = [field.name for field in record_layout(rules) if field.origin == "blank"]
     return _part_of_layout(Tables(spark, source), rules, *fields)
 
 

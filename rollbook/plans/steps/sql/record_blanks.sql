@@ -1,4 +1,3 @@
--- Give each current name row the record's other name fields, for which there is no data.
-SELECT person_id AS StudentID, last_name AS Lastname, NULL::VARCHAR AS MaidenName,
-    NULL::VARCHAR AS SpouseFname, NULL::VARCHAR AS SpouseMname, NULL::VARCHAR AS SpouseLname
-FROM current_name_rows
+-- Give each current name row the fields of the record for which there is no data.
+SELECT person_id AS StudentID, COLUMNS('^(Maiden|Spouse|Parent|Oth|Additional)')
+FROM current_name_rows LEFT JOIN (FROM build_extract LIMIT 0) ON false

@@ -21,6 +21,9 @@ class Rules:
     campus_domain: str = "campus.example.edu"
     visa_cutoff: date = date(2017, 1, 1)
 
+    # Whether a row without a date, term or sequence number counts as the latest or the earliest.
+    undated_rows_win: bool = True
+
     # Codes of the biographical record.
     male: str = "M"
     female: str = "F"

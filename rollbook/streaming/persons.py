@@ -23,7 +23,8 @@ def stream_latest_addresses(
     """Keep every person's latest permanent and mailing address current."""
     key = [PERSON, "addr_type"]
     wanted = F.col("addr_type").isin(rules.permanent_address, rules.mailing_address)
-    winners = latest(Tables(spark, source).stream("addresses", wanted), key, picks.ADDRESS_ORDER)
+    arrivals = Tables(spark, source).stream("addresses", wanted)
+    winners = latest(arrivals, key, picks.under(rules, picks.ADDRESS_ORDER))
     return keep_current(winners, output or work_folder(spark, "addresses"), key)
 
 

@@ -1,14 +1,26 @@
-"""The effect of miskeyed codes, against two extracts that are built in SQL and compared."""
+"""The effects of miskeyed codes and of the null order: by hand, and by comparing two extracts.
 
+All names and numbers are made up for the test.
+"""
+
+from rollbook import Rules, build_extract
 from rollbook.plans.extract.layout import NAME_FIELDS
-from rollbook.plans.quality.worklists import TYPED_CODES, miskeyed_code_impact
+from rollbook.plans.quality.impact import (
+    TYPED_CODES,
+    WITHHELD,
+    miskeyed_code_impact,
+    null_order_impact,
+)
 from rollbook.sql import sql_for
 from tests.messy import messy_rows
-from tests.support import bag, run_sql, write_tables
+from tests.support import bag, enrolled, rows_of, run_sql, write_tables
+
+EXTRACT = sql_for("build_extract")
+EXTRACT_WITH_NULLS_LAST = EXTRACT.replace("NULLS FIRST", "NULLS LAST")
 
 
-def field_values(folder):
-    columns, records = run_sql(folder, sql_for("build_extract"))
+def field_values(folder, statement=EXTRACT):
+    columns, records = run_sql(folder, statement)
     return {
         (record[3], name): None if value is None else str(value)
         for record in records
@@ -17,12 +29,58 @@ def field_values(folder):
     }
 
 
-def test_the_impact_is_the_difference_to_an_extract_of_tidied_tables(spark, messy, tmp_path):
+def tidied(folder, leave=None):
     tables = messy_rows()
     for table, codes in TYPED_CODES.items():
         for row in tables[table]:
-            row.update({code: row[code].strip(" ").upper() for code in codes if row[code]})
-    submitted, repaired = field_values(messy), field_values(write_tables(tmp_path, **tables))
-    expected = [(*at, old, repaired[at]) for at, old in submitted.items() if old != repaired[at]]
+            row.update({c: row[c].strip(" ").upper() for c in codes if row[c] and c != leave})
+    return write_tables(folder, **tables)
+
+
+def test_the_impact_is_the_difference_to_an_extract_of_tidied_tables(spark, messy, tmp_path):
+    tidy = tidied(tmp_path / "all")
+    submitted, repaired = field_values(messy), field_values(tidy)
+    harmless = field_values(tidied(tmp_path / "but-opt-outs", "unlisted_ind"))
+    found = {row[:2]: row[2:] for row in miskeyed_code_impact(spark, messy).collect()}
+
+    before, after = (bag(r[3:4] for r in run_sql(folder, EXTRACT)[1]) for folder in (messy, tidy))
+    expected = {(*p, "records"): (str(before[p]), str(n)) for p, n in after.items() if n != before[p]}
+    for at, old in submitted.items():
+        if old != repaired[at]:
+            released = at[1].startswith("Phone") and found[at][1] == WITHHELD
+            assert released or repaired[at] == harmless[at]
+            expected[at] = (old, WITHHELD if released else repaired[at])
+    assert expected and found == expected
+
+
+def test_states_flags_and_change_indicators_are_tidied_too(spark, tmp_path):
+    tables = enrolled(1, 2)
+    tables["person_names"][1]["change_ind"] = " "
+    source = write_tables(
+        tmp_path,
+        **tables,
+        addresses=rows_of("person_id addr_type state_code", (1, "PR", "qm"), (1, "MA", "QM")),
+        phones=rows_of(
+            "person_id phone_type phone_number unlisted_ind",
+            *[(1, "MA", "5550100", "n"), (1, "pr", "5550101", "N"), (1, "PR", "5550102", "y")],
+        ),
+    )
+    assert bag(miskeyed_code_impact(spark, source)) == bag(
+        [
+            (1, "PermState", "qm", "QM"),
+            (1, "Phone1Number", None, WITHHELD),
+            (1, "Phone2Number", None, "5550101"),
+            (2, "records", "0", "1"),
+        ]
+    )
+
+
+def test_undated_rows_lose_every_pick_if_the_rules_say_so(spark, messy):
+    extract = build_extract(spark, messy, Rules(undated_rows_win=False))
+    assert bag(extract) == bag(run_sql(messy, EXTRACT_WITH_NULLS_LAST)[1])
+
 
-    assert expected and bag(miskeyed_code_impact(spark, messy)) == bag(expected)
+def test_the_impact_of_the_null_order_is_the_difference_of_both_extracts(spark, messy):
+    wins, loses = field_values(messy), field_values(messy, EXTRACT_WITH_NULLS_LAST)
+    expected = [(*at, value, loses[at]) for at, value in wins.items() if value != loses[at]]
+    assert expected and bag(null_order_impact(spark, messy)) == bag(expected)

@@ -6,13 +6,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from rollbook.jobs import GROUPS, JOBS
-from rollbook.operators import joins
+from rollbook.operators import joins, similarity
 from rollbook.operators.ranking import number_rows
 from rollbook.operators.skew import GROUP_LIMIT_SETTING
+from rollbook.plans.extract import incremental
 from rollbook.plans.extract.record import build_extract
 from rollbook.plans.linkage import identifiers
 from rollbook.sources.tables import Tables
-from tests.support import assert_same_as_sql, plan_of
+from tests.support import assert_same_as_sql, enrolled, plan_of, write_tables
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -89,6 +90,47 @@ def test_copies_are_numbered_by_many_tasks(spark, copies):
     assert largest_share(sorted_copies, F.input_file_name()) < 0.15
 
 
+def test_short_names_of_one_block_are_paired_by_many_tasks(spark, settings):
+    settings({"spark.sql.shuffle.partitions": 32})
+    name = "concat(char(65 + id div 50), char(65 + id % 50)) AS text"
+    members = spark.range(2500).selectExpr("0 AS block", name, "id AS member")
+    meetings = similarity._meetings(similarity._texts(members).drop("count"), 2)
+    assert largest_share(meetings, F.spark_partition_id()) < 0.15
+    assert similarity.near_pairs(members, 2).count() == 2500 * 2499 // 2
+
+
+def test_a_small_delivery_merges_only_the_facts_that_it_touches(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(joins, "MAX_LISTED_KEYS", 0)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", 0)
+    everyone, stored = enrolled(*range(2000)), incremental.StoredExtract(spark, str(tmp_path / "to"))
+    stored.apply(0, write_tables(tmp_path / "0", **everyone))
+
+    shuffled, merge_offers = [], incremental.merge_offers
+
+    def counting(offered, key, facts):
+        shuffled.append(offered.count())
+        return merge_offers(offered, key, facts)
+
+    monkeypatch.setattr(incremental, "merge_offers", counting)
+    terms = [{"person_id": person, "residency_code": "1"} for person in range(0, 2000, 100)]
+    cohort = everyone["study_cohort"]
+    stored.apply(1, write_tables(tmp_path / "1", study_cohort=cohort, student_terms=terms))
+    assert shuffled == [3 * len(terms)]
+    assert dict(stored.read().groupBy("ResidentofState").count().collect()) == {1: 20, -1: 1980}
+
+
+@pytest.mark.parametrize("name", ["miskeyed_code_impact", "null_order_impact"])
+def test_two_versions_of_the_record_take_one_scan_of_each_large_table(spark, messy, name):
+    scans = re.findall(r"Location: .*/(\w+)\.parquet", plan_of(JOBS[name](spark, messy), "formatted"))
+    assert {table for table in scans if scans.count(table) > 1} == {"code_labels"}
+
+
+def test_only_the_ids_of_the_ledger_are_shuffled_to_count_postings(spark, messy):
+    plan = plan_of(JOBS["latest_account_posting"](spark, messy))
+    keys = [re.findall(r"(\w+)#", key) for key in re.findall(r"hashpartitioning\((.*?)\)", plan)]
+    assert sorted(keys) == [["person_id"], ["person_id"], ["txn_id", "person_id"]]
+
+
 @pytest.mark.parametrize(
     "name",
     [
