@@ -2,7 +2,7 @@
 
 The log-odds are a sum of lookup tables: one for each feature and one for each of a few pairs. They
 are learned by cyclic boosting, which visits the tables in turn and adds to each a shallow tree that
-splits only on its own features. Scoring needs no trees; it bins the features and adds table entries.
+splits only on its own features. Scoring needs no trees: it bins the features and adds entries.
 """
 
 from __future__ import annotations
@@ -112,7 +112,7 @@ def _strongest_pairs(rows: np.ndarray, slopes: np.ndarray, boosting: Boosting) -
 
 
 def _tree(sums: np.ndarray, damping: float, depth: int = 2) -> tuple[float, np.ndarray]:
-    """A greedy tree over cells that hold sums of gradient and curvature: its gain and its values."""
+    """The gain and the values of a greedy tree over cells of summed gradient and curvature."""
 
     def merit(totals: np.ndarray) -> np.ndarray:
         return totals[0] ** 2 / (totals[1] + damping)

@@ -62,7 +62,7 @@ def map_blocks(
 
 
 def blocks(batches: Iterable[pa.RecordBatch], size: int = BLOCK_BYTES) -> Iterator[pa.RecordBatch]:
-    """The same rows in blocks that each end with the ``text`` that brings them to ``size`` bytes."""
+    """The same rows in blocks, each ending with the ``text`` that brings it to ``size`` bytes."""
     held, room = [], size
     for batch in batches:
         lengths = pc.binary_length(batch["text"]).fill_null(0).to_numpy()
@@ -95,7 +95,9 @@ def word_edges(text: bytes, separators: bytes = WHITESPACE) -> tuple[np.ndarray,
     return edges[::2], edges[1::2]
 
 
-def split_words(texts: Sequence[bytes], separators: bytes = WHITESPACE, lower: bool = False) -> Words:
+def split_words(
+    texts: Sequence[bytes], separators: bytes = WHITESPACE, lower: bool = False
+) -> Words:
     """Cut texts at the separators. ``lower`` puts A to Z, and nothing else, in lower case."""
     joined = separators[:1].join(texts)
     starts, stops = word_edges(joined, separators)

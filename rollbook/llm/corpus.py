@@ -8,7 +8,7 @@ import string
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rollbook.operators.joins import broadcast_if_few
+from rollbook.operators.joins import broadcast_if_few, salted_join
 from rollbook.storage import materialize
 
 
@@ -44,6 +44,13 @@ def without_documents(docs: DataFrame, dropped: DataFrame) -> DataFrame:
     return docs.join(broadcast_if_few(ids), docs["doc_id"] == ids["doc_id"], "left_anti")
 
 
+def later_copies(digests: DataFrame, key: str) -> DataFrame:
+    """Each id that shares its ``digest`` with a smaller one, and the smallest as ``original``."""
+    groups = digests.groupBy("digest").agg(F.min(key).alias("original"), F.count("*").alias("n"))
+    copied = salted_join(digests, materialize(groups.where("n > 1"), "groups"), ["digest"], "inner")
+    return materialize(copied.where(f"{key} != original").select(key, "original"), "copies")
+
+
 def fold_of(doc_id: str, folds: int) -> Column:
     """The fold of a document: the CRC-32 of its id as text, modulo the number of folds."""
     return F.crc32(F.col(doc_id).cast("string")) % folds

@@ -67,7 +67,8 @@ def initial_weights(shares: np.ndarray, units: int, seed: int = 0) -> Weights:
     feed[:, -1] = np.append(np.linspace(0, 3, units), np.zeros(2 * units))
     embedding = random.normal(0, 0.1, (shares.size + 1, units))
     recur = random.normal(0, 0.5 * units**-0.5, (3 * units, units))
-    return Weights(*(part.astype(np.float32) for part in (embedding, feed, recur, classes, members)))
+    parts = (embedding, feed, recur, classes, members)
+    return Weights(*(part.astype(np.float32) for part in parts))
 
 
 def log_likelihoods(
@@ -85,13 +86,14 @@ def log_likelihoods(
         docs, done = longest_first[first : first + lanes], 0
         state = _no_memory(weights, len(docs))
         while len(docs := docs[lengths[docs] > done]):
-            steps = np.arange(done, min(done + max(1, cells // len(docs)), lengths[docs[0]]))[:, None]
+            until = min(done + max(1, cells // len(docs)), lengths[docs[0]])
+            steps = np.arange(done, until)[:, None]
             places = np.minimum(bounds[docs] + steps, len(symbols) - 1)
             inputs = np.where(steps > 0, symbols[places - 1], _START)
             states = _forward(weights, inputs, state[:, : len(docs)]).states
             scores = _Prediction(weights, states, symbols[places]).log_probabilities()
             totals[docs] += scores.sum(axis=0, where=steps < lengths[docs], dtype=np.float64)
-            state, done = states[-1], done + len(steps)
+            state, done = states[-1], until
     return totals
 
 

@@ -58,7 +58,7 @@ def host_reputation(
     rate = (F.col("bad") + F.col("strength") * F.col("prior")) / size
     z = NormalDist().inv_cdf(confidence)
     bounds = (_score_bound(rate, size, -z).alias("low"), _score_bound(rate, size, z).alias("high"))
-    return parents.select("host", "domain", "suffix", "labelled", "bad", rate.alias("rate"), *bounds)
+    return parents.select(*_LEVELS[:-1], "labelled", "bad", rate.alias("rate"), *bounds)
 
 
 def _hosts(outcomes: DataFrame, suffixes: Collection[str]) -> DataFrame:
@@ -109,7 +109,7 @@ def _weight(strength: float) -> Column:
 
 
 def _with_priors(children: DataFrame, parents: DataFrame, key: str, strength: float) -> DataFrame:
-    """Add each child's ``prior`` rate, and a ``strength`` that allows for doubt about its parent."""
+    """Add each child's ``prior`` rate, and a ``strength`` that allows for doubt about it."""
     family = parents.select(
         key,
         (F.col("labelled") + F.col("strength")).alias("family_size"),

@@ -179,7 +179,8 @@ class _Segment:
         for rows, terms in self._chunks(phrases["terms"].combine_chunks(), slop):
             phrase, start, stop = self._occurrences(terms, slop)
             query = query_of[rows[phrase]]
-            starts, stops = _merged(np.append(starts, query | start), np.append(stops, query | stop))
+            starts, stops = np.append(starts, query | start), np.append(stops, query | stop)
+            starts, stops = _merged(starts, stops)
         query, start = np.divmod(starts, 1 << 32)
         doc = self._document(start)
         start -= self.bounds[doc]

@@ -115,7 +115,7 @@ def score_likelihood(docs: DataFrame, model: LanguageModel) -> DataFrame:
 def _train(
     texts: DataFrame, lexicon: Lexicon, weights: gru.Weights, rate: float, training: Training
 ) -> gru.Weights:
-    """The mean of the weights that the tasks reach, weighted by the thousands of tokens they saw."""
+    """The mean of the weights that the tasks reach, with a vote for each thousand tokens."""
 
     def train(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         trainer, seen = gru.Trainer(weights, rate, training.window, training.lanes), 0

@@ -90,8 +90,8 @@ def build_lexicon(counts: DataFrame, symbols: int) -> Lexicon:
         masses[number] += count + SMOOTHING * kinds
         total, distinct = total + count, distinct + kinds
 
-    is_frequent = (F.col("count") >= total / FREQUENT_ONE_IN) & (F.length("token") <= _FREQUENT_BYTES)
-    table = counts.where(is_frequent).toArrow()
+    short = counts.where(F.length("token") <= _FREQUENT_BYTES)
+    table = short.where(F.col("count") >= total / FREQUENT_ONE_IN).toArrow()
     table = table.sort_by([("count", "descending"), ("token", "ascending")])
     frequent = table["token"].combine_chunks().cast(pa.large_binary())
     own = min(len(table), symbols - ENDINGS)

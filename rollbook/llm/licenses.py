@@ -1,6 +1,6 @@
 """Recognising licences by the digest of their canonical text, in built-in functions only.
 
-Copies of a licence differ in case, punctuation, line breaks, list numbers, copyright lines and a few
+Copies of a licence differ in case, punctuation, line breaks, list numbers, copyright lines and some
 spellings. With those taken out they are identical, so a hash join with a catalogue finds them. Any
 other change of wording gives another digest: an altered licence is never taken for the original.
 """

@@ -49,7 +49,7 @@ class MinHasher:
 
 
 def shingle_hashes(words: Words, size: int) -> list[np.ndarray]:
-    """Each text's distinct shingles as sorted hashes. A shorter text, unless empty, is one shingle."""
+    """Each text's distinct shingles as sorted hashes. Fewer words, but not none, are one."""
     grams = [words.hashes()]
     for offset in range(1, size):
         grams.append(mix(grams[-1][:-1], grams[0][offset:]))

@@ -119,7 +119,7 @@ def piece_cost(length: int | np.ndarray, crossover: float) -> float | np.ndarray
 
 
 def balance(sizes: np.ndarray, capacity: int, crossover: float) -> Iterator[tuple[int, ...]]:
-    """Place documents of these sizes: the document, start, length, sequence and offset of pieces."""
+    """Place documents of these sizes, as pieces of document, start, length, sequence and offset."""
     wholes, rests = np.divmod(sizes, capacity)
     filled = 0
     for doc in np.flatnonzero(wholes):

@@ -161,7 +161,7 @@ def quality_model(spark: SparkSession, docs: DataFrame, folder: str) -> Additive
 
 
 def pack(docs: DataFrame, tokenizers: str | None = None) -> DataFrame:
-    """The packed pieces of these documents, by the tokenizer in a folder or in ``TOKENIZER_DIR``."""
+    """The documents' packed pieces, by the tokenizer in a folder or else in ``TOKENIZER_DIR``."""
     tokenizer = Path(tokenizers or os.environ["TOKENIZER_DIR"]) / TOKENIZER
     return pack_documents(docs, tokenizer, END_OF_DOCUMENT).select(
         "doc_id",

@@ -8,8 +8,8 @@ only once, each looking closer at less text:
    stretch is cleared if its anchor occurs nowhere else, which settles most of the corpus.
 3. The windows under shared anchors are verified one by one, by a 128-bit digest of their words.
 
-Each round counts keys and keeps the place of those that occur once. That is a plain aggregate, which
-Spark combines before the shuffle, so a passage in a third of all documents loads no single task.
+Each round counts keys and keeps the place of those that occur once. That is a plain aggregate,
+which Spark combines before the shuffle, so a passage in a third of all texts loads no single task.
 """
 
 from __future__ import annotations

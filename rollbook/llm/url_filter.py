@@ -18,7 +18,7 @@ MAX_BAD_RATE = 0.3
 
 
 class Rule(NamedTuple):
-    """A verdict for a lower-case host and its subdomains, on the paths that start in a certain way."""
+    """A verdict for a lower-case host and its subdomains, on the paths with a certain start."""
 
     verdict: Literal["allow", "block"]
     host: str
@@ -35,9 +35,9 @@ def judge_urls(
 ) -> DataFrame:
     """Give every page a verdict.
 
-    The longest rule that fits decides; of equally long ones, the first. Any other page is blocked if
-    its host's rate of bad pages is too high even at the posterior's lower bound, so a host of which
-    nothing is known is allowed. A URL that is null or has no ``://`` has an empty host and path.
+    The longest rule that fits decides; of equally long ones, the first. Any other page is blocked
+    if its host's rate of bad pages is too high even at the posterior's lower bound, so doubt speaks
+    for a host. A URL that is null or has no ``://`` has an empty host and path.
     Rows without an id are left out, and of rows that share an id the greatest ``url`` counts.
 
     Args:

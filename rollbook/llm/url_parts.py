@@ -1,4 +1,4 @@
-"""The parts of a URL, and the registered domain and public suffix of a host, as column expressions."""
+"""Column expressions for the parts of a URL and the public suffix of a host."""
 
 from __future__ import annotations
 
@@ -23,7 +23,7 @@ _ADDRESS = r"^(\[.*|[0-9.]+)$"
 
 
 def host_of(url: Column | str) -> Column:
-    """What follows the first ``://`` up to ``/``, ``?`` or ``#``, with A to Z lowered; else empty."""
+    """What follows the first ``://``, if any, up to ``/``, ``?`` or ``#``, with A to Z lowered."""
     return lower_ascii(F.coalesce(F.regexp_extract(url, _HOST_AND_PATH, 1), F.lit("")))
 
 

@@ -23,9 +23,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from rollbook.llm.blocks import BLOCK_BYTES, blocks
-from rollbook.llm.corpus import one_row_per_id
+from rollbook.llm.corpus import later_copies, one_row_per_id
 from rollbook.llm.warc_format import DamagedArchive, encode_record, records_in_range
-from rollbook.operators.joins import attach, salted_join
+from rollbook.operators.joins import attach
 from rollbook.storage import exists, materialize, qualified, touch
 
 # A smaller payload takes less room than a reference to another record would.
@@ -74,7 +74,7 @@ def write_warc(
     )
     digest = F.sha2("text", 256).alias("digest")
     large = payloads.where(F.length("text") >= min_revisit_bytes).select("page_id", digest)
-    records = attach(payloads, _revisits(materialize(large, "payloads")), ["page_id"])
+    records = attach(payloads, later_copies(materialize(large, "payloads"), "page_id"), ["page_id"])
 
     def write(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for block in blocks(batches) for row in block.to_pylist())
@@ -98,8 +98,8 @@ def read_warc(spark: SparkSession, path: str, split_bytes: int | None = None) ->
         split_bytes: The range of one task; by default what Spark gives a task of any other file.
 
     Returns:
-        Each record's ``file`` and ``offset``, its ``record_type``, ``record_id`` and ``url``, the id
-        that it ``refers_to``, all its header ``fields`` by lower-case name, and its ``payload``.
+        Each record's ``file`` and ``offset``, its ``record_type``, ``record_id`` and ``url``, the
+        id that it ``refers_to``, all its header ``fields`` by lower-case name, and its ``payload``.
     """
     split = split_bytes or spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.warc.gz").load(path)
@@ -129,13 +129,6 @@ def field(name: str) -> Column:
     return F.try_element_at("fields", F.lit(name.lower()))
 
 
-def _revisits(digests: DataFrame) -> DataFrame:
-    """Each ``page_id`` whose payload an ``original`` page has too."""
-    groups = digests.groupBy("digest").agg(F.min("page_id").alias("original"), F.count("*").alias("n"))
-    repeated = salted_join(digests, groups.where("n > 1"), ["digest"], "inner")
-    return materialize(repeated.where("page_id != original").select("page_id", "original"), "revisits")
-
-
 def _member(page: dict, folder: str, date: str, level: int) -> bytes:
     def record_id(page_id: int) -> str:
         return f"<{uuid.uuid5(uuid.NAMESPACE_URL, f'{folder}#{page_id}').urn}>"
@@ -156,7 +149,7 @@ def _member(page: dict, folder: str, date: str, level: int) -> bytes:
 
 
 def _write_file(folder: str, name: str, members: Iterable[bytes]) -> None:
-    """Write under a hidden name first, so that a lost task leaves no part of an archive in sight."""
+    """Write under a hidden name first, so that a lost task leaves no broken archive in sight."""
     store, path = _locate(folder)
     store.create_dir(path)
     unfinished = f"{path}/_{uuid.uuid4().hex}.open"

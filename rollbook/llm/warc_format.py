@@ -20,7 +20,7 @@ class DamagedArchive(ValueError):
 
 
 class Record(NamedTuple):
-    """A record: the bytes of the file that it takes, its fields by lower-case name, and its block."""
+    """A record: where it lies in its file, its fields by lower-case name, and its block."""
 
     start: int
     stop: int
@@ -41,7 +41,8 @@ def encode_record(fields: Mapping[str, object], block: bytes, level: int = 6) ->
         if value is not None:
             escaped = re.sub(r"[\x00-\x1f]", lambda found: f"%{ord(found[0]):02X}", str(value))
             lines.append(f"{name}: {escaped}")
-    return zlib.compress("\r\n".join(lines).encode() + _BLANK_LINE + block + _BLANK_LINE, level, _GZIP)
+    header = "\r\n".join(lines).encode()
+    return zlib.compress(header + _BLANK_LINE + block + _BLANK_LINE, level, _GZIP)
 
 
 def records_in_range(file: BinaryIO, size: int, start: int, stop: int) -> Iterator[Record]:
@@ -87,7 +88,7 @@ def _damage(file: BinaryIO, size: int, start: int) -> int | None:
 
 
 def _record_at(file: BinaryIO, start: int) -> Record | None:
-    """The record in the member at an offset; None unless its checksum, header and length are right."""
+    """The record at an offset; None unless its checksum, header and length are right."""
     file.seek(start)
     inflater, content = zlib.decompressobj(_GZIP), bytearray()
     try:

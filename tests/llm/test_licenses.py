@@ -43,13 +43,14 @@ def test_other_wording_is_another_text(spark):
 
 
 def test_notices_are_found_in_lines_and_paragraphs(spark):
-    text = "Words.\n// SPDX-License-Identifier: ISC\n\nLicenced under the Apache\nLicence, version 2.0\n"
+    text = "Words.\n// SPDX-License-Identifier: ISC\n\n"
+    text += "Licenced under the Apache\nLicence, version 2.0\n"
     [row] = scanned(spark, [f"{text}\nCopyright 2020 Example. All rights reserved."])
     assert row.licenses == ["Apache-2.0", "ISC", "LicenseRef-All-Rights-Reserved"]
     assert row.text_license is None
 
 
-def test_a_catalogue_is_read_from_files_and_may_be_too_large_to_broadcast(spark, tmp_path, monkeypatch):
+def test_a_catalogue_from_files_may_be_too_large_to_broadcast(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(licenses, "MAX_BROADCAST_DIGESTS", 0)
     for name, text in {"B-1.0": "Do as\nyou like.", "A-1.0": "do as you like", "None": "-"}.items():
         (tmp_path / f"{name}.txt").write_text(text, encoding="utf-8")
@@ -57,7 +58,7 @@ def test_a_catalogue_is_read_from_files_and_may_be_too_large_to_broadcast(spark,
     assert [row.text_license for row in rows] == ["A-1.0", None, None]
 
 
-@pytest.mark.skipif(not SYSTEM_LICENSES.is_dir(), reason="needs the licence texts of a Debian system")
+@pytest.mark.skipif(not SYSTEM_LICENSES.is_dir(), reason="needs the licence texts of Debian")
 def test_the_digests_of_long_licences_fit_their_texts(spark):
     files = {"GPL-2": "GPL-2.0", "GPL-3": "GPL-3.0", "LGPL-3": "LGPL-3.0"}
     files |= {name: name for name in ("Apache-2.0", "CC0-1.0", "LGPL-2.1", "MPL-2.0")}

@@ -56,8 +56,8 @@ def test_every_token_gets_exactly_one_place(sizes, capacity):
 
 
 def test_a_document_goes_to_the_cheapest_sequence_and_not_to_the_emptiest():
-    placed = {doc: sequence for doc, _, _, sequence, _ in balance(np.array([60, 35, 35, 20]), 100, 1)}
-    assert placed == {0: 0, 1: 1, 2: 1, 3: 1}
+    pieces = balance(np.array([60, 35, 35, 20]), capacity=100, crossover=1)
+    assert {doc: sequence for doc, _, _, sequence, _ in pieces} == {0: 0, 1: 1, 2: 1, 3: 1}
 
 
 def test_costs_are_more_even_than_by_first_fit():

@@ -19,7 +19,8 @@ def accuracy(model, rows, labels):
 def test_single_tables_learn_a_bump_and_only_pairs_learn_an_exclusive_or():
     rows = np.random.default_rng(0).uniform(-1, 1, (4000, 4))
     bump, either = abs(rows[:, 0]) < 0.4, (rows[:, 1] > 0) != (rows[:, 3] > 0)
-    assert accuracy(fit(rows[:3000], bump[:3000], Boosting(pairs=0)), rows[3000:], bump[3000:]) > 0.97
+    single = fit(rows[:3000], bump[:3000], Boosting(pairs=0))
+    assert accuracy(single, rows[3000:], bump[3000:]) > 0.97
     additive = fit(rows[:3000], either[:3000], Boosting(pairs=0))
     paired = fit(rows[:3000], either[:3000], Boosting(pairs=1))
     assert paired.terms[-1].features == (1, 3)

@@ -38,7 +38,7 @@ def test_rows_with_a_null_or_repeated_id_change_nothing(spark, awkward, tmp_path
     docs, pages = read_rows(awkward, "documents"), read_rows(awkward, "pages")
     doubled = write_corpus(
         tmp_path,
-        documents=[*docs, *docs, (None, "no id"), (docs[7][0], "a lesser text"), (docs[3][0], None)],
+        documents=[*docs, *docs, (None, "no id"), (docs[7][0], "lesser"), (docs[3][0], None)],
         labels=[*read_rows(awkward, "labels") * 2, (None, 1)],
         benchmark=read_rows(awkward, "benchmark") * 2,
         pages=[*pages, *pages, (None, "http://a.com/", "no id"), (3, None, None)],

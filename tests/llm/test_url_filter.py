@@ -32,9 +32,9 @@ def judged(spark, urls, bad=()):
 def test_the_longest_rule_that_fits_decides(spark):
     cases = {
         "http://a.com/x?q=/y": ("a.com", "/x", "com/", "allow"),
-        "https://Blog.EXAMPLE.com/en/1#top": ("blog.example.com", "/en/1", "example.com/en/", "block"),
+        "https://B.EXAMPLE.com/en/1#top": ("b.example.com", "/en/1", "example.com/en/", "block"),
         "http://example.com/EN/": ("example.com", "/EN/", "com/", "allow"),
-        "http://m.www.example.com/en/": ("m.www.example.com", "/en/", "www.example.com/en/", "allow"),
+        "x://m.www.example.com/en/": ("m.www.example.com", "/en/", "www.example.com/en/", "allow"),
         "http://myexample.com/en/": ("myexample.com", "/en/", "com/", "allow"),
         "ftp://net/es/a://b.com/": ("net", "/es/a://b.com/", "net/es/", "block"),
         "http://É.net/fr": ("É.net", "/fr", None, "allow"),
@@ -50,7 +50,8 @@ def test_only_a_host_that_is_surely_bad_is_blocked_and_rules_come_first(spark, s
     settings({GROUP_LIMIT_SETTING: "50"})
     pages = [(f"http://site{n % 20}.org/", n % 11 == 0) for n in range(400)]
     pages += [("http://spam.org/", True)] * 200 + [("http://spam.com/", True)] * 30
-    pages += [("http://unlucky.org/", True), ("http://me@SPAM.org.:8080/", None), ("http://new.org/", None)]
+    pages += [("http://unlucky.org/", True), ("http://new.org/", None)]
+    pages += [("http://me@SPAM.org.:8080/", None)]
     blocked = {row.host for row in judged(spark, *zip(*pages)) if row.verdict == "block"}
     assert blocked == {"spam.org", "me@spam.org.:8080"}
 
@@ -59,7 +60,8 @@ def test_a_host_without_labels_takes_after_its_domain_and_then_its_suffix(spark)
     counts = {f"h{n}.d{d}.org": (19, 1) for n in range(3) for d in range(8)}
     counts |= {f"h{n}.d{d}.bad": (6, 14) for n in range(3) for d in range(8)}
     counts |= {f"h{n}.farm.org": (1, 19) for n in range(6)}
-    hosts = reputation(spark, counts | dict.fromkeys(["x.farm.org", "x.new.bad", "x.new.org"], (0, 0)))
+    counts |= dict.fromkeys(["x.farm.org", "x.new.bad", "x.new.org"], (0, 0))
+    hosts = reputation(spark, counts)
     assert hosts["x.farm.org"].low > 0.8
     assert hosts["x.new.bad"].rate > 0.5 > 0.25 > hosts["x.new.org"].rate
     assert all(0 <= row.low < row.rate < row.high <= 1 for row in hosts.values())
@@ -98,7 +100,7 @@ def test_the_job_blocks_a_host_that_serves_junk(spark, sample, tmp_path):
     docs, labels = read_rows(sample, "documents"), read_rows(sample, "labels")
     texts = dict(docs)
     pages = [
-        (doc, f"http://{'fine' if mark else 'junk'}.org/", f"<script>a|b</script><p>{texts[doc]}</p>")
+        (doc, f"http://{'fine' if mark else 'junk'}.org/", f"<script>a|b</script><p>{texts[doc]}")
         for doc, mark in labels
     ]
     folder = write_corpus(tmp_path, documents=docs, labels=labels, pages=pages)

@@ -42,7 +42,8 @@ def test_damage_is_reported_wherever_it_lies(step):
     archive = b"".join(encode_record({}, random.Random(n).randbytes(3000)) for n in range(60))
     # The archive is corrupted on purpose: a byte is flipped, or the end is cut off.
     for at in (0, 1500, 95_000, len(archive) - 9):
-        for damaged in (archive[:at] + bytes([archive[at] ^ 1]) + archive[at + 1 :], archive[: at + 1]):
+        flipped = archive[:at] + bytes([archive[at] ^ 1]) + archive[at + 1 :]
+        for damaged in (flipped, archive[: at + 1]):
             with pytest.raises(DamagedArchive):
                 blocks_by_ranges(damaged, step)
 
@@ -62,7 +63,7 @@ def test_pages_come_back_from_many_small_ranges(spark, tmp_path, settings):
     found = by_id(records.withColumn("id", field(PAGE_ID_FIELD).cast("long")), "id")
     revisits = {n for n in html if html[n] == hot} - {1}
     assert {n for n in html if found[n].record_type == "revisit"} == revisits
-    assert {(found[n].refers_to, len(found[n].payload)) for n in revisits} == {(found[1].record_id, 0)}
+    assert all(found[n].refers_to == found[1].record_id and not found[n].payload for n in revisits)
     assert all(found[n].payload.decode() == (html[n] or "") for n in html.keys() - revisits)
     assert [found[n].url for n in (0, 1, 2)] == [None, urls[1], "http://a/%0D%0AWARC-Type: x"]
 
@@ -73,8 +74,10 @@ def test_pages_come_back_from_many_small_ranges(spark, tmp_path, settings):
 
 
 def test_an_archive_from_another_writer_is_read(spark, tmp_path):
-    info = b"WARC/1.0\r\nwarc-type:warcinfo\r\nNote: two\r\n\tlines\r\nContent-Length: 2\r\n\r\nhi\r\n\r\n"
+    info = b"WARC/1.0\r\nwarc-type:warcinfo\r\nNote: two\r\n\tlines\r\n"
+    info += b"Content-Length: 2\r\n\r\nhi\r\n\r\n"
     (tmp_path / "other.warc.gz").write_bytes(gzip.compress(info))
     (tmp_path / "empty.warc.gz").touch()
     [record] = read_warc(spark, str(tmp_path)).collect()
-    assert (record.record_type, record.fields["note"], record.payload) == ("warcinfo", "two lines", b"hi")
+    assert (record.record_type, record.payload) == ("warcinfo", b"hi")
+    assert record.fields["note"] == "two lines"
