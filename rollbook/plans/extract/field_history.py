@@ -51,7 +51,8 @@ def extract_field_history(
 def values_on(history: DataFrame, census_date: date) -> DataFrame:
     """The periods of a field history that an extract for the census date would show."""
     begun = F.isnull("valid_from") | (F.col("valid_from") < moment(census_date))
-    return history.where(begun & (F.isnull("valid_to") | (F.col("valid_to") >= moment(census_date))))
+    lasting = F.isnull("valid_to") | (F.col("valid_to") >= moment(census_date))
+    return history.where(begun & lasting)
 
 
 def _versions(tables: Tables, rules: Rules) -> DataFrame:

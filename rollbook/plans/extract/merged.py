@@ -42,9 +42,10 @@ def merged_student_submission(
     clusters = duplicate_person_clusters(spark, source, rules).where("cluster_size > 1")
     clusters = materialize(clusters, "clusters")
     name = Pick("name", "person_names", under(rules, _NAME_ORDER), is_current_name())
-    persons = gather(tables.read, PERSON, [*whole.facts, name.fact()]).join(clusters, PERSON, "left")
+    persons = gather(tables.read, PERSON, [*whole.facts, name.fact()])
+    pooled = _merge(persons.join(clusters, PERSON, "left"), whole.facts, rules)
 
-    humans = whole.evaluate(_merge(persons, whole.facts, rules), tables, "name", "cluster", "merged_ids")
+    humans = whole.evaluate(pooled, tables, "name", "cluster", "merged_ids")
     humans = humans.withColumns({field: F.col("name")[part] for field, part in NAME_FIELDS.items()})
     humans = materialize(humans.drop("name"), "records")
     extract = apply_layout(humans, record_layout(rules), "merged_ids")
@@ -64,12 +65,12 @@ def _merge(persons: DataFrame, facts: Sequence[Fact], rules: Rules) -> DataFrame
     taken = ["listing", *(name for names in rows.values() for name in names)]
     pooled = {fact.name: fact.merge for fact in facts if fact.name not in taken}
 
-    student = f"if(listing IS NULL OR name IS NULL, NULL, struct({', '.join(taken)}, {PERSON}, name))"
+    student = F.when(F.isnotnull("listing") & F.isnotnull("name"), F.struct(*taken, PERSON, "name"))
     donors = {
         row: F.when(F.isnotnull(row), F.struct(PERSON, *names)) for row, names in rows.items()
     }
     clusters = persons.groupBy(F.coalesce("cluster_id", PERSON).alias("cluster")).agg(
-        F.expr(f"min({student}) AS survivor"),
+        F.min(student).alias("survivor"),
         F.expr("coalesce(max(cluster_size), 1) AS merged_ids"),
         *(F.min(donor).alias(f"donor_{row}") for row, donor in donors.items()),
         *(merge(name).alias(name) for name, merge in pooled.items()),

@@ -38,10 +38,10 @@ def names_of(tables: Tables) -> DataFrame:
 
 def traits_of(tables: Tables, names: DataFrame, rules: Rules) -> DataFrame:
     """Everyone's distinct traits. Values that are fillers by their form are left out."""
-    birthday = coding.birthday("birth_date", rules).cast("string")
+    birthday = {"kind": "birth_date", "value": coding.birthday("birth_date", rules).cast("string")}
     traits = [
         names.select(as_rows({"kind": name, "value": F.col(name)} for name in NAMES), PERSON),
-        tables.read("person_bio").select(as_rows([{"kind": "birth_date", "value": birthday}]), PERSON),
+        tables.read("person_bio").select(as_rows([birthday]), PERSON),
         identifiers.tax_numbers(tables).where(is_real_number("value", 9)),
         identifiers.mailboxes(tables),
         identifiers.phone_numbers(tables).where(is_real_number("value", 10)),
@@ -72,11 +72,11 @@ def compare(pairs: DataFrame, traits: DataFrame, persons: DataFrame) -> DataFram
         persons: What :func:`summaries` gives.
 
     Returns:
-        The pair, the level of each field, or null if either lacks it, and for each field that is the
-        same ``<field>_holders``: how many hold the rarest value that the two share.
+        The pair, the level of each field, or null if either lacks it, and for each field that is
+        the same ``<field>_holders``: how many hold the rarest value that the two share.
     """
     for side in "ab":
-        summary = persons.select(F.col(PERSON).alias(side), F.struct("size", "kinds").alias(f"of_{side}"))
+        summary = persons.select(PERSON, F.struct("size", "kinds")).toDF(side, f"of_{side}")
         pairs = attach(pairs, summary, [side], "inner")
     # The values of the one who has fewer are looked up among those of the other.
     pairs = pairs.selectExpr(

@@ -38,12 +38,14 @@ TYPED_CODES = {
 WITHHELD = "(withheld)"
 
 
-def null_order_impact(spark: SparkSession, source: Source, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def null_order_impact(
+    spark: SparkSession, source: Source, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """List the fields that depend on whether rows without a date, term or sequence number win."""
     tables = Tables(spark, source)
     winning, losing = (replace(rules, undated_rows_win=wins) for wins in (True, False))
-    parts = (sections.citizenship, sections.high_school, sections.residency, sections.contact_details)
-    picked = sections.combine(*(part(winning) for part in parts))
+    coded = (sections.citizenship, sections.high_school, sections.residency)
+    picked = sections.combine(*(part(winning) for part in (*coded, sections.contact_details)))
     rivals = [pick.fact() for pick in picks.every(losing)]
 
     gathered = student_facts(tables, [*picked.facts, *_as_rivals(rivals)])
@@ -65,7 +67,10 @@ def miskeyed_code_impact(
     tables, names = _TidiedToo(spark, source), current_names()
     counted = sections.Section([names], {"records": or_default(names.name, 0)})
     whole = sections.combine(sections.whole_record(rules), counted)
-    phones = {"Phone1Number": picks.local_phone(rules), "Phone2Number": picks.permanent_phone(rules)}
+    phones = {
+        "Phone1Number": picks.local_phone(rules),
+        "Phone2Number": picks.permanent_phone(rules),
+    }
     open_to_all = F.col("is_tidy") & F.col("stored.unlisted_ind").eqNullSafe(F.col("unlisted_ind"))
     facts = [
         *(fact.among(F.col("is_stored"), fact.name) for fact in whole.facts),
@@ -95,15 +100,15 @@ class _TidiedToo(Tables):
     """
 
     def read(self, name: str, where: Column | None = None) -> DataFrame:
-        if name not in TYPED_CODES:
-            rows = super().read(name).selectExpr("*", "true AS is_stored", "true AS is_tidy")
+        rows = super().read(name)
+        if codes := TYPED_CODES.get(name):
+            tidy = (F.nullif(F.upper(F.trim(code)), F.lit("")).alias(code) for code in codes)
+            both = rows.withColumns({"stored": F.struct(*codes), "tidy": F.struct(*tidy)})
+            versions = "explode(if(stored = tidy, array(tidy), array(stored, tidy))) AS codes"
+            flags = ["codes = stored AS is_stored", "codes = tidy AS is_tidy"]
+            rows = both.drop(*codes).selectExpr("*", versions).selectExpr("*", "codes.*", *flags)
         else:
-            codes = TYPED_CODES[name]
-            tidy = ", ".join(f"nullif(upper(trim({code})), '') AS {code}" for code in codes)
-            stored = f"struct({', '.join(codes)}) AS stored"
-            rows = super().read(name).selectExpr("*", stored, f"struct({tidy}) AS tidy").drop(*codes)
-            rows = rows.selectExpr("*", "explode(if(stored = tidy, array(tidy), array(stored, tidy)))")
-            rows = rows.selectExpr("*", "col.*", "col = stored AS is_stored", "col = tidy AS is_tidy")
+            rows = rows.selectExpr("*", "true AS is_stored", "true AS is_tidy")
         return rows if where is None else rows.where(where)
 
 

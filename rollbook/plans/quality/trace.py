@@ -49,7 +49,8 @@ def student_source_trace(
         "outranked": any_of(eligible),
     }
     verdict = classify(((holds, name) for name, holds in verdicts.items()), "ineligible")
-    return judged.select(PERSON, "table_name", "activity_date", "source_row", verdict.alias("verdict"))
+    shown = (PERSON, "table_name", "activity_date", "source_row")
+    return judged.select(*shown, verdict.alias("verdict"))
 
 
 def _listed(tables: Tables, name: str, rules: Rules) -> DataFrame:

@@ -44,7 +44,7 @@ def test_the_impact_is_the_difference_to_an_extract_of_tidied_tables(spark, mess
     found = {row[:2]: row[2:] for row in miskeyed_code_impact(spark, messy).collect()}
 
     before, after = (bag(r[3:4] for r in run_sql(folder, EXTRACT)[1]) for folder in (messy, tidy))
-    expected = {(*p, "records"): (str(before[p]), str(n)) for p, n in after.items() if n != before[p]}
+    expected = {(*p, "records"): (str(before[p]), str(after[p])) for p in after - before}
     for at, old in submitted.items():
         if old != repaired[at]:
             released = at[1].startswith("Phone") and found[at][1] == WITHHELD

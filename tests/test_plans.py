@@ -102,7 +102,8 @@ def test_short_names_of_one_block_are_paired_by_many_tasks(spark, settings):
 def test_a_small_delivery_merges_only_the_facts_that_it_touches(spark, monkeypatch, tmp_path):
     monkeypatch.setattr(joins, "MAX_LISTED_KEYS", 0)
     monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", 0)
-    everyone, stored = enrolled(*range(2000)), incremental.StoredExtract(spark, str(tmp_path / "to"))
+    everyone = enrolled(*range(2000))
+    stored = incremental.StoredExtract(spark, str(tmp_path / "stored"))
     stored.apply(0, write_tables(tmp_path / "0", **everyone))
 
     shuffled, merge_offers = [], incremental.merge_offers
@@ -121,7 +122,8 @@ def test_a_small_delivery_merges_only_the_facts_that_it_touches(spark, monkeypat
 
 @pytest.mark.parametrize("name", ["miskeyed_code_impact", "null_order_impact"])
 def test_two_versions_of_the_record_take_one_scan_of_each_large_table(spark, messy, name):
-    scans = re.findall(r"Location: .*/(\w+)\.parquet", plan_of(JOBS[name](spark, messy), "formatted"))
+    plan = plan_of(JOBS[name](spark, messy), "formatted")
+    scans = re.findall(r"Location: .*/(\w+)\.parquet", plan)
     assert {table for table in scans if scans.count(table) > 1} == {"code_labels"}
 
 

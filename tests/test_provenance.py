@@ -83,9 +83,11 @@ def test_the_trace_neither_loses_nor_doubles_a_row(spark, messy):
 
 def test_listed_ids_replace_the_cohort_and_reach_every_scan(spark, tmp_path, settings):
     settings({"spark.sql.maxMetadataStringLength": "2000"})
-    source = write_tables(tmp_path, **enrolled(1, 2, 3) | {"study_cohort": enrolled(1, 2)["study_cohort"]})
+    cohort, names = enrolled(1, 2)["study_cohort"], enrolled(1, 2, 3)["person_names"]
+    source = write_tables(tmp_path, study_cohort=cohort, person_names=names)
     extract = build_extract(spark, source, person_ids=[3, 2, 2, 9])
-    scans = re.findall(r"PushedFilters: (.*)\nReadSchema: .*person_id", plan_of(extract, "formatted"))
+    plan = plan_of(extract, "formatted")
+    scans = re.findall(r"PushedFilters: (.*)\nReadSchema: .*person_id", plan)
     assert len(scans) >= 11 and all("In(person_id, [2,3,9])" in pushed for pushed in scans)
     assert bag(extract.select("StudentID", "StudyID")) == bag([(2, 1002), (3, None)])
     assert bag(student_source_trace(spark, source, person_ids=[3]).select("person_id")) == {(3,): 1}
@@ -98,7 +100,8 @@ def test_a_period_lasts_until_the_value_changes(spark, tmp_path):
         *[(1, "PR", 1, "Ely", None), (1, "PR", 2, "Ely", T1), (1, "PR", 0, "Old", T1)],
         *[(1, "PR", 3, "Rye", T2), (1, "PR", 4, None, T2), (1, "PR", 5, "Ely", T3)],
     )
-    history = extract_field_history(spark, write_tables(tmp_path, addresses=addresses, **enrolled(1)))
+    source = write_tables(tmp_path, addresses=addresses, **enrolled(1))
+    history = extract_field_history(spark, source)
     defaults = {"VeteranStatus": "0", "HighSchoolType": "-1", "ResidentofState": "-1"}
     defaults |= {"Phone1Type": "1", "Phone2Type": "1"}
     assert bag(history) == bag(
@@ -128,12 +131,15 @@ def test_the_history_gives_the_extract_of_any_census_date(spark, messy):
 def test_duplicate_ids_fill_the_survivors_gaps_with_whole_rows(spark, tmp_path):
     source = write_tables(
         tmp_path / "source",
-        study_cohort=rows_of("list_no person_id study_id", (0, 2, 2), (1, 4, 4), (2, 3, 3), (3, 7, 7)),
+        study_cohort=rows_of(
+            "list_no person_id study_id", (0, 2, 2), (1, 4, 4), (2, 3, 3), (3, 7, 7)
+        ),
         person_names=rows_of(
             "person_id last_name activity_date",
-            *[(3, "Other", None), (4, "Zed", T3), (4, "Ash", None), (4, "Bay", None), (7, "Solo", T1)],
+            *[(3, "Other", None), (7, "Solo", T1)],
+            *[(4, "Zed", T3), (4, "Ash", None), (4, "Bay", None)],
         ),
-        emails=rows_of("person_id email", *((p, "a@x") for p in (1, 2, 3, 4)), (5, "b@x"), (6, "b@x")),
+        emails=rows_of("person_id email", *((p, "a@x" if p <= 4 else "b@x") for p in range(1, 7))),
         person_bio=rows_of("person_id sex citizen_code", (2, "F", None), (3, "M", "Y")),
         addresses=rows_of(
             "person_id addr_type seq_no city zip",
@@ -148,12 +154,12 @@ def test_duplicate_ids_fill_the_survivors_gaps_with_whole_rows(spark, tmp_path):
     output = tmp_path / "output"
     rows = sorted(merged_student_submission(spark, source, output=str(output)).collect())
     assert [row[:2] for row in rows] == [(4, 4), (7, 1)]
-    expected = {"StudyID": "4", "Lastname": "Bay", "Sex": "1", "CitizenStatus": "", "PermCity": "Own"}
-    expected |= {"SPRADDR_ZIP": "", "MailCity": "Lent", "MailZip": ""}
+    expected = {"StudyID": "4", "Lastname": "Bay", "Sex": "1", "CitizenStatus": ""}
+    expected |= {"PermCity": "Own", "SPRADDR_ZIP": "", "MailCity": "Lent", "MailZip": ""}
     expected |= {"white": "1", "asian": "1", "VeteranStatus": "1"}
     assert expected.items() <= dict(zip(FIELDS, next(csv.reader([rows[0].record])))).items()
 
-    written = [line for file in output.glob("submission/*.csv") for line in file.read_text().split()]
+    written = "".join(file.read_text() for file in output.glob("submission/*.csv")).split()
     assert sorted(written) == sorted(row.record for row in rows)
     survivors = spark.read.parquet(str(output / "survivors"))
     assert bag(survivors) == bag([(1, 4), (2, 4), (3, 4), (4, 4), (7, 7)])

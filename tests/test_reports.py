@@ -116,7 +116,7 @@ def test_a_value_links_ten_holders_and_not_eleven(spark, tmp_path):
     holders = [(person, "1") for person in range(10)] * 2 + [(p, "2") for p in range(100, 111)]
     source = write_tables(
         tmp_path,
-        emails=[{"person_id": person, "email": f"{value}@example.com"} for person, value in holders],
+        emails=rows_of("person_id email", *((p, f"{n}@example.com") for p, n in holders)),
         addresses=rows_of(
             "person_id line1 zip addr_type", *((p, f"{n} Oak", "00501", "PR") for p, n in holders)
         ),

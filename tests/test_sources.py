@@ -41,7 +41,7 @@ def test_missing_and_mistyped_columns_are_all_named(spark, tmp_path, reading):
 
 @pytest.mark.parametrize(
     ("table", "column"),
-    [("visas", "visa_type"), ("visas", "seq_no"), ("visas", "expire_date"), ("account_txns", "amount")],
+    [*(("visas", c) for c in ("visa_type", "seq_no", "expire_date")), ("account_txns", "amount")],
 )
 def test_a_later_part_file_that_lacks_a_column_is_named(spark, messy, tmp_path, table, column):
     whole, parts = parquet.read_table(f"{messy}/{table}.parquet"), tmp_path / "two parts"
