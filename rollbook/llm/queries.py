@@ -173,3 +173,17 @@ def pack(docs: DataFrame, tokenizers: str | None = None) -> DataFrame:
         "offset",
         "token_ids",
     )
+
+
+JOBS = [
+    benchmark_overlap,
+    archived_pages,
+    quality_scores,
+    repeated_passages,
+    exact_copies,
+    near_copies,
+    packed_pieces,
+    likelihood_scores,
+    document_licenses,
+    url_verdicts,
+]

@@ -2,24 +2,12 @@
 
 import pytest
 
-from rollbook.llm import queries
+from rollbook.llm.__main__ import main
+from rollbook.llm.queries import JOBS
 from rollbook.sql import has_sql
 from tests.llm.support import read_rows, write_corpus
 from tests.support import assert_same_as_sql, bag
 
-JOBS = [
-    queries.benchmark_overlap,
-    queries.archived_pages,
-    queries.quality_scores,
-    queries.repeated_passages,
-    queries.exact_copies,
-    queries.near_copies,
-    queries.packed_pieces,
-    queries.likelihood_scores,
-    queries.document_licenses,
-    queries.url_verdicts,
-]
-
 
 @pytest.mark.parametrize("job", [job for job in JOBS if has_sql(job.__name__)])
 def test_job_matches_its_sql(spark, sample, awkward, job):
@@ -46,3 +34,9 @@ def test_rows_with_a_null_or_repeated_id_change_nothing(spark, awkward, tmp_path
     expected = job(spark, awkward).collect()
     assert len({row[0] for row in expected}) in (len(docs), len(pages))
     assert bag(job(spark, doubled)) == bag(expected)
+
+
+def test_the_command_line_stores_a_jobs_files_and_result(spark, awkward, tmp_path):
+    main(["archived_pages", "--source", awkward, "--output", str(tmp_path)])
+    assert any(tmp_path.glob("archives/*.warc.gz"))
+    assert spark.read.parquet(str(tmp_path / "result")).count() == len(read_rows(awkward, "pages"))
