@@ -5,28 +5,31 @@ the bucket's centre only, so a bucket of n documents gives n - 1 candidates. A c
 link if the full shingle sets are similar enough, and linked documents form a component.
 
 A star misses two members that resemble each other but not the centre. So where a bucket's members
-end up in several components, those outside its largest are checked against the rest. The result is
-the same as if all pairs of every bucket had been compared.
+end up in several components, the strays outside its largest are checked against the rest. Where
+boilerplate has drawn many strays together, they are first regrouped by their rarest shingles, which
+separates no similar pair. No link is lost that comparing all pairs of every bucket would find.
 """
 
 from __future__ import annotations
 
 import hashlib
 from dataclasses import dataclass
-from functools import partial
+from functools import lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rollbook.llm.blocks import Columns, map_blocks, offsets_of, split_words, utf8
-from rollbook.llm.corpus import texts_of, without_documents
+from rollbook.llm.corpus import later_copies, texts_of, without_documents
 from rollbook.llm.minhash import PARITY_WORDS, MinHasher, parity_map, shingle_hashes
 from rollbook.operators.components import connected_components
-from rollbook.operators.joins import attach, broadcast_if_few, narrow, salted_join
+from rollbook.operators.joins import attach, broadcast_if_few, narrow
 from rollbook.storage import materialize
 
+# A bucket with more strays than this is regrouped before they are checked.
+MAX_STRAYS = 64
 # The members of a divided bucket are checked in tiles of about this side.
 TILE_SIDE = 1024
 
@@ -39,6 +42,7 @@ _SKETCHES = pa.schema(
         "parity": pa.list_(pa.int64()),
     }
 )
+_SHINGLES = pa.schema({"doc_id": pa.int64(), "component_id": pa.int64(), "bucket": pa.int64()})
 _LINKS = pa.schema({"a": pa.int64(), "b": pa.int64()})
 
 
@@ -79,7 +83,7 @@ def near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> D
     texts = texts_of(docs)
     sketch = partial(_sketch, similarity, MinHasher(similarity.bands, similarity.rows))
     sketches = materialize(map_blocks(texts, sketch, _SKETCHES), "sketches")
-    copies = materialize(_copies(sketches), "copies")
+    copies = later_copies(sketches.where("n_shingles > 0").select("doc_id", "digest"), "doc_id")
     originals = sketches.join(broadcast_if_few(copies.select("doc_id")), "doc_id", "left_anti")
 
     labelled = attach(sketches.select("doc_id", "n_shingles"), copies, ["doc_id"])
@@ -109,25 +113,19 @@ def _sketch(similarity: Similarity, hasher: MinHasher, block: pa.RecordBatch) ->
     }
 
 
-def _copies(sketches: DataFrame) -> DataFrame:
-    """Each ``doc_id`` that has the same text as an ``original``, which stands in for it."""
-    digests = sketches.where("n_shingles > 0").select("doc_id", "digest")
-    groups = digests.groupBy("digest").agg(F.min("doc_id").alias("original"), F.count("*").alias("n"))
-    copied = salted_join(digests, groups.where("n > 1"), ["digest"], "inner")
-    return copied.where("doc_id != original").select("doc_id", "original")
-
-
 def _bucket_members(sketches: DataFrame) -> DataFrame:
     """The ``doc_id`` of each member of a shared ``bucket``, with the bucket's ``centre``."""
     entries = sketches.select("doc_id", F.explode("buckets").alias("bucket"))
-    buckets = entries.groupBy("bucket").agg(F.min("doc_id").alias("centre"), F.count("*").alias("n"))
+    buckets = entries.groupBy("bucket").agg(
+        F.min("doc_id").alias("centre"), F.count("*").alias("n")
+    )
     return materialize(attach(entries, buckets.where("n > 1"), ["bucket"], "inner"), "buckets")
 
 
 def _link(
     members: DataFrame, sketches: DataFrame, texts: DataFrame, similarity: Similarity
 ) -> list[DataFrame]:
-    """The components of the stars and, if other links join some of those, the components of these."""
+    """The components that the stars make and, if other links join some, those that these make."""
     involved = members.select("doc_id").distinct()
     profiles = sketches.select("doc_id", F.struct("n_shingles", "parity").alias("profile"))
     profiles = materialize(profiles.join(involved, "doc_id", "left_semi"), "profiles")
@@ -141,8 +139,11 @@ def _link(
 
     others = members.where("n > 2 AND doc_id != centre")
     placed = others.selectExpr("bucket", "doc_id", "doc_id AS component_id")
-    missed = _across_components(_relabel(placed, "component_id", components), profiles, similarity)
-    missed = materialize(missed, "pairs")
+    divided = _divided(_relabel(placed, "component_id", components))
+    if not (crowds := divided.where(F.col("strays") > MAX_STRAYS)).isEmpty():
+        regrouped = _divided(_by_rarest_shingles(crowds, texts, similarity))
+        divided = divided.where(F.col("strays") <= MAX_STRAYS).unionByName(regrouped)
+    missed = materialize(_across_components(divided, profiles, similarity), "pairs")
     if missed.isEmpty():
         return [components]
     bridges = _confirmed(missed, texts, similarity)
@@ -151,23 +152,52 @@ def _link(
     return [components, connected_components(bridges.distinct())]
 
 
-def _across_components(members: DataFrame, profiles: DataFrame, similarity: Similarity) -> DataFrame:
-    """The pairs that share a bucket but not a component, and whose profiles allow a link.
-
-    One of such a pair is a stray: it lies outside the bucket's largest component. So a huge group
-    of near copies with a few strays takes work in proportion to its size.
-    """
+def _divided(members: DataFrame) -> DataFrame:
+    """The members of buckets with several components, the ``largest`` of those, and their sizes."""
     parts = members.groupBy("bucket", "component_id").count()
     buckets = parts.groupBy("bucket").agg(
-        F.sum("count").alias("total"), F.max(F.struct("count", "component_id")).alias("largest")
+        F.expr("max(struct(count, component_id)).component_id AS largest"),
+        F.expr("sum(count) - max(count) AS strays"),
+        F.expr("sum(count) AS total"),
     )
-    divided = buckets.where("total > largest.count").selectExpr(
-        "bucket",
-        "largest.component_id AS largest",
-        f"ceil((total - largest.count) / {TILE_SIDE}) AS slices_a",
-        f"ceil(total / {TILE_SIDE}) AS slices_b",
+    return materialize(attach(members, buckets.where("strays > 0"), ["bucket"], "inner"), "divided")
+
+
+def _by_rarest_shingles(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """The same documents, with one bucket for each shingle of their prefix.
+
+    A prefix is a set's rarest shingles, one more than a similar set can lack. So the rarest shingle
+    that two similar sets share lies in both prefixes, while boilerplate lies in hardly any.
+    """
+
+    def explode(block: pa.RecordBatch) -> Columns:
+        words = split_words(utf8(block["text"]), lower=True)
+        sets = shingle_hashes(words, similarity.shingle_words)
+        owners = np.repeat(np.arange(len(sets)), [*map(len, sets)])
+        ids = {name: block[name].take(owners) for name in ("doc_id", "component_id")}
+        return ids | {"bucket": np.concatenate(sets).view(np.int64)}
+
+    docs = texts.join(members.select("doc_id", "component_id").distinct(), "doc_id")
+    shingles = map_blocks(docs, explode, _SHINGLES)
+    counted = attach(shingles, shingles.groupBy("bucket").count(), ["bucket"])
+    rarest_first = Window.partitionBy("doc_id").orderBy("count", "bucket")
+    rarer = F.row_number().over(rarest_first) - 1
+    size = F.count("*").over(Window.partitionBy("doc_id"))
+    ranked = counted.withColumn("in_prefix", 100 * rarer <= (100 - similarity.percent) * size)
+    return materialize(ranked.where("in_prefix AND count > 1").select(*_SHINGLES.names), "prefixes")
+
+
+def _across_components(
+    divided: DataFrame, profiles: DataFrame, similarity: Similarity
+) -> DataFrame:
+    """The pairs that share a bucket but not a component, and whose profiles allow a link.
+
+    One of such a pair is a stray, so a huge group of near copies with a few strays takes work in
+    proportion to its size.
+    """
+    tiled = attach(divided, profiles, ["doc_id"]).selectExpr(
+        "*", f"ceil(strays / {TILE_SIDE}) AS slices_a", f"ceil(total / {TILE_SIDE}) AS slices_b"
     )
-    tiled = attach(attach(members, divided, ["bucket"], "inner"), profiles, ["doc_id"])
 
     def side(rows: DataFrame, own: str, other: str) -> DataFrame:
         return rows.selectExpr(
@@ -204,11 +234,9 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> Da
         return {*zip(*(words[n:] for n in range(similarity.shingle_words)))} or {tuple(words)}
 
     def confirm(block: pa.RecordBatch) -> Columns:
-        linked, previous, first = [], None, set()
+        linked, recall = [], lru_cache(maxsize=4)(shingles)
         for text_a, text_b in zip(utf8(block["text_a"]), utf8(block["text"])):
-            if text_a != previous:
-                previous, first = text_a, shingles(text_a)
-            second = shingles(text_b)
+            first, second = recall(text_a), shingles(text_b)
             common = len(first & second)
             linked.append(100 * common >= similarity.percent * (len(first) + len(second) - common))
         return {end: block[end].filter(linked) for end in _LINKS.names}
@@ -219,7 +247,8 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> Da
 
 def _with_both(pairs: DataFrame, values: DataFrame) -> DataFrame:
     """Pairs with the one value that each of their two documents has, as ``<value>_a`` and so on."""
-    for end in ("b", "a"):
+    # Joining the centres first leaves the pairs of a large star spread by their other ends.
+    for end in ("a", "b"):
         pairs = attach(pairs, values.toDF(end, f"{values.columns[1]}_{end}"), [end], "inner")
     return pairs
 

@@ -55,7 +55,9 @@ def test_the_job_agrees_with_all_pairs(spark, sample, awkward):
         assert bag(queries.near_copies(spark, folder)) == bag(expected)
 
 
-def test_a_crowd_around_the_threshold_loses_no_link(spark, monkeypatch):
+@pytest.mark.parametrize("max_strays", [1, 1000])
+def test_a_crowd_around_the_threshold_loses_no_link(spark, monkeypatch, max_strays):
+    monkeypatch.setattr(near_dedup, "MAX_STRAYS", max_strays)
     monkeypatch.setattr(near_dedup, "TILE_SIDE", 16)
     base = prose(0, 150)
     texts = [edited(base, n, 3 + n % 3) for n in range(150)]
@@ -66,14 +68,17 @@ def test_a_crowd_around_the_threshold_loses_no_link(spark, monkeypatch):
     assert bag(near_duplicates(documents(spark, texts))) == bag(expected)
 
 
-def test_members_are_linked_although_the_centre_resembles_neither(spark, monkeypatch):
+@pytest.mark.parametrize("max_strays", [1, 1000])
+def test_members_are_linked_although_the_centre_resembles_neither(spark, monkeypatch, max_strays):
     def one_bucket(self, sets):
         return np.zeros((len(sets), self.bands), np.int64)
 
     monkeypatch.setattr(MinHasher, "buckets", one_bucket)
+    monkeypatch.setattr(near_dedup, "MAX_STRAYS", max_strays)
     texts = [prose(0, 99), *(edited(prose(1 + n % 3, 99), n, 1) for n in range(8))]
+    texts += [prose(9, 104), prose(9, 84), prose(11, 104), prose(11, 83)]
     found = by_id(near_duplicates(documents(spark, map(" ".join, texts)), Similarity(bands=1)))
-    assert [found[n].component_id for n in range(9)] == [0, 1, 2, 3, 1, 2, 3, 1, 2]
+    assert [found[n].component_id for n in range(13)] == [0, 1, 2, 3, 1, 2, 3, 1, 2, 9, 9, 11, 12]
 
 
 def test_exactly_80_percent_links_and_texts_without_words_never_do(spark):
