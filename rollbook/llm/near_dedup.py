@@ -28,8 +28,9 @@ from rollbook.operators.components import connected_components
 from rollbook.operators.joins import attach, broadcast_if_few, narrow
 from rollbook.storage import materialize
 
-# A bucket with more strays than this is regrouped before they are checked.
-MAX_STRAYS = 64
+# A bucket with more strays than this is regrouped before they are checked, with the same result.
+# Regrouping shuffles all shingles of a document, which costs about as much as this many checks.
+MAX_STRAYS = 1024
 # The members of a divided bucket are checked in tiles of about this side.
 TILE_SIDE = 1024
 
