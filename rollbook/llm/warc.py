@@ -17,7 +17,7 @@ from itertools import chain
 from urllib.parse import quote, unquote
 
 import pyarrow as pa
-import pyarrow.fs
+from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -176,7 +176,7 @@ def _read_range(location: str, size: int, start: int, stop: int) -> Iterator[pa.
     yield pa.RecordBatch.from_pylist(rows, _RECORDS)
 
 
-def _locate(location: str) -> tuple[pa.fs.FileSystem, str]:
+def _locate(location: str) -> tuple[FileSystem, str]:
     """Arrow's file system and path for an address as Hadoop spells it."""
     address = quote(re.sub(r"^s3[an]:", "s3:", location), safe="/:@")
-    return pa.fs.FileSystem.from_uri(address)
+    return FileSystem.from_uri(address)
