@@ -19,6 +19,8 @@ from rollbook.storage import materialize
 
 TASKS_PER_SALT = 32
 
+Transform = Callable[[Column], Column]
+
 
 def sha256(text: Column) -> Column:
     """The SHA-256 of a text's UTF-8, in lower-case hex."""
@@ -26,9 +28,7 @@ def sha256(text: Column) -> Column:
 
 
 def exact_groups(
-    docs: DataFrame,
-    normalise: Callable[[Column], Column] = lower_ascii,
-    digest: Callable[[Column], Column] = sha256,
+    docs: DataFrame, normalise: Transform = lower_ascii, digest: Transform = sha256
 ) -> DataFrame:
     """Put every document in the group of those whose normalised text is identical.
 
@@ -38,8 +38,7 @@ def exact_groups(
         For each document its ``doc_id``, the ``keep_id`` of the one that stays, the
         ``group_size``, whether it is ``kept``, and the ``digest`` of its normalised text.
     """
-    contents = texts_of(docs).select("doc_id", normalise(F.col("text")).alias("content"))
-    contents = contents.withColumn("digest", digest(F.col("content")))
+    contents = _contents(docs, normalise, digest)
     groups = materialize(_combine(contents), "copies")
     members = _members(contents, groups).withColumn("kept", F.expr("doc_id = keep_id"))
     return members.select("doc_id", "keep_id", "group_size", "kept", "digest")
@@ -47,7 +46,14 @@ def exact_groups(
 
 def drop_exact_copies(docs: DataFrame) -> DataFrame:
     """The documents that :func:`exact_groups` keeps, with all their columns."""
-    return without_documents(docs, exact_groups(docs).where("NOT kept"))
+    contents = _contents(docs, lower_ascii, sha256)
+    kept = _combine(contents).selectExpr("keep_id AS doc_id")
+    return without_documents(docs, contents.select("doc_id").join(kept, "doc_id", "left_anti"))
+
+
+def _contents(docs: DataFrame, normalise: Transform, digest: Transform) -> DataFrame:
+    contents = texts_of(docs).select("doc_id", normalise(F.col("text")).alias("content"))
+    return contents.withColumn("digest", digest(F.col("content")))
 
 
 def _combine(contents: DataFrame) -> DataFrame:
@@ -72,6 +78,7 @@ def _members(contents: DataFrame, groups: DataFrame) -> DataFrame:
     shuffled again. Only if some digest has several are the documents matched by their texts.
     """
     if groups.groupBy("digest").count().where("count > 1").isEmpty():
-        return salted_join(contents.drop("content"), groups, ["digest"], "inner")
+        digests = materialize(contents.drop("content"), "digests")
+        return salted_join(digests, groups, ["digest"], "inner")
     with_content = attach(groups, contents.selectExpr("doc_id AS keep_id", "content"), ["keep_id"])
     return salted_join(contents, with_content, ["digest", "content"], "inner")
