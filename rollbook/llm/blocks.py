@@ -16,7 +16,9 @@ from pyspark.sql.pandas.types import from_arrow_schema
 WHITESPACE = b" \t\n\v\f\r"
 NON_ALPHANUMERIC = bytes(byte for byte in range(128) if not chr(byte).isalnum())
 
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 1 << 20
+# Spark would send up to 64 MB at once, of which the JVM and the worker each hold several copies.
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 2 << 20
 # What a row costs beside its text. It bounds the rows in a block of empty texts.
 _ROW_BYTES = 256
 
@@ -52,7 +54,12 @@ def map_blocks(
     schema: pa.Schema,
     block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
-    """Apply a function that returns columns by name to blocks of rows that have a ``text``."""
+    """Apply a function that returns columns by name to blocks of rows that have a ``text``.
+
+    Unless the session limits the size of Arrow batches itself, this sets a small limit on it.
+    """
+    if rows.sparkSession.conf.get(_BATCH_SETTING, None) is None:
+        rows.sparkSession.conf.set(_BATCH_SETTING, _BATCH_BYTES)
 
     def apply(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches, block_bytes):
@@ -63,6 +70,7 @@ def map_blocks(
 
 def blocks(batches: Iterable[pa.RecordBatch], size: int = BLOCK_BYTES) -> Iterator[pa.RecordBatch]:
     """The same rows in blocks, each ending with the ``text`` that brings it to ``size`` bytes."""
+    _release_memory()
     held, room = [], size
     for batch in batches:
         lengths = pc.binary_length(batch["text"]).fill_null(0).to_numpy()
@@ -76,8 +84,16 @@ def blocks(batches: Iterable[pa.RecordBatch], size: int = BLOCK_BYTES) -> Iterat
             if room <= 0:
                 yield pa.concat_batches(held)
                 held, room = [], size
+                _release_memory()
     if held:
         yield pa.concat_batches(held)
+    _release_memory()
+
+
+def _release_memory() -> None:
+    """Workers are reused, and would each keep the most memory that any of their tasks needed."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
 
 
 def utf8(texts: pa.Array) -> list[bytes]:

@@ -26,7 +26,7 @@ from rollbook.storage import materialize
 
 # Weights are averaged as multiples of this, so that the order of the sum does not matter.
 _QUANTUM = 2.0**-20
-_SCORE_BYTES = 8 << 20
+_TRAIN_BYTES, _SCORE_BYTES = 4 << 20, 8 << 20
 _SCORES = pa.schema(
     {
         "doc_id": pa.int64(),
@@ -119,7 +119,7 @@ def _train(
 
     def train(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         trainer, seen = gru.Trainer(weights, rate, training.window, training.lanes), 0
-        for block in blocks(batches):
+        for block in blocks(batches, _TRAIN_BYTES):
             tokens = tokens_of(utf8(block["text"]))
             trainer.learn(lexicon.look_up(tokens.vocabulary)[0][tokens.codes], tokens.bounds)
             seen += len(tokens.codes)
