@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.functions.codes import or_default
@@ -50,19 +50,27 @@ def attach(rows: DataFrame, side: DataFrame, on: Sequence[str], how: str = "left
 
 
 def salted_join(
-    rows: DataFrame, side: DataFrame, on: Sequence[str], how: str = "left"
+    rows: DataFrame,
+    side: DataFrame,
+    on: Sequence[str],
+    how: str = "left",
+    salt: Column | None = None,
 ) -> DataFrame:
     """Like :func:`attach`, for rows that come straight from files and may be copies of each other.
 
     Spark judges skew by bytes, and copies compress to almost none. So the keys are counted first.
     A hot key's rows are then salted by their input partition, and its side is repeated for each
     salt. Without a hot key this is a plain join, which can reuse the side's partitioning.
+
+    Where a key's rows differ, an integer ``salt`` computed from them spreads them evenly, even if
+    they all lie in one file.
     """
     hot = hot_keys(rows, on)
     if hot is None:
         return _join(rows, side, on, how)
     pieces = F.col("_pieces")
-    salted = with_pieces(rows, on, hot).withColumn("_salt", F.spark_partition_id() % pieces)
+    salt = F.pmod(F.spark_partition_id() if salt is None else salt, pieces).cast("int")
+    salted = with_pieces(rows, on, hot).withColumn("_salt", salt)
     every_salt = F.explode(F.sequence(F.lit(0), pieces - 1))
     repeated = with_pieces(side, on, hot).withColumn("_salt", every_salt)
     return attach(salted, repeated.drop("_pieces"), [*on, "_salt"], how).drop("_salt", "_pieces")

@@ -93,7 +93,9 @@ def test_a_salted_join_gives_the_rows_of_a_plain_one(spark, how):
     keys = [1] * 400 + [2] * 90 + [None] * 200 + list(range(50))
     rows = frame(spark, key=keys, value=[n % 3 for n in range(len(keys))]).repartition(6)
     side = frame(spark, key=[1, 1, 3, 4, None], label=list("abcde"))
-    assert bag(joins.salted_join(rows, side, ["key"], how)) == bag(rows.join(side, "key", how))
+    expected = bag(rows.join(side, "key", how))
+    for salt in (None, F.xxhash64("value")):
+        assert bag(joins.salted_join(rows, side, ["key"], how, salt)) == expected
 
 
 @pytest.mark.usefixtures("group_limit")
