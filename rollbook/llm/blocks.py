@@ -21,6 +21,7 @@ BLOCK_BYTES = 1 << 20
 _BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 2 << 20
 # What a row costs beside its text. It bounds the rows in a block of empty texts.
 _ROW_BYTES = 256
+_TEXT_TYPES = (pa.string(), pa.large_string(), pa.binary(), pa.large_binary())
 
 Columns = Mapping[str, object]
 
@@ -54,7 +55,7 @@ def map_blocks(
     schema: pa.Schema,
     block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
-    """Apply a function that returns columns by name to blocks of rows that have a ``text``.
+    """Apply a function that returns columns by name to blocks of rows with a bounded size.
 
     Unless the session limits the size of Arrow batches itself, this sets a small limit on it.
     """
@@ -69,12 +70,11 @@ def map_blocks(
 
 
 def blocks(batches: Iterable[pa.RecordBatch], size: int = BLOCK_BYTES) -> Iterator[pa.RecordBatch]:
-    """The same rows in blocks, each ending with the ``text`` that brings it to ``size`` bytes."""
+    """The same rows in blocks, each ending with the row that brings its texts to ``size``."""
     _release_memory()
     held, room = [], size
     for batch in batches:
-        lengths = pc.binary_length(batch["text"]).fill_null(0).to_numpy()
-        totals = offsets_of(lengths.astype(np.int64) + _ROW_BYTES)
+        totals = offsets_of(_row_bytes(batch))
         start = 0
         while start < len(batch):
             stop = min(len(batch), int(np.searchsorted(totals, totals[start] + room)))
@@ -90,6 +90,15 @@ def blocks(batches: Iterable[pa.RecordBatch], size: int = BLOCK_BYTES) -> Iterat
     _release_memory()
 
 
+def _row_bytes(batch: pa.RecordBatch) -> np.ndarray:
+    """What each row takes, with the texts in all of its columns."""
+    sizes = np.full(len(batch), _ROW_BYTES, np.int64)
+    for column in batch.columns:
+        if column.type in _TEXT_TYPES:
+            sizes += pc.binary_length(column).fill_null(0).to_numpy()
+    return sizes
+
+
 def _release_memory() -> None:
     """Workers are reused, and would each keep the most memory that any of their tasks needed."""
     for pool in (pa.default_memory_pool(), pa.system_memory_pool()):

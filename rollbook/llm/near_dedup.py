@@ -25,7 +25,7 @@ from rollbook.llm.blocks import Columns, map_blocks, offsets_of, split_words, ut
 from rollbook.llm.corpus import later_copies, texts_of, without_documents
 from rollbook.llm.minhash import PARITY_WORDS, MinHasher, parity_map, shingle_hashes
 from rollbook.operators.components import connected_components
-from rollbook.operators.joins import attach, broadcast_if_few, narrow
+from rollbook.operators.joins import attach, broadcast_if_few, narrow, salted_join
 from rollbook.storage import materialize
 
 # A bucket with more strays than this is regrouped before they are checked, with the same result.
@@ -134,7 +134,9 @@ def _link(
     texts = materialize(texts, "candidates")
 
     stars = members.where("doc_id != centre").selectExpr("centre AS a", "doc_id AS b").distinct()
-    plausible = _with_both(stars, profiles).where(_may_be_similar(similarity))
+    for end in ("a", "b"):
+        stars = attach(stars, profiles.toDF(end, f"profile_{end}"), [end], "inner")
+    plausible = materialize(stars.where(_may_be_similar(similarity)).select("a", "b"), "stars")
     components = connected_components(_confirmed(plausible, texts, similarity))
     components = materialize(components, "components")
 
@@ -193,8 +195,8 @@ def _across_components(
 ) -> DataFrame:
     """The pairs that share a bucket but not a component, and whose profiles allow a link.
 
-    One of such a pair is a stray, so a huge group of near copies with a few strays takes work in
-    proportion to its size.
+    The first of such a pair is a stray, so a huge group of near copies with a few strays takes
+    work in proportion to its size.
     """
     tiled = attach(divided, profiles, ["doc_id"]).selectExpr(
         "*", f"ceil(strays / {TILE_SIDE}) AS slices_a", f"ceil(total / {TILE_SIDE}) AS slices_b"
@@ -213,7 +215,7 @@ def _across_components(
     strays = side(tiled.where("component_id != largest"), "a", "b").hint("merge")
     met = strays.join(side(tiled, "b", "a"), ["bucket", "slice_a", "slice_b"])
     pairs = met.where("rank_a < rank_b").where(_may_be_similar(similarity))
-    return pairs.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
+    return pairs.select("a", "b").distinct()
 
 
 def _may_be_similar(similarity: Similarity) -> Column:
@@ -236,22 +238,23 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> Da
 
     def confirm(block: pa.RecordBatch) -> Columns:
         linked, recall = [], lru_cache(maxsize=4)(shingles)
-        for text_a, text_b in zip(utf8(block["text_a"]), utf8(block["text"])):
+        for text_a, text_b in zip(utf8(block["text_a"]), utf8(block["text_b"])):
             first, second = recall(text_a), shingles(text_b)
             common = len(first & second)
             linked.append(100 * common >= similarity.percent * (len(first) + len(second) - common))
         return {end: block[end].filter(linked) for end in _LINKS.names}
 
-    compared = _with_both(pairs.select("a", "b"), texts).withColumnRenamed("text_b", "text")
-    return map_blocks(compared, confirm, _LINKS)
+    return map_blocks(_with_texts(pairs, texts), confirm, _LINKS)
 
 
-def _with_both(pairs: DataFrame, values: DataFrame) -> DataFrame:
-    """Pairs with the one value that each of their two documents has, as ``<value>_a`` and so on."""
-    # Joining the centres first leaves the pairs of a large star spread by their other ends.
-    for end in ("a", "b"):
-        pairs = attach(pairs, values.toDF(end, f"{values.columns[1]}_{end}"), [end], "inner")
-    return pairs
+def _with_texts(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """Stored pairs with ``text_a`` and ``text_b``.
+
+    One centre may be in a third of all pairs. They are too small for Spark to see skew in them,
+    but each gets a copy of its text, so they are counted and salted by their other ends.
+    """
+    halves = salted_join(pairs, texts.toDF("a", "text_a"), ["a"], "inner", F.xxhash64("b"))
+    return attach(halves, texts.toDF("b", "text_b"), ["b"], "inner")
 
 
 def _relabel(rows: DataFrame, column: str, components: DataFrame) -> DataFrame:

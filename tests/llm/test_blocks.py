@@ -33,3 +33,8 @@ def test_blocks_do_not_depend_on_how_the_rows_arrive():
     cuts = [[len(block) for block in blocks(rows.to_batches(n), 2000)] for n in (1, 7, 100)]
     assert cuts[0] == cuts[1] == cuts[2]
     assert sum(cuts[0]) == len(rows) and max(cuts[0]) <= 7
+
+
+def test_the_texts_of_all_columns_count_towards_a_block():
+    pairs = pa.table({"a": range(6), "text_a": ["ha " * 1000] * 6, "text_b": [b"ha", None] * 3})
+    assert [len(block) for block in blocks(pairs.to_batches(), 6000)] == [2, 2, 2]

@@ -5,10 +5,13 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from rollbook.llm import near_dedup, queries
 from rollbook.llm.minhash import MinHasher, parity_map
 from rollbook.llm.near_dedup import Similarity, drop_near_duplicates, near_duplicates
+from rollbook.operators.skew import GROUP_LIMIT_SETTING
+from rollbook.storage import materialize
 from tests.llm.support import by_id, documents, lower, prose, read_rows, words_of
 from tests.support import bag
 
@@ -87,3 +90,28 @@ def test_exactly_80_percent_links_and_texts_without_words_never_do(spark):
     docs = documents(spark, texts)
     kept = drop_near_duplicates(docs)
     assert (sorted(by_id(kept)), kept.columns) == ([0, 2, 3, 4, 6, 7, 8], docs.columns)
+
+
+def test_the_text_of_a_huge_stars_centre_is_copied_by_many_tasks(spark, settings, monkeypatch):
+    settings(
+        {
+            GROUP_LIMIT_SETTING: "100",
+            "spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.shuffle.partitions": "16",
+            "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        }
+    )
+    # Leaving out the second join shows where the first one ran.
+    monkeypatch.setattr(near_dedup, "attach", lambda rows, *_: rows)
+    star = materialize(spark.range(1, 6000, 1, 1).selectExpr("0L AS a", "id AS b"), "star")
+    texts = spark.range(6000).selectExpr("id", "string(id)")
+    tasks = near_dedup._with_texts(star, texts).groupBy(F.spark_partition_id()).count()
+    counts = [count for _, count in tasks.collect()]
+    assert sum(counts) == 5999 and max(counts) < 1200
+
+
+def test_near_copies_in_a_third_of_the_rows_are_one_component(spark, settings):
+    settings({GROUP_LIMIT_SETTING: "10"})
+    texts = [prose(n, 120) if n % 3 else edited(prose(0, 120), n, 1) for n in range(150)]
+    texts = [*map(" ".join, texts)]
+    assert bag(near_duplicates(documents(spark, texts))) == bag(by_all_pairs(enumerate(texts), 5))
