@@ -17,7 +17,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -108,8 +108,7 @@ def find_phrases(index: DataFrame, phrases: DataFrame, slop: int = 0) -> DataFra
     phrases = phrases.where("query_id IS NOT NULL AND size(terms) > 0")
     phrases = phrases.where(F.forall("terms", lambda term: term != _BOUNDARY))
     phrases = materialize(phrases.selectExpr("string(query_id)", "terms").distinct(), "phrases")
-    batches = max(1, math.ceil(phrases.count() / PHRASES_PER_BATCH))
-    phrases = phrases.withColumn("batch", F.pmod(F.xxhash64("query_id"), F.lit(batches)))
+    phrases, any_divided = _in_batches(phrases)
 
     needed = F.explode(F.array_append("terms", _BOUNDARY)).alias("term")
     wanted = _broadcast_if_small(phrases.select("batch", needed).distinct())
@@ -124,7 +123,34 @@ def find_phrases(index: DataFrame, phrases: DataFrame, slop: int = 0) -> DataFra
         return pa.Table.from_pydict(_Segment(postings).search(queries, slop), _MATCHES)
 
     together = lists.groupBy("segment", "batch").cogroup(asked.groupBy("part", "lot"))
-    return together.applyInArrow(search, from_arrow_schema(_MATCHES))
+    matches = together.applyInArrow(search, from_arrow_schema(_MATCHES))
+    return _merged_across_batches(matches) if any_divided else matches
+
+
+def _in_batches(phrases: DataFrame) -> tuple[DataFrame, bool]:
+    """The phrases with their ``batch``, and whether some query had to be divided among several.
+
+    A query's phrases stay together, so that one task merges their matches, unless they alone are
+    more than a batch.
+    """
+    batches = max(1, math.ceil(phrases.count() / PHRASES_PER_BATCH))
+    large = phrases.groupBy("query_id").count().where(F.col("count") > PHRASES_PER_BATCH)
+    if batches == 1 or large.isEmpty():
+        return phrases.withColumn("batch", F.pmod(F.xxhash64("query_id"), F.lit(batches))), False
+    lot = F.expr("if(count IS NULL, xxhash64(query_id), xxhash64(query_id, terms))")
+    dealt = attach(phrases, large, ["query_id"]).withColumn("batch", F.pmod(lot, F.lit(batches)))
+    return materialize(dealt.drop("count"), "batches"), True
+
+
+def _merged_across_batches(matches: DataFrame) -> DataFrame:
+    """One stretch for all those of a query that overlap in a document."""
+    order = Window.partitionBy("doc_id", "query_id").orderBy("start", "stop")
+    reach = F.max("stop").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    opening = F.when(F.col("start") >= F.coalesce(reach, F.lit(0)), F.col("start"))
+    grouped = matches.withColumn("opening", opening).select(
+        "doc_id", "query_id", F.max("opening").over(order).alias("start"), "stop"
+    )
+    return grouped.groupBy("doc_id", "query_id", "start").agg(F.max("stop").alias("stop"))
 
 
 def _segment(block: pa.RecordBatch) -> Columns:

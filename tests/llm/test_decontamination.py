@@ -72,3 +72,22 @@ def test_ten_words_of_an_item_contaminate_and_nine_do_not(spark):
 
     kept = drop_contaminated(docs, benchmark, slop=1)
     assert (sorted(by_id(kept)), kept.columns) == ([1, 2, 4], docs.columns)
+
+
+@pytest.mark.parametrize("slop", [0, 2])
+def test_a_query_with_most_of_the_phrases_is_divided(spark, monkeypatch, slop):
+    monkeypatch.setattr(inverted_index, "PHRASES_PER_BATCH", 20)
+    texts = [prose(n, 80, vocabulary=8) for n in range(12)]
+    asked = [("hot" if n % 4 else str(n), prose(100 + n, 3 + n % 2, 8)) for n in range(160)]
+    phrases = spark.createDataFrame(asked, "query_id string, terms array<string>")
+    batches = inverted_index._in_batches(phrases)[0].groupBy("batch").count()
+    assert max(count for _, count in batches.collect()) <= 40
+
+    expected = [
+        (doc_id, query, *span)
+        for doc_id, words in enumerate(texts)
+        for query in {name for name, _ in asked}
+        for span in scan(words, [terms for name, terms in asked if name == query], slop)
+    ]
+    index = build_index(documents(spark, map(" ".join, texts)))
+    assert bag(find_phrases(index, phrases, slop)) == bag(expected)
