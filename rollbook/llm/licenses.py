@@ -21,20 +21,44 @@ MAX_BROADCAST_DIGESTS = 200_000
 _SPELLINGS = {
     "&": "and",
     "acknowledgement": "acknowledgment",
+    "analogue": "analog",
     "analyse": "analyze",
+    "artefact": "artifact",
     "authorisation": "authorization",
     "authorised": "authorized",
+    "calibre": "caliber",
+    "cancelled": "canceled",
+    "capitalisation": "capitalization",
+    "catalogue": "catalog",
+    "categorise": "categorize",
+    "centre": "center",
     "copyright owner": "copyright holder",
+    "emphasised": "emphasized",
     "favour": "favor",
+    "fulfill": "fulfil",
     "https": "http",
+    "initialise": "initialize",
     "judgement": "judgment",
+    "labelling": "labeling",
+    "labour": "labor",
     "licenc": "licens",
+    "maximise": "maximize",
+    "merchantibility": "merchantability",
+    "modell": "model",
     "non commercial": "noncommercial",
-    "organisation": "organization",
+    "offence": "offense",
+    "optimise": "optimize",
+    "organis": "organiz",
     "per cent": "percent",
+    "practise": "practice",
+    "programme": "program",
+    "realise": "realize",
     "recognise": "recognize",
+    "signalling": "signaling",
     "sub licens": "sublicens",
+    "utilisation": "utilization",
     "whilst": "while",
+    "willful": "wilful",
 }
 _OTHER = r"[^\p{L}\p{N}\n©(]*+"
 # A line that claims copyright has a sign or a year; one that only wraps at the word has neither.

@@ -5,6 +5,7 @@ import textwrap
 from importlib import resources
 from pathlib import Path
 
+import pyspark
 import pytest
 
 from rollbook.llm import licenses, queries
@@ -60,10 +61,34 @@ def test_a_catalogue_from_files_may_be_too_large_to_broadcast(spark, tmp_path, m
 
 @pytest.mark.skipif(not SYSTEM_LICENSES.is_dir(), reason="needs the licence texts of Debian")
 def test_the_digests_of_long_licences_fit_their_texts(spark):
-    files = {"GPL-2": "GPL-2.0", "GPL-3": "GPL-3.0", "LGPL-3": "LGPL-3.0"}
-    files |= {name: name for name in ("Apache-2.0", "CC0-1.0", "LGPL-2.1", "MPL-2.0")}
-    rows = scanned(spark, [(SYSTEM_LICENSES / file).read_text(encoding="utf-8") for file in files])
-    assert [row.text_license for row in rows] == [*files.values()]
+    files = {name: name for name in ("Apache-2.0", "CC0-1.0", "LGPL-2.1", "MPL-1.1", "MPL-2.0")}
+    files |= {name: f"{name}.0" for name in ("GPL-1", "GPL-2", "GPL-3", "LGPL-2", "LGPL-3")}
+    files |= {"Artistic": "Artistic-1.0-Perl", "GFDL-1.2": "GFDL-1.2", "GFDL-1.3": "GFDL-1.3"}
+    texts = [(SYSTEM_LICENSES / file).read_text(encoding="utf-8") for file in files]
+    rows = scanned(spark, [*texts, texts[0].partition("APPENDIX: ")[0]])
+    assert [row.text_license for row in rows] == [*files.values(), "Apache-2.0"]
+
+
+def test_each_shipped_text_is_told_from_its_relatives(spark):
+    files = sorted(TEXTS.iterdir(), key=str)
+    rows = scanned(spark, [file.read_text("utf-8") for file in files])
+    assert [f"{row.text_license}.txt" for row in rows] == [file.name for file in files]
+
+
+def test_the_standard_headers_of_source_files_are_found(spark):
+    # The two C files and their copyright holder are made up.
+    gnu = """/* Copyright (C) 2004 Example
+     *
+     * This library is free software; you can redistribute it and/or
+     * modify it under the terms of the GNU Lesser General Public
+     * License as published by the Free Software Foundation; either
+     * version 2.1 of the License, or (at your option) any later version.
+     */
+    int main() {}"""
+    tagged = "// SPDX-License-Identifier: GPL-2.0-only\nint main() {}"
+    rows = scanned(spark, [Path(pyspark.__file__).read_text("utf-8"), gnu, tagged])
+    expected = [["Apache-2.0"], ["LGPL-2.1-or-later"], ["GPL-2.0-only"]]
+    assert [row.licenses for row in rows] == expected
 
 
 def test_the_job_finds_the_notices_of_the_sample_corpus(spark, sample):
