@@ -42,6 +42,9 @@ def contamination(
 ) -> DataFrame:
     """How much of each document :func:`benchmark_matches` finds.
 
+    Texts of any length are read whole, and a null one is empty. Rows without an id are left out; of
+    those that share one, the greatest text counts. Other columns are ignored. No rows give no rows.
+
     Returns:
         For each document its ``doc_id`` and ``n_words``, the number ``n_hit`` of words inside any
         match, and the sorted ``item_ids`` that match. A document without words has no hit.

@@ -34,6 +34,9 @@ def exact_groups(
 
     Null and empty texts form one group. Of each group, the largest ``doc_id`` stays.
 
+    Texts of any length are read whole, and a null one is empty. Rows without an id are left out; of
+    those that share one, the greatest text counts. Other columns are ignored. No rows give no rows.
+
     Returns:
         For each document its ``doc_id``, the ``keep_id`` of the one that stays, the
         ``group_size``, whether it is ``kept``, and the ``digest`` of its normalised text.

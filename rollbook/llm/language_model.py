@@ -89,6 +89,9 @@ def fit_language_model(docs: DataFrame, training: Training = Training()) -> Lang
 def score_likelihood(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """The log10 probability of every complete document, its end included.
 
+    Texts of any length are read whole, and a null one is empty. Rows without an id are left out; of
+    those that share one, the greatest text counts. Other columns are ignored. No rows give no rows.
+
     Returns:
         ``doc_id``, ``n_tokens``, the number ``n_known`` of those that occur in training, the
         model's ``score``, and the ``base_score`` that the smoothed counts alone give.

@@ -98,6 +98,9 @@ def scan_licenses(docs: DataFrame, catalogue: DataFrame | None = None) -> DataFr
     An empty text has the digest of the empty string and no licence. Catalogue rows with a null are
     ignored, and of several licences with one digest the first by name is reported.
 
+    Texts of any length are read whole, and a null one is empty. Rows without an id are left out; of
+    those that share one, the greatest text counts. Other columns are ignored. No rows give no rows.
+
     Returns:
         For each document its ``doc_id``, the ``digest`` of its canonical text, the ``text_license``
         that it is as a whole or else null, and the sorted ``licenses`` found in it at any level.

@@ -77,6 +77,9 @@ def near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> D
     A text with fewer words than a shingle is one shingle. One without words has none and is linked
     with nothing.
 
+    Texts of any length are read whole, and a null one is empty. Rows without an id are left out; of
+    those that share one, the greatest text counts. Other columns are ignored. No rows give no rows.
+
     Returns:
         For each document its ``doc_id``, its ``n_shingles``, the smallest id of its component as
         ``component_id``, and whether that is its own, so that it is ``kept``.

@@ -50,6 +50,9 @@ def pack_documents(
     A document is cut only if it is longer than a sequence, or if no sequence has room for it whole.
     An empty text is its end token alone. Of equally long documents the smaller id is placed first.
 
+    Texts of any length are read whole, and a null one is empty. Rows without an id are left out; of
+    those that share one, the greatest text counts. Other columns are ignored. No rows give no rows.
+
     Args:
         docs: The corpus.
         tokenizer_file: A definition for the ``tokenizers`` library. Executors need not see it.

@@ -64,7 +64,11 @@ def quality_score(model: AdditiveModel, text: Column | str = "text") -> Column:
 
 
 def score_documents(docs: DataFrame, model: AdditiveModel) -> DataFrame:
-    """The ``doc_id`` and ``score`` of every document."""
+    """The ``doc_id`` and ``score`` of every document. Equal texts have equal scores.
+
+    Texts of any length are read whole, and a null one is empty. Rows without an id are left out; of
+    those that share one, the greatest text counts. Other columns are ignored. No rows give no rows.
+    """
     return texts_of(docs).select("doc_id", quality_score(model).alias("score"))
 
 

@@ -52,6 +52,9 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     same document, and may overlap. All occurrences go, judged on the input. A text with fewer
     words than a window is never changed.
 
+    Texts of any length are read whole, and a null one is empty. Rows without an id are left out; of
+    those that share one, the greatest text counts. Other columns are ignored. No rows give no rows.
+
     Returns:
         For each document its ``doc_id``, the ``text`` that is left with its own white space, its
         ``n_words`` before the cut, ``n_removed``, and the ``removed`` spans of words, each from

@@ -38,7 +38,8 @@ def judge_urls(
     The longest rule that fits decides; of equally long ones, the first. Any other page is blocked
     if its host's rate of bad pages is too high even at the posterior's lower bound, so doubt speaks
     for a host. A URL that is null or has no ``://`` has an empty host and path.
-    Rows without an id are left out, and of rows that share an id the greatest ``url`` counts.
+    Rows without an id are left out, and of rows that share an id the greatest ``url`` counts. URLs
+    of any length are read whole, and no pages give no rows.
 
     Args:
         pages: ``page_id`` and ``url``; other columns are ignored.

@@ -55,7 +55,8 @@ def write_warc(
 
     Of pages with equal payloads, the one with the smallest id is a response and the others revisit
     it. A null ``html`` is an empty payload, and a null ``url`` gives no target. Rows without an id
-    are left out, and of rows that share an id the one with the greatest ``html`` counts.
+    are left out, and of rows that share an id the one with the greatest ``html`` counts. A payload
+    of any length is one record, and no pages give no archive.
 
     Args:
         pages: ``page_id``, ``url`` and ``html``; other columns are ignored.
