@@ -1,7 +1,10 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes the session, what the stage before kept, and the folder of the corpus tables. All
-but the last return rows of ``documents`` unchanged.
+but the last return rows of ``documents`` unchanged, with any further columns, whatever their names.
+
+Every stage reads texts of any length whole and takes a null one as empty. It leaves out rows
+without an id, keeps the greatest text of rows that share one, and gives no rows for an empty table.
 """
 
 from __future__ import annotations
