@@ -5,12 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rollbook.operators.history import Recency, latest
 from rollbook.operators.joins import attach, union_all
 from rollbook.operators.similarity import equal_pairs
-from rollbook.plans.linkage import identifiers, match_model, profiles
+from rollbook.plans.linkage import match_model, profiles
 from rollbook.plans.linkage.identifiers import IDENTIFIER
-from rollbook.plans.linkage.names import MAX_NAME_EDITS, namesakes
+from rollbook.plans.linkage.names import MAX_NAME_EDITS, near_namesakes
 from rollbook.plans.linkage.profiles import NAMES
 from rollbook.rules import DEFAULT_RULES, Rules
 from rollbook.sources.schemas import PERSON
@@ -22,8 +21,9 @@ _CONTACTS = ("mailbox", "phone", "home")
 # Two persons are scored if, for one of these keys, they share a value from each group of kinds.
 _MATCH_KEYS = (
     (("ssn",), (*NAMES, "birth_date", *_CONTACTS)),
-    (("birth_date",), NAMES, _CONTACTS),
-    (("latest_home",), NAMES, ("phone", "mailbox")),
+    (("birth_date",), _CONTACTS),
+    (("mailbox",), (*NAMES, "phone", "home")),
+    (("phone",), ("home",)),
 )
 
 
@@ -32,10 +32,11 @@ def person_match_scores(
 ) -> DataFrame:
     """Learn, without labels, how likely two person ids are one human, for manual review.
 
-    One shared value may be a filler, so two ids are scored only if more speaks for them: nearly
-    equal names and any other value; a tax number and anything else; or a name and a contact detail
-    together with the birthday or the latest home. How many others hold a value decides neither
-    that nor any level, but agreement on a common value counts for less.
+    One shared value may be a filler, so two ids are scored only if more speaks for them: any two
+    of tax number, birthday, mailbox, phone and home, even if their names differ or are missing;
+    one of these and a first and last name that are both equal or nearly so; or a tax number or
+    mailbox and one equal name. How many others hold a value decides neither that nor any level, but
+    agreement on a common value counts for less.
 
     Ids whose whole profiles are equal are paired with the smallest of them, which stands for them
     all in other pairs. The result gives ``match_probability``, and for each field whether any two
@@ -54,7 +55,7 @@ def person_match_scores(
     # A copy of a profile compares with its leader as the leader does with itself.
     copies = persons.where(f"{PERSON} != leader AND kinds >= {1 << len(NAMES)}")
     copies = copies.selectExpr("leader AS a", "leader AS b", f"{PERSON} AS copy")
-    pairs = union_all([_by_names(traits, names), _by_keys(traits, tables), copies])
+    pairs = union_all([_by_names(traits, names), _by_keys(traits), copies])
     pairs = pairs.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
     compared = materialize(profiles.compare(pairs, traits, persons), "pairs")
 
@@ -74,15 +75,12 @@ def _by_names(traits: DataFrame, names: DataFrame) -> DataFrame:
     shared = traits.where((F.col("holders") > 1) & ~F.col("kind").isin(*NAMES))
     blocks = shared.select(PERSON, F.xxhash64(*IDENTIFIER).alias("block"))
     members = attach(blocks, names.dropna(), [PERSON], "inner").withColumnRenamed(PERSON, "member")
-    return namesakes(materialize(members, "members"), MAX_NAME_EDITS).where("a != b")
+    return near_namesakes(materialize(members, "members"), MAX_NAME_EDITS).where("a != b")
 
 
-def _by_keys(traits: DataFrame, tables: Tables) -> DataFrame:
+def _by_keys(traits: DataFrame) -> DataFrame:
     """The pairs that agree exactly on one of the match keys."""
-    by_date = Recency("activity_date", ("line1", "zip"), nulls_first=False)
-    addresses = latest(tables.read("addresses", identifiers.is_home()), [PERSON], by_date)
-    homes = addresses.select(F.lit("latest_home"), identifiers.home(), PERSON)
-    shared = traits.where("holders > 1").select(*IDENTIFIER, PERSON).union(homes)
+    shared = traits.where("holders > 1")
 
     def values(kinds: tuple[str, ...], name: str) -> DataFrame:
         chosen = shared.where(F.col("kind").isin(*kinds))

@@ -7,9 +7,10 @@ from itertools import combinations, count
 
 import pytest
 
+from rollbook.plans.linkage.names import near_namesakes
 from rollbook.plans.linkage.scores import person_match_scores
 from rollbook.sql import sql_for
-from tests.support import rows_of, run_sql, write_tables
+from tests.support import frame, rows_of, run_sql, write_tables
 
 
 class Town:
@@ -52,13 +53,14 @@ class Town:
         }
         return person | {k: v for k, (rate, v) in slips.items() if self.draw.random() < rate}
 
-    def write(self, folder):
+    def write(self, folder, nameless=()):
         def table(values):
             return [{"person_id": n, **values(person)} for n, person in self.persons.items()]
 
+        names = table(lambda p: {"first_name": p["first"], "last_name": p["last"]})
         return write_tables(
             folder,
-            person_names=table(lambda p: {"first_name": p["first"], "last_name": p["last"]}),
+            person_names=[row for row in names if row["person_id"] not in nameless],
             person_bio=table(lambda p: {"birth_date": p["born"], "ssn": p["ssn"]}),
             addresses=table(lambda p: {"line1": p["home"], "zip": "00501"}),
             phones=table(lambda p: {"phone_number": p["phone"]}),
@@ -104,6 +106,61 @@ def test_an_eleventh_namesake_or_holder_removes_no_pair_and_changes_no_level(spa
     assert few > many
 
 
+def test_no_name_need_be_equal_at_any_group_size(spark, tmp_path):
+    town, expected = Town(families=300), {}
+    days = count()
+
+    def stranger():
+        words = {field: town.word() for field in ("first", "last", "mail")}
+        numbers = {"ssn": None, "phone": town.digits(10), "home": f"{town.digits(6)} Fir St"}
+        return words | numbers | {"born": datetime(1970, 1, 1) + timedelta(next(days))}
+
+    def enter_twice(person, shared, **changes):
+        again = stranger() | {field: person[field] for field in shared} | changes
+        return town.add(person), town.add(again)
+
+    def mistyped(*shared):
+        # The typing errors are made up for the test: one in the first name, two in the last.
+        person = stranger()
+        return enter_twice(person, shared, first=person["first"][1:], last=person["last"] + "ez")
+
+    details = ("born", "mail", "phone", "home")
+    for detail in details:
+        expected[f"typos, {detail}"] = {mistyped(detail)}
+    for name in ("first", "last"):
+        expected[f"mail, {name}"] = {enter_twice(stranger(), ["mail", name])}
+    nameless = {two: enter_twice(stranger(), two) for two in combinations(details, 2)}
+    for two, pair in nameless.items():
+        common = {field: value for field, value in stranger().items() if field in two}
+        crowd = [town.add(stranger() | common) for _ in range(12)]
+        expected |= {f"no name, {two}": {pair}, f"crowd, {two}": set(combinations(crowd, 2))}
+    typos, neighbours = mistyped("born", "mail"), enter_twice(stranger(), ["home"])
+    source = town.write(tmp_path, nameless={b for _, b in nameless.values()})
+    rows = {row[:2]: row for row in person_match_scores(spark, source).collect()}
+
+    assert [case for case, pairs in expected.items() if not pairs <= rows.keys()] == []
+    assert rows[typos][3:8] == ("close", "close", "same", None, "same")
+    assert rows[nameless["born", "mail"]][3:8] == (None, None, "same", None, "same")
+    assert typos in likely(rows.values())
+    assert neighbours not in rows
+
+
+def test_near_namesakes_are_those_that_measuring_every_pair_finds(spark):
+    draw, blocks = random.Random(3), [0] * 400 + [1] * 30
+
+    def names():
+        return ["".join(draw.choices("abcd", k=draw.randint(1, 7))) for _ in blocks]
+
+    members = list(range(len(blocks)))
+    persons = frame(spark, block=blocks, member=members, first_name=names(), last_name=names())
+    measured = persons.alias("a").join(persons.alias("b"), "block").where("a.member < b.member")
+    for name in ("first_name", "last_name"):
+        measured = measured.where(f"levenshtein(a.{name}, b.{name}) <= 2")
+    expected = {tuple(row) for row in measured.select("a.member", "b.member").collect()}
+    found = {tuple(sorted(row)) for row in near_namesakes(persons, 2).collect()}
+    assert expected and found == expected
+
+
 def test_former_names_count_and_a_missing_mailbox_is_no_disagreement(spark, tmp_path):
     names = [(1, "Ann", "Lee", "N"), (1, "Ann", "Novak", None), (2, "Anne", "Lee", None)]
     source = write_tables(
