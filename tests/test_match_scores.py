@@ -7,10 +7,12 @@ from itertools import combinations, count
 
 import pytest
 
+from rollbook.operators import joins, similarity
+from rollbook.plans.linkage import profiles
 from rollbook.plans.linkage.names import near_namesakes
 from rollbook.plans.linkage.scores import person_match_scores
 from rollbook.sql import sql_for
-from tests.support import frame, rows_of, run_sql, write_tables
+from tests.support import bag, frame, rows_of, run_sql, write_tables
 
 
 class Town:
@@ -161,6 +163,74 @@ def test_near_namesakes_are_those_that_measuring_every_pair_finds(spark):
     assert expected and found == expected
 
 
+def test_a_surname_is_not_searched_again_for_each_misspelling(spark, monkeypatch):
+    # The typing errors are made up for the test.
+    town, surnames = Town(families=0), ["novak"] * 200 + [f"novak{c}" for c in "abcdefghijkl"]
+    first_names = [town.word() for _ in range(199)] + ["ann"] * 13
+    members = list(range(len(surnames)))
+    persons = frame(
+        spark, block=[0] * len(members), member=members, first_name=first_names, last_name=surnames
+    )
+    searched, signatures = [], similarity._signatures
+
+    def counting(texts, max_edits):
+        searched.append(texts.count())
+        return signatures(texts, max_edits)
+
+    monkeypatch.setattr(similarity, "_signatures", counting)
+    found = {tuple(sorted(row)) for row in near_namesakes(persons, 2).collect()}
+    assert found == set(combinations(members[199:], 2))
+    assert sum(searched) <= 2 * len(members)
+
+
+def test_the_pairs_of_a_crowd_are_scored_once_and_pass_through_no_join(
+    spark, tmp_path, monkeypatch
+):
+    town = Town(families=30)
+    common = {"born": datetime(1990, 1, 1), "mail": "none", "home": "1 Hall Rd", "phone": None}
+    own = ({"first": town.word(), "last": town.word(), "ssn": town.digits(9)} for _ in range(80))
+    crowd = [town.add(common | person) for person in own]
+    joined, join, ids = [], joins._join, {"a", "b", "person_id"}
+
+    def counting(rows, side, on, how):
+        joined.extend(pairs.count() for pairs in (rows, side) if len(ids & {*pairs.columns}) > 1)
+        return join(rows, side, on, how)
+
+    monkeypatch.setattr(joins, "_join", counting)
+    monkeypatch.setattr(similarity, "TILE_SIDE", 32)
+    rows = person_match_scores(spark, town.write(tmp_path)).collect()
+    assert sorted(row[:2] for row in rows if row.person_a in crowd) == [*combinations(crowd, 2)]
+    assert max(joined) <= len(town.persons)
+
+
+def test_scores_are_the_same_with_and_without_cards(spark, tmp_path, monkeypatch):
+    draw, ids = random.Random(7), range(60)
+
+    def text(letters, length):
+        return "".join(draw.choices(letters, k=length))
+
+    def table(values, most=3):
+        return [{"person_id": n, **values()} for n in ids for _ in range(draw.randint(0, most))]
+
+    def bio():
+        born = datetime(1990, draw.randint(1, 3), draw.randint(1, 3))
+        return {"birth_date": born, "ssn": "900123" + text("123", 3)}
+
+    tables = {
+        "person_names": table(lambda: {"first_name": text("abé", 5), "last_name": text("ab李", 5)}),
+        "person_bio": table(bio, most=1),
+        "addresses": table(lambda: {"line1": f"{text('1234', 2)} Elm St", "zip": "00501"}),
+        "phones": table(lambda: {"phone_number": "2025550" + text("1234", 3)}),
+        "emails": table(lambda: {"email": f"{text('abc', 3)}@example.com"}),
+    }
+    tables["emails"] += [row | {"person_id": 0} for row in tables["emails"]]
+    tables["phones"] += [row | {"person_id": 0} for row in tables["phones"][::2]]
+    source = write_tables(tmp_path, **tables)
+    with_cards = bag(person_match_scores(spark, source))
+    monkeypatch.setattr(profiles, "MAX_CARD_TRAITS", 0)
+    assert with_cards and with_cards == bag(person_match_scores(spark, source))
+
+
 def test_former_names_count_and_a_missing_mailbox_is_no_disagreement(spark, tmp_path):
     names = [(1, "Ann", "Lee", "N"), (1, "Ann", "Novak", None), (2, "Anne", "Lee", None)]
     source = write_tables(
