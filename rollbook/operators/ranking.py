extract_field_history: look for crowded persons once, not per window

Symptom: The job read 43.1M rows for 6.8M source rows, and stored its versions and changes only to read each three times.
Evidence: Each of three windows counted its input twice to find crowded groups, which also ran the student join three times; those counts alone read 15.1M rows.
Fix: Split off crowded persons once. All others go from the stored facts to their periods in one plan, whose first two windows share a shuffle and a sort; only crowded persons' rows are still stored between steps.
Effect: at 1 GB of input CPU 1979 -> 1194 s, shuffle 6.43 -> 2.81 GB, spill 0.00 -> 0.00 GB, read 5.73 -> 4.07 GB, longest task 23 -> 18 s, peak JVM execution memory of a task 503 -> 436 MB; at 6 GB of input CPU 7378 -> 4647 s, shuffle 40.19 -> 17.67 GB, spill 2.49 -> 0.00 GB, read 35.08 -> 24.98 GB, longest task 18 -> 17 s, peak JVM execution memory of a task 1342 -> 470 MB; with hot keys, at 1 GB of input CPU 1773 -> 1334 s, shuffle 6.46 -> 2.97 GB, spill 0.00 -> 0.00 GB, read 5.70 -> 4.26 GB, longest task 18 -> 18 s, peak JVM execution memory of a task 1242 -> 436 MB.

@@ -29,10 +29,15 @@ def number_rows(
 
 
 def with_previous(
-    rows: DataFrame, key: Sequence[str], order: Sequence[Column], value: str, name: str
+    rows: DataFrame,
+    key: Sequence[str],
+    order: Sequence[Column],
+    value: str,
+    name: str,
+    may_be_crowded: bool = True,
 ) -> DataFrame:
     """Add the value that the row before has in the same group; null for the first row."""
-    ordinary, crowded = _split_crowded(rows, key)
+    ordinary, crowded = _split_crowded(rows, key) if may_be_crowded else (rows, None)
     result = ordinary.withColumn(name, F.lag(value).over(Window.partitionBy(*key).orderBy(*order)))
     if crowded is None:
         return result
@@ -51,6 +56,7 @@ def accumulate(
     key: Sequence[str],
     order: Sequence[Column],
     merges: Mapping[str, Callable[[str], Column]],
+    may_be_crowded: bool = True,
 ) -> DataFrame:
     """Replace columns by an aggregate over the group's rows up to each row.
 
@@ -61,7 +67,7 @@ def accumulate(
         so_far = Window.partitionBy(*by).orderBy(*along).rowsBetween(Window.unboundedPreceding, 0)
         return part.withColumns({name: merge(name).over(so_far) for name, merge in merges.items()})
 
-    ordinary, crowded = _split_crowded(rows, key)
+    ordinary, crowded = _split_crowded(rows, key) if may_be_crowded else (rows, None)
     result = running(ordinary, key, order)
     if crowded is None:
         return result
@@ -76,6 +82,22 @@ def accumulate(
     return result.unionByName(merged.where("_number IS NOT NULL").select(*rows.columns))
 
 
+def apart_from_crowds(
+    rows: DataFrame, key: Sequence[str], steps: Callable[[DataFrame, bool], DataFrame]
+) -> DataFrame:
+    """Put ordinary and crowded groups through the same steps, each kind on its own.
+
+    ``steps`` gets the rows of one kind and whether they are crowded, which it hands on as
+    ``may_be_crowded``. Ordinary groups are then counted once and not by every step, and their
+    windows can share a shuffle. The steps must keep groups apart and make none larger.
+    """
+    ordinary, crowded = _split_crowded(rows, key)
+    result = steps(ordinary, False)
+    if crowded is None:
+        return result
+    return result.unionByName(steps(materialize(crowded, "crowded"), True))
+
+
 def _split_crowded(rows: DataFrame, key: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
     """The rows of ordinary groups, and those of crowded groups if there are any."""
     hot = hot_keys(rows, key)

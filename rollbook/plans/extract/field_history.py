@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from dataclasses import replace
 from datetime import date
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.functions.dates import moment
-from rollbook.operators.facts import merge_offers, offers
+from rollbook.operators.facts import Fact, merge_offers, offers
 from rollbook.operators.joins import narrow, restrict
-from rollbook.operators.ranking import accumulate, with_previous
+from rollbook.operators.ranking import accumulate, apart_from_crowds, with_previous
 from rollbook.operators.reshape import differences
 from rollbook.plans.extract import sections
 from rollbook.plans.extract.layout import STUDENT_ID
@@ -32,18 +35,12 @@ def extract_field_history(
     end. Undated rows were always known, and the rows of one moment take effect together.
     """
     path = f"{output or work_folder(spark, 'history')}/history"
-    versions = materialize(_versions(Tables(spark, source), rules), "versions")
-    compared = with_previous(versions, [PERSON], [F.asc("valid_from")], "field", "earlier")
-    compared = compared.where("field IS DISTINCT FROM earlier")
-    compared = compared.withColumn("version", F.struct(PERSON, "valid_from"))
-    changes = differences(compared, "version", "earlier", "field")
-    changes = materialize(changes.select("version.*", "field", "field_value"), "changes")
-
-    latest_first = [F.desc("valid_from")]
-    ended = with_previous(changes, [PERSON, "field"], latest_first, "valid_from", "valid_to")
-    periods = ended.where("field_value IS NOT NULL").selectExpr(
-        f"{PERSON} AS {STUDENT_ID}", "field", "valid_from", "valid_to", "field_value"
-    )
+    tables = Tables(spark, source)
+    section = sections.combine(sections.coded_statuses(rules), sections.contact_details(rules))
+    # Being sampled gives every student a first version, which has the defaults.
+    section = replace(section, facts=[sampled(), *section.facts])
+    gains = _gains(tables, section.facts)
+    periods = apart_from_crowds(gains, [PERSON], partial(_periods, tables, section))
     replacing(periods, path).save(format="parquet")
     return spark.read.schema(periods.schema).parquet(path)
 
@@ -55,15 +52,8 @@ def values_on(history: DataFrame, census_date: date) -> DataFrame:
     return history.where(begun & lasting)
 
 
-def _versions(tables: Tables, rules: Rules) -> DataFrame:
-    """Each student's fields, as the struct ``field``, from each moment at which they got a row.
-
-    Facts can be merged in any grouping. So they are gathered per person and moment, and then
-    merged with those of all earlier moments.
-    """
-    section = sections.combine(sections.coded_statuses(rules), sections.contact_details(rules))
-    # Being sampled gives every student a first version, which has the defaults.
-    facts = [sampled(), *section.facts]
+def _gains(tables: Tables, facts: Sequence[Fact]) -> DataFrame:
+    """The facts that each person got at each moment, which is given as ``valid_from``."""
 
     def read(name: str, where: Column | None) -> DataFrame:
         entered = "activity_date" if name in HISTORY_TABLES else "CAST(NULL AS timestamp_ntz)"
@@ -72,7 +62,40 @@ def _versions(tables: Tables, rules: Rules) -> DataFrame:
 
     offered = offers(read, "version", facts).withColumn(PERSON, F.col("version")[PERSON])
     gains = merge_offers(narrow(offered, tables.raw("study_cohort"), PERSON), "version", facts)
-    gains = materialize(gains.select("version.*", "*").drop("version"), "gains")
-    gains = restrict(gains, student_facts(tables), PERSON)
-    known = accumulate(gains, [PERSON], [F.asc("valid_from")], {f.name: f.merge for f in facts})
-    return section.add_as_struct(known, tables, "field").select(PERSON, "valid_from", "field")
+    return materialize(gains.select("version.*", "*").drop("version"), "gains")
+
+
+def _periods(
+    tables: Tables, section: sections.Section, gains: DataFrame, crowded: bool
+) -> DataFrame:
+    """The periods of the students among the persons who have the gains.
+
+    Facts can be merged in any grouping. So merging a moment's gains with those of all earlier
+    moments gives a version of the fields, and a period lasts from one change to the next.
+    """
+
+    def stored(rows: DataFrame, purpose: str) -> DataFrame:
+        """Only crowded persons' rows are read more than once by the next step."""
+        return materialize(rows, purpose) if crowded else rows
+
+    earliest_first, latest_first = [F.asc("valid_from")], [F.desc("valid_from")]
+    # A task holds only the ids of its own students, where a merge join would sort all gains.
+    students = student_facts(tables).hint("shuffle_hash")
+    gains = stored(restrict(gains, students, PERSON), "gains")
+    merges = {fact.name: fact.merge for fact in section.facts}
+    known = accumulate(gains, [PERSON], earliest_first, merges, crowded)
+    versions = section.add_as_struct(known, tables, "field").select(PERSON, "valid_from", "field")
+    versions = stored(versions, "versions")
+
+    compared = with_previous(versions, [PERSON], earliest_first, "field", "earlier", crowded)
+    compared = compared.where("field IS DISTINCT FROM earlier")
+    compared = compared.withColumn("version", F.struct(PERSON, "valid_from"))
+    changes = differences(compared, "version", "earlier", "field")
+    changes = stored(changes.select("version.*", "field", "field_value"), "changes")
+
+    ended = with_previous(
+        changes, [PERSON, "field"], latest_first, "valid_from", "valid_to", crowded
+    )
+    return ended.where("field_value IS NOT NULL").selectExpr(
+        f"{PERSON} AS {STUDENT_ID}", "field", "valid_from", "valid_to", "field_value"
+    )

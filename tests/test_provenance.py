@@ -8,8 +8,14 @@ import re
 from datetime import date, datetime
 from decimal import Decimal
 from itertools import groupby, pairwise
+from unittest.mock import Mock
+
+import pytest
 
 from rollbook import Rules, build_extract
+from rollbook.operators import ranking
+from rollbook.operators.skew import GROUP_LIMIT_SETTING
+from rollbook.plans.extract import field_history
 from rollbook.plans.extract.field_history import extract_field_history, values_on
 from rollbook.plans.extract.layout import record_layout
 from rollbook.plans.extract.merged import merged_student_submission
@@ -128,6 +134,37 @@ def test_the_history_gives_the_extract_of_any_census_date(spark, messy):
             assert old.valid_to < new.valid_from or old.field_value != new.field_value
 
 
+def test_the_history_looks_for_crowds_and_stores_rows_only_once(spark, messy, monkeypatch):
+    searches, stores = Mock(wraps=ranking.hot_keys), Mock(wraps=field_history.materialize)
+    monkeypatch.setattr(ranking, "hot_keys", searches)
+    monkeypatch.setattr(field_history, "materialize", stores)
+    extract_field_history(spark, messy)
+    assert (searches.call_count, stores.call_count) == (1, 1)
+
+
+@pytest.mark.parametrize("limit", [4, 1000], ids=["crowded", "ordinary"])
+def test_odd_rows_leave_long_and_short_histories_alone(spark, settings, tmp_path, limit):
+    settings({GROUP_LIMIT_SETTING: limit})
+    days = [datetime(2015, 1, day) for day in range(1, 13)]
+    cities = ["Ely", "Ely", "", "Rye", None, "Rye"] * 2
+    moves = [(p, "PR", n, cities[n], day) for p in (1, 3, None) for n, day in enumerate(days)]
+    addresses = rows_of(
+        "person_id addr_type seq_no city activity_date", *moves, (2, "PR", 1, "Hay", None)
+    )
+    tables = {name: rows * 2 for name, rows in enrolled(1, 2).items()}
+    tables["study_cohort"] += rows_of("list_no person_id", (3, 3), (4, None))
+    source = write_tables(tmp_path, addresses=addresses * 2, **tables)
+
+    history = extract_field_history(spark, source).where("field = 'PermCity'").drop("field")
+    spans = [(0, 2, "Ely"), (3, 4, "Rye"), (5, 6, "Rye"), (6, 8, "Ely"), (9, 10, "Rye")]
+    expected = [(1, days[start], days[end], city) for start, end, city in spans]
+    assert bag(history) == bag([*expected, (1, days[11], None, "Rye"), (2, None, None, "Hay")])
+
+
+def test_empty_tables_have_no_history(spark, empty):
+    assert extract_field_history(spark, empty).isEmpty()
+
+
 def test_duplicate_ids_fill_the_survivors_gaps_with_whole_rows(spark, tmp_path):
     source = write_tables(
         tmp_path / "source",
