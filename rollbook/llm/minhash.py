near_copies: make signatures and parity maps a block at a time

Symptom: Python workers took 134 CPU seconds a GB, most of it while sketching documents.
Evidence: A profile put a third of the sketch in signatures and parity maps, made by a dozen numpy calls per document, with a 392-wide table row copied for every filled bin.
Fix: Fill the bins and parity maps of a whole block at once, and probe only the empty bins of documents that have many filled. Signatures, buckets and parity maps are the same bit for bit.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 375 -> 435 s, shuffle 0.91 -> 0.92 GB, spill 0.00 -> 0.00 GB, read 2.07 -> 2.07 GB, longest task 9 -> 11 s, peak JVM execution memory of a task 171 -> 171 MB; at 6 GB of input CPU 9113 -> 3061 s, shuffle 10.48 -> 10.49 GB, spill 0.20 -> 0.20 GB, read 22.16 -> 22.16 GB, longest task 629 -> 103 s, peak JVM execution memory of a task 796 -> 796 MB; with hot keys, at 0.6 GB of input CPU 4626 -> 1116 s, shuffle 0.78 -> 0.78 GB, spill 0.00 -> 0.00 GB, read 0.99 -> 0.99 GB, longest task 384 -> 66 s, peak JVM execution memory of a task 171 -> 171 MB.

@@ -24,23 +24,48 @@ class MinHasher:
     def __init__(self, bands: int, rows: int) -> None:
         self.bands, self.bins = bands, bands * rows
         numbers = np.arange(self.bins, dtype=np.uint64)
-        self._probes = np.argsort(mix(numbers[:, None] + 1, numbers), axis=1).astype(np.uint16)
+        probes = np.argsort(mix(numbers[:, None] + 1, numbers), axis=1)
+        # For each attempt, which bin each bin probes.
+        self._probes = probes.T.astype(np.uint16, order="C")
         # For each bin, at which attempt each other bin probes it.
-        self._attempts = np.argsort(self._probes, axis=1).T.astype(np.uint16, order="C")
-
-    def signature(self, hashes: np.ndarray) -> np.ndarray:
-        """The signature of a non-empty set, given as its sorted hashes."""
-        bins = (hashes >> 32) * self.bins >> 32
-        is_least = np.append(True, bins[1:] != bins[:-1])
-        filled, minima = bins[is_least].astype(np.intp), np.empty(self.bins, np.uint64)
-        minima[filled] = hashes[is_least]
-        donors = self._probes[np.arange(self.bins), self._attempts[filled].min(axis=0)]
-        donors[filled] = filled
-        return minima[donors]
+        self._attempts = np.argsort(probes, axis=1).T.astype(np.uint16, order="C")
+
+    def signature(self, *sets: np.ndarray) -> np.ndarray:
+        """The signatures of non-empty sets, end to end. A set is given as its sorted hashes."""
+        hashes, starts = _end_to_end(sets, self.bins)
+        places = starts + ((hashes >> 32) * self.bins >> 32).astype(np.intp)
+        least = np.flatnonzero(np.diff(places, prepend=-1))
+        minima = np.empty(len(sets) * self.bins, np.uint64)
+        filled = np.zeros(len(minima), bool)
+        minima[places[least]], filled[places[least]] = hashes[least], True
+        self._borrow(minima.reshape(-1, self.bins), filled.reshape(-1, self.bins))
+        return minima
+
+    def _borrow(self, minima: np.ndarray, filled: np.ndarray) -> None:
+        """Give each empty bin the hash of the first filled bin that it probes. A row is a set.
+
+        Probing takes few attempts where many bins are filled. Where few are, it is cheaper to ask
+        each of those when it would be probed.
+        """
+        is_sparse = 4 * np.count_nonzero(filled, axis=1) < self.bins
+        every_bin = np.arange(self.bins)
+        for row in np.flatnonzero(is_sparse):
+            donors = self._probes[self._attempts[filled[row]].min(axis=0), every_bin]
+            minima[row] = np.where(filled[row], minima[row], minima[row][donors])
+
+        empty = np.flatnonzero(~filled & ~is_sparse[:, None])
+        bins = empty % self.bins
+        for probed in self._probes:
+            if not len(empty):
+                break
+            donors = empty - bins + probed[bins]
+            minima.put(empty, minima.take(donors))
+            missed = np.flatnonzero(~filled.take(donors))
+            empty, bins = empty[missed], bins[missed]
 
     def buckets(self, sets: Sequence[np.ndarray]) -> np.ndarray:
         """For each set, one bucket per band: a hash of the band's number and its bins."""
-        signatures = np.array([self.signature(hashes) for hashes in sets], np.uint64)
+        signatures = self.signature(*sets)
         banded = signatures.reshape(len(sets), self.bands, self.bins // self.bands)
         buckets = np.arange(self.bands, dtype=np.uint64)
         for row in np.moveaxis(banded, 2, 0):
@@ -61,12 +86,20 @@ def shingle_hashes(words: Words, size: int) -> list[np.ndarray]:
     return sets
 
 
-def parity_map(hashes: np.ndarray) -> np.ndarray:
-    """Bits that each member of a set flips one of.
+def parity_map(*sets: np.ndarray) -> np.ndarray:
+    """For each set, bits that each of its members flips one of. The maps lie end to end.
 
     Common members cancel, so the maps of two sets differ in at most as many bits as the sets do in
     members. That rules out dissimilar pairs without ever ruling out a similar one.
     """
     bits = 64 * PARITY_WORDS
-    counts = np.bincount((hashes & (bits - 1)).astype(np.intp), minlength=bits)
-    return np.packbits(counts.astype(np.uint8) & 1).view(np.int64)
+    hashes, starts = _end_to_end(sets, bits)
+    counts = np.zeros(len(sets) * bits, np.uint8)
+    np.add.at(counts, starts + (hashes & (bits - 1)).astype(np.intp), np.uint8(1))
+    return np.packbits(counts & 1).view(np.int64)
+
+
+def _end_to_end(sets: Sequence[np.ndarray], width: int) -> tuple[np.ndarray, np.ndarray]:
+    """All hashes, and for each where its set's result starts if each result has this width."""
+    starts = np.repeat(np.arange(len(sets)) * width, [*map(len, sets)])
+    return np.concatenate([np.empty(0, np.uint64), *sets]), starts

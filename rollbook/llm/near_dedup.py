@@ -113,7 +113,7 @@ def _sketch(similarity: Similarity, hasher: MinHasher, block: pa.RecordBatch) ->
         "n_shingles": sizes,
         "digest": [hashlib.sha256(text.lower()).digest() for text in texts],
         "buckets": pa.ListArray.from_arrays(offsets_of((sizes > 0) * hasher.bands), buckets),
-        "parity": [parity_map(hashes) for hashes in sets],
+        "parity": pa.FixedSizeListArray.from_arrays(parity_map(*sets), PARITY_WORDS),
     }
 
 

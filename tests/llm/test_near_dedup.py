@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rollbook.llm import near_dedup, queries
+from rollbook.llm.blocks import mix
 from rollbook.llm.minhash import MinHasher, parity_map
 from rollbook.llm.near_dedup import Similarity, drop_near_duplicates, near_duplicates
 from rollbook.operators.skew import GROUP_LIMIT_SETTING
@@ -52,6 +53,30 @@ def test_signatures_agree_as_often_as_the_sets_overlap(size):
     assert np.mean(agreements) == pytest.approx(0.5, abs=0.02)
 
 
+def test_sets_that_are_sketched_together_each_get_their_own_signature_and_parity():
+    hasher, draw = MinHasher(8, 5), np.random.default_rng(0)
+    sets = [np.sort(draw.integers(0, 2**64, n, np.uint64)) for n in (1, 30, 2, 9, 12, 600_000, 1)]
+    numbers = np.arange(hasher.bins, dtype=np.uint64)
+    signatures = hasher.signature(*sets).reshape(len(sets), -1)
+    parities = np.unpackbits(parity_map(*sets).view(np.uint8)).reshape(len(sets), -1)
+    for hashes, signature, parity in zip(sets, signatures, parities):
+        least = {(value >> 32) * hasher.bins >> 32: value for value in reversed(hashes.tolist())}
+        for own, value in enumerate(signature.tolist()):
+            probed = [own, *np.argsort(mix(numbers[[own]] + 1, numbers)).tolist()]
+            assert value == next(least[donor] for donor in probed if donor in least)
+        counts = np.bincount((hashes % len(parity)).astype(int), minlength=len(parity))
+        assert parity.tolist() == (counts % 2).tolist()
+
+
+def test_null_texts_and_repeated_or_null_ids_follow_the_rules_for_odd_rows(spark):
+    text = " ".join(prose(1, 104))
+    odd = [(1, None), (2, " "), (3, ""), (3, text), (4, text), (4, text), (None, text)]
+    wordless = [(1, 0, 1, True), (2, 0, 2, True)]
+    docs = spark.createDataFrame(odd, "doc_id long, text string")
+    assert bag(near_duplicates(docs)) == bag([*wordless, (3, 100, 3, True), (4, 100, 3, False)])
+    assert bag(near_duplicates(docs.where("doc_id < 3"))) == bag(wordless)
+
+
 def test_the_job_agrees_with_all_pairs(spark, sample, awkward):
     for folder in (sample, awkward):
         expected = by_all_pairs(read_rows(folder, "documents"), 4)
