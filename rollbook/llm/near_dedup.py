near_copies: compare parity maps by a loop that the JVM can compile

Symptom: The join that checks a divided bucket's members against each other took 12 CPU seconds for 117,000 input rows, and 67 on a corpus with one large group of near copies.
Evidence: That is over 10 microseconds a pair. Its condition spelled out 32 array lookups, bit counts and checked sums in one generated method, and computed them even where the sizes alone rule a pair out.
Fix: Test the sizes first, then sum the flipped bits with zip_with and aggregate. The same pairs pass.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 375 -> 435 s, shuffle 0.91 -> 0.92 GB, spill 0.00 -> 0.00 GB, read 2.07 -> 2.07 GB, longest task 9 -> 11 s, peak JVM execution memory of a task 171 -> 171 MB; at 6 GB of input CPU 9113 -> 3061 s, shuffle 10.48 -> 10.49 GB, spill 0.20 -> 0.20 GB, read 22.16 -> 22.16 GB, longest task 629 -> 103 s, peak JVM execution memory of a task 796 -> 796 MB; with hot keys, at 0.6 GB of input CPU 4626 -> 1116 s, shuffle 0.78 -> 0.78 GB, spill 0.00 -> 0.00 GB, read 0.99 -> 0.99 GB, longest task 384 -> 66 s, peak JVM execution memory of a task 171 -> 171 MB.

@@ -223,13 +223,16 @@ def _across_components(
 
 def _may_be_similar(similarity: Similarity) -> Column:
     """False only if the sizes or the parity maps prove that two sets differ in too many members."""
-    flipped = " + ".join(
-        f"bit_count(profile_a.parity[{word}] ^ profile_b.parity[{word}])"
-        for word in range(PARITY_WORDS)
-    )
     size_a, size_b = F.col("profile_a.n_shingles"), F.col("profile_b.n_shingles")
-    differing = F.greatest(F.abs(size_a - size_b), F.expr(flipped))
-    return differing * (100 + similarity.percent) <= (size_a + size_b) * (100 - similarity.percent)
+    # Spelling the sum out word by word generates a method too long for the JVM to compile.
+    flips = "zip_with(profile_a.parity, profile_b.parity, (x, y) -> bit_count(x ^ y))"
+    flipped = F.expr(f"aggregate({flips}, 0L, (total, n) -> total + n)")
+
+    def allows(differing: Column) -> Column:
+        percent = similarity.percent
+        return differing * (100 + percent) <= (size_a + size_b) * (100 - percent)
+
+    return allows(F.abs(size_a - size_b)) & allows(flipped)
 
 
 def _confirmed(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:

@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 
 from rollbook.llm import near_dedup, queries
 from rollbook.llm.blocks import mix
-from rollbook.llm.minhash import MinHasher, parity_map
+from rollbook.llm.minhash import PARITY_WORDS, MinHasher, parity_map
 from rollbook.llm.near_dedup import Similarity, drop_near_duplicates, near_duplicates
 from rollbook.operators.skew import GROUP_LIMIT_SETTING
 from rollbook.storage import materialize
 from tests.llm.support import by_id, documents, lower, prose, read_rows, words_of
-from tests.support import bag
+from tests.support import bag, plan_of
 
 
 def by_all_pairs(docs, size):
@@ -117,6 +117,19 @@ def test_exactly_80_percent_links_and_texts_without_words_never_do(spark):
     assert (sorted(by_id(kept)), kept.columns) == ([0, 2, 3, 4, 6, 7, 8], docs.columns)
 
 
+def test_profiles_are_compared_exactly_by_a_short_expression(spark):
+    def profile(size, flipped_words):
+        return size, [1 << 62] * flipped_words + [0] * (PARITY_WORDS - flipped_words)
+
+    others = [profile(90, 20), profile(90, 21), profile(72, 0), profile(71, 0), None]
+    kind = "struct<n_shingles: long, parity: array<long>>"
+    rows = [(n, profile(90, 0), other) for n, other in enumerate(others)]
+    pairs = spark.createDataFrame(rows, f"n long, profile_a {kind}, profile_b {kind}")
+    plausible = pairs.where(near_dedup._may_be_similar(Similarity())).select("n")
+    assert plan_of(plausible).count("bit_count") == 1
+    assert bag(plausible) == bag([(0,), (2,)])
+
+
 def test_the_text_of_a_huge_stars_centre_is_copied_by_many_tasks(spark, settings, monkeypatch):
     settings(
         {
