near_copies: look up shared buckets instead of sorting all entries

Symptom: Finding the members of shared buckets spent 11 CPU seconds in a join that keeps 590,000 of 13.2 million entries.
Evidence: The merge join sorted all entries, 56 for each document, to meet 233,000 shared buckets.
Fix: Join by a hash table of each partition's shared buckets. It has one row per bucket however large that is, nothing is broadcast, and Spark still splits a huge bucket over tasks.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 375 -> 435 s, shuffle 0.91 -> 0.92 GB, spill 0.00 -> 0.00 GB, read 2.07 -> 2.07 GB, longest task 9 -> 11 s, peak JVM execution memory of a task 171 -> 171 MB; at 6 GB of input CPU 9113 -> 3061 s, shuffle 10.48 -> 10.49 GB, spill 0.20 -> 0.20 GB, read 22.16 -> 22.16 GB, longest task 629 -> 103 s, peak JVM execution memory of a task 796 -> 796 MB; with hot keys, at 0.6 GB of input CPU 4626 -> 1116 s, shuffle 0.78 -> 0.78 GB, spill 0.00 -> 0.00 GB, read 0.99 -> 0.99 GB, longest task 384 -> 66 s, peak JVM execution memory of a task 171 -> 171 MB.

@@ -123,7 +123,9 @@ def _bucket_members(sketches: DataFrame) -> DataFrame:
     buckets = entries.groupBy("bucket").agg(
         F.min("doc_id").alias("centre"), F.count("*").alias("n")
     )
-    return materialize(attach(entries, buckets.where("n > 1"), ["bucket"], "inner"), "buckets")
+    # A task holds one row per shared bucket of its own, where a merge join would sort all entries.
+    shared = buckets.where("n > 1").hint("shuffle_hash")
+    return materialize(attach(entries, shared, ["bucket"], "inner"), "buckets")
 
 
 def _link(

@@ -130,6 +130,25 @@ def test_profiles_are_compared_exactly_by_a_short_expression(spark):
     assert bag(plausible) == bag([(0,), (2,)])
 
 
+def test_shared_buckets_are_found_without_a_sort_and_a_huge_one_is_split(
+    spark, settings, monkeypatch
+):
+    settings(
+        {
+            "spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.shuffle.partitions": "32",
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+        }
+    )
+    monkeypatch.setattr(near_dedup, "materialize", lambda rows, _: rows)
+    docs = spark.range(1, 30_001, numPartitions=8)
+    sketches = docs.selectExpr("id AS doc_id", "array(if(id % 3 = 0, 0, id)) AS buckets")
+    members = near_dedup._bucket_members(sketches)
+    assert bag(members) == bag((doc_id, 0, 3, 10_000) for doc_id in range(3, 30_001, 3))
+    assert "ShuffledHashJoin(skew=true)" in plan_of(members) and "Sort" not in plan_of(members)
+
+
 def test_the_text_of_a_huge_stars_centre_is_copied_by_many_tasks(spark, settings, monkeypatch):
     settings(
         {
